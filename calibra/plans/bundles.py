@@ -25,6 +25,7 @@ from calibra.operators import series as se
 from calibra.operators.revisions import current_values
 from calibra.plans import national
 from calibra.sources.dimensions import members
+from calibra.session import materialize
 from calibra.sources.tables import load
 
 BUNDLE_COLUMNS = ("part", "variable", "geo", "counterpart", "industry", "use", "period", "value")
@@ -62,9 +63,8 @@ def quarterly_bundle(spark: SparkSession, data_dir: str, snapshot: str | None =
     codes = [m.geo for m in geos]
     rates = fxops.cross_rates(load(spark, data_dir, "fx_quotes"), geos, "Q", lo, hi)
     cur = current_values(load(spark, data_dir, "observations"), snapshot)
-    bs = se.balance_sheet_series(cur, lo, hi).where(F.col("geo").isin(codes))
-    kor = national.annual_to_quarterly(spark, data_dir, "KOR", snapshot).withColumn(
-        "variable", F.lit("gov_debt_q"))
+    bs = materialize(se.balance_sheet_series(cur, lo, hi).where(F.col("geo").isin(codes)))
+    kor = national.quarterly_from_year_end(bs, "KOR").withColumn("variable", F.lit("gov_debt_q"))
     target = kor.select("geo", "variable").distinct()
     bs = rp.override_series(bs, kor.select(*bs.columns), target)
     return _long(rates, "exchange_rates", "usd_per_lcu", "geo", period="period",
@@ -175,7 +175,7 @@ def annual_panels(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
         targets.append(("CAN", "capital_consumption"))
     # 7: MEX fixed assets from the national total and US section shares.
     if "MEX" in codes and "USA" in codes:
-        mex = national.donor_allocation(spark, data_dir, "MEX", "USA").select(
+        mex = national.allocate_from_donor(cur, codes, "MEX", "USA", years).select(
             "geo", F.lit("fixed_assets").alias("variable"), "section", "year", "value")
         patches.append(_densify(mex, ["MEX"], ["fixed_assets"], years))
         targets.append(("MEX", "fixed_assets"))
@@ -236,10 +236,10 @@ def annual_series(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
     series = rp.override_series(series, ext.select(*series.columns),
                                 spark.createDataFrame([("USA", "wages")], "geo string, variable string"))
     # 13, 15: benefits from the first usable source.
-    benefits = national.benefit_series(spark, data_dir).drop("source")
+    benefits = national.benefits_from(spark, cur, codes, years).drop("source")
     series = series.unionByName(benefits.select(*series.columns))
     # 12 and the zero rules: series fixed at 0.
-    zeros = national.zero_series(spark, data_dir).where(
+    zeros = national.zero_rows(spark, codes, years).where(
         ~F.col("variable").isin("unemployment_benefits", "taxes_products_export"))
     series = rp.override_series(series, zeros.select(*series.columns), zeros.select("geo", "variable"))
     return series
@@ -251,8 +251,11 @@ def annual_bundle(spark: SparkSession, data_dir: str, snapshot: str | None = Non
     cc = load(spark, data_dir, "country_codes")
     geos = members(cc)
     codes = [m.geo for m in geos]
-    cur = current_values(load(spark, data_dir, "observations"), snapshot)
     lo, hi = CALIBRATION_YEARS
+    # One revision merge for every annual rule, restricted to members' calibration
+    # years (pushed to the scan) and materialised once for the many branches below.
+    cur = materialize(current_values(load(spark, data_dir, "observations"), snapshot).where(
+        se.annual(None, CALIBRATION_YEARS) & F.col("REF_AREA").isin(codes)))
     rates = fxops.cross_rates(load(spark, data_dir, "fx_quotes"), geos, "A", str(lo), str(hi))
     io = _io_outputs(load(spark, data_dir, "io_flows"), codes)
     panels = annual_panels(spark, data_dir, cur, codes)

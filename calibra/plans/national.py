@@ -160,19 +160,25 @@ def industry_shares(spark: SparkSession, data_dir: str, snapshot: str | None = N
     return _shares(_panel(spark, data_dir, snapshot))
 
 
-def donor_allocation(spark: SparkSession, data_dir: str, target: str = "MEX", donor: str = "USA",
-                     snapshot: str | None = None) -> DataFrame:
-    cur = current(spark, data_dir, snapshot)
+def allocate_from_donor(cur: DataFrame, geos: list[str], target: str = "MEX", donor: str = "USA",
+                        years: tuple[int, int] = CALIBRATION_YEARS) -> DataFrame:
+    """Target's national fixed-asset total spread with the donor's section shares."""
     sel = se.Selector("total", {"dataset": "TABLE9B", "INSTR_ASSET": "N11N", "ACTIVITY": "_T",
                                 "UNIT_MEASURE": "XDC", "PRICE_BASE": "V", "REF_AREA": target})
-    totals = se.series_frame(se.select_series(cur, [sel], extra=se.annual(cur, _cal_years()))).select(
+    totals = se.series_frame(se.select_series(cur, [sel], extra=se.annual(cur, years))).select(
         "year", F.col("value").alias("total"))
-    panel = se.industry_panel(cur, _members(spark, data_dir), years=_cal_years())
-    shares = _shares(panel).where(F.col("geo") == donor).select("year", "section", "share")
+    panel = se.industry_panel(cur, [donor] if donor in geos else [], years=years)
+    shares = _shares(panel).select("year", "section", "share")
     return rp.allocate_by_donor(totals, shares).select(
         F.lit(target).alias("geo"), "section", "year", "value")
 
 
+def donor_allocation(spark: SparkSession, data_dir: str, target: str = "MEX", donor: str = "USA",
+                     snapshot: str | None = None) -> DataFrame:
+    return allocate_from_donor(current(spark, data_dir, snapshot), _members(spark, data_dir),
+                               target, donor, _cal_years())
+
+
 def split_by_weight(spark: SparkSession, data_dir: str, geo: str = "AUS",
                     variables: tuple[str, ...] = ("capital_consumption", "fixed_assets"),
                     keep: str = "D", carve: str = "E", on_zero: float | None = 0.0,
@@ -211,14 +217,19 @@ def pivot_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return hz.pivot_periods(totals, "code", "year", "value", list(range(lo, hi + 1)))
 
 
-def zero_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    geos = _members(spark, data_dir)
+def zero_rows(spark: SparkSession, geos: list[str], years: tuple[int, int] = CALIBRATION_YEARS
+              ) -> DataFrame:
+    """Rows of the series fixed at zero (``ZERO_RULES``) for the member list."""
     targets = []
     for variable, countries in cat.ZERO_RULES:
         for g in (geos if countries is None else [c for c in countries if c in geos]):
             targets.append(F.struct(F.lit(g).alias("geo"), F.lit(variable).alias("variable")))
     t = spark.range(1).select(F.explode(F.array(*targets)).alias("_t")).select("_t.geo", "_t.variable")
-    return rp.constant_series(t, _cal_years())
+    return rp.constant_series(t, years)
+
+
+def zero_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zero_rows(spark, _members(spark, data_dir), _cal_years())
 
 
 # Fallback pipelines ---------------------------------------------------------
@@ -240,7 +251,8 @@ def employment_panel(spark: SparkSession, data_dir: str, snapshot: str | None =
         "geo", "section", "year", "employees", "firms", "source")
 
 
-def benefit_series(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
+def benefits_from(spark: SparkSession, cur: DataFrame, geos: list[str],
+                  years: tuple[int, int] = CALIBRATION_YEARS) -> DataFrame:
     """Unemployment and pension benefits per member and year.
 
     For the listed countries the first usable source wins: total spending x
@@ -249,9 +261,7 @@ def benefit_series(spark: SparkSession, data_dir: str, snapshot: str | None = No
     series. Other members keep the base series. Rows of ``ZERO_RULES`` for
     these variables replace the whole series with zeros.
     """
-    cur = current(spark, data_dir, snapshot)
-    geos = _members(spark, data_dir)
-    window = se.annual(cur, _cal_years()) & F.col("REF_AREA").isin(geos)
+    window = se.annual(cur, years) & F.col("REF_AREA").isin(geos)
     base_sel = [s for s in cat.ANNUAL_SELECTORS if s.name in cat.BENEFIT_RULES]
     base = se.series_frame(se.select_series(cur, base_sel, extra=window))
     candidates = base.select("geo", "variable", "year", "value", F.lit(2).alias("priority"),
@@ -296,11 +306,16 @@ def benefit_series(spark: SparkSession, data_dir: str, snapshot: str | None = No
     if zero_targets:
         targets = spark.range(1).select(F.explode(F.array(*zero_targets)).alias("_t")).select(
             "_t.geo", "_t.variable")
-        zeros = rp.constant_series(targets, _cal_years()).withColumn("source", F.lit("zero"))
+        zeros = rp.constant_series(targets, years).withColumn("source", F.lit("zero"))
         chosen = rp.override_series(chosen, zeros, targets)
     return chosen.select("geo", "variable", "year", "value", "source")
 
 
+def benefit_series(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
+    return benefits_from(spark, current(spark, data_dir, snapshot), _members(spark, data_dir),
+                         _cal_years())
+
+
 # Exchange rates and policy rate ---------------------------------------------
 
 def exchange_rates(spark: SparkSession, data_dir: str, freq: str = "A", lo: str = "2010",
@@ -322,11 +337,9 @@ def _quarter_end(label: str) -> str:
     return f"{y:04d}-{m:02d}-{calendar.monthrange(y, m)[1]:02d}"
 
 
-def annual_to_quarterly(spark: SparkSession, data_dir: str, geo: str = "KOR",
-                        snapshot: str | None = None) -> DataFrame:
-    """Quarterly government debt of one country from its fourth-quarter stocks."""
-    bs = balance_sheet_series(spark, data_dir, snapshot)
-    anchors = bs.where((F.col("geo") == geo) & (F.col("variable") == "gov_debt_q")
+def quarterly_from_year_end(bs: DataFrame, geo: str, variable: str = "gov_debt_q") -> DataFrame:
+    """Quarterly path of one stock through its fourth-quarter values (``geo, period, value``)."""
+    anchors = bs.where((F.col("geo") == geo) & (F.col("variable") == variable)
                        & F.col("value").isNotNull() & (quarter_of("period") == 4)).select(
         "geo", quarter_index("period").alias("period_idx"), "value")
     lo, hi = (parse_period_bound(p, "Q") for p in BALANCE_SHEET_QUARTERS)
@@ -334,6 +347,12 @@ def annual_to_quarterly(spark: SparkSession, data_dir: str, geo: str = "KOR",
     return q.select("geo", quarter_label("period_idx").alias("period"), "value")
 
 
+def annual_to_quarterly(spark: SparkSession, data_dir: str, geo: str = "KOR",
+                        snapshot: str | None = None) -> DataFrame:
+    """Quarterly government debt of one country from its fourth-quarter stocks."""
+    return quarterly_from_year_end(balance_sheet_series(spark, data_dir, snapshot), geo)
+
+
 
 # Reference SQL (DuckDB) for the tests. ``cur`` is the current value per cell
 # of the latest snapshot, as computed by the revision merge.

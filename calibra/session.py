@@ -56,3 +56,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute from the saved rows instead of the whole upstream plan."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint into the shared folder when one is configured; otherwise keep the plan.
+
+    Used where one intermediate feeds many branches of a large plan.
+    """
+    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        return cut_lineage(df)
+    return df

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from calibra.operators import ensemble as ops
 from calibra.plans import scenario as jobs
 
-from conftest import matches_sql, rows_of, same_rows
+from helpers import matches_sql, rows_of, same_rows
 
 CASES = [
     (jobs.bad_seeds, jobs.BAD_SEEDS_SQL),

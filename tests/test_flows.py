@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from calibra.operators import flows as ops
 from calibra.plans import io as jobs
 
-from conftest import duck, matches_sql, rows_of, same_rows
+from helpers import duck, matches_sql, rows_of, same_rows
 
 CASES = [
     (jobs.io_intermediate, jobs.IO_INTERMEDIATE_SQL),

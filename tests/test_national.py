@@ -13,7 +13,7 @@ from calibra.operators import repair as rp
 from calibra.plans import national as jobs
 from calibra.sources.dimensions import Member
 
-from conftest import matches_sql, rows_of, same_rows
+from helpers import matches_sql, rows_of, same_rows
 
 CASES = [
     (jobs.population_series, jobs.POPULATION_SERIES_SQL),

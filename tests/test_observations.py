@@ -15,7 +15,7 @@ from calibra.plans import observations as jobs
 from calibra.sources import snapshot as snap
 from calibra.sources.current import CurrentValues
 
-from conftest import duck, matches_sql, rows_of, same_rows
+from helpers import duck, matches_sql, rows_of, same_rows
 
 
 @pytest.mark.parametrize("job,sql", [
