@@ -328,3 +328,14 @@ def scenario_report(clean: DataFrame, calendar: DataFrame, baseline: int = 0) ->
         "inflation_components": inflation_decomposition(clean, baseline).join(labels, "t", "left"),
         "sector_inflation": sector_inflation_deviation(clean, baseline).join(labels, "t", "left"),
     }
+
+
+def pct_change(df: DataFrame, keys: Sequence[str], order: str = "t", value: str = "value") -> DataFrame:
+    """(v[t] / v[t-1] - 1) x 100 per series; the first period is dropped and a
+    missing previous period or a zero or NULL denominator gives NULL."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    prev_t, prev_v = F.lag(order).over(w), F.lag(value).over(w)
+    out = df.select(*keys, order, F.when(prev_t == F.col(order) - 1,
+                                         (F.try_divide(F.col(value), prev_v) - 1) * 100).alias("pct"),
+                    prev_t.alias("_p"))
+    return out.where(F.col("_p").isNotNull()).drop("_p")

@@ -43,7 +43,6 @@ def test_ar1_matches_least_squares(spark):
     df = spark.createDataFrame(rows, "s string, period_idx int, y double")
     got = {r.s: r for r in ar1(df, ["s"]).collect()}
     for s, y in truth.items():
-        idx = np.arange(len(y))
         keep = np.ones(len(y) - 1, bool)
         if s == "a":
             keep[[49, 50]] = False
@@ -55,7 +54,6 @@ def test_ar1_matches_least_squares(spark):
         assert got[s].rho == pytest.approx(beta[1], rel=1e-9)
         assert got[s].intercept == pytest.approx(beta[0], rel=1e-7, abs=1e-12)
         assert got[s].sigma == pytest.approx(sigma, rel=1e-7)
-        del idx
 
 
 def test_growth_needs_adjacent_positive_levels(spark):
