@@ -53,7 +53,7 @@ def io_flows_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.io_flows_quality(load(spark, data_dir, "io_flows"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used
+# SQL definitions (DuckDB, tables registered as views under their names), used
 # by the tests to check the jobs above. Sums run as decimals, cast last.
 
 def _in_list(codes) -> str:

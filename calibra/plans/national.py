@@ -354,7 +354,7 @@ def annual_to_quarterly(spark: SparkSession, data_dir: str, geo: str = "KOR",
 
 
 
-# Reference SQL (DuckDB) for the tests. ``cur`` is the current value per cell
+# SQL definitions (DuckDB) for the tests. ``cur`` is the current value per cell
 # of the latest snapshot, as computed by the revision merge.
 
 def _sql_list(values) -> str:

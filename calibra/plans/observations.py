@@ -70,7 +70,7 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, snapshot: str | None = N
     return result.status
 
 
-# Reference SQL (DuckDB) for the tests.
+# SQL definitions (DuckDB) for the tests.
 
 _NUM = r"regexp_matches(trim(OBS_VALUE), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')"
 _V = f"CASE WHEN {_NUM} THEN CAST(trim(OBS_VALUE) AS DOUBLE) END"

@@ -111,7 +111,7 @@ def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade.unionByName(cumulative).unionByName(components).unionByName(sectors)
 
 
-# Reference SQL (DuckDB) for the tests.
+# SQL definitions (DuckDB) for the tests.
 
 _BAD = """
 bad AS (

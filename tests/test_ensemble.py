@@ -1,4 +1,4 @@
-"""Scenario statistics against reference SQL and worked examples."""
+"""Scenario statistics against SQL definitions and worked examples."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from calibra.operators import ensemble as ops
 from calibra.plans import scenario as jobs
 
-from helpers import matches_sql, rows_of, same_rows
+from helpers import matches_sql
 
 CASES = [
     (jobs.bad_seeds, jobs.BAD_SEEDS_SQL),
@@ -31,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql, rel=1e-7, abs_=1e-9)
 
 

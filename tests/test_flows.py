@@ -1,4 +1,4 @@
-"""Input-output flow aggregates against reference SQL and worked examples."""
+"""Input-output flow aggregates against SQL definitions and worked examples."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from calibra.operators import flows as ops
 from calibra.plans import io as jobs
 
-from helpers import duck, matches_sql, rows_of, same_rows
+from helpers import matches_sql, rows_of, same_rows
 
 CASES = [
     (jobs.io_intermediate, jobs.IO_INTERMEDIATE_SQL),
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql)
 
 

@@ -1,4 +1,4 @@
-"""National-accounts series, panels and repairs against reference SQL and worked examples."""
+"""National-accounts series, panels and repairs against SQL definitions and worked examples."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from calibra.operators import fx as fxops
-from calibra.operators import harmonize as hz
 from calibra.operators import repair as rp
 from calibra.plans import national as jobs
 from calibra.sources.dimensions import Member
 
-from helpers import matches_sql, rows_of, same_rows
+from helpers import matches_sql, rows_of
 
 CASES = [
     (jobs.population_series, jobs.POPULATION_SERIES_SQL),
@@ -40,7 +39,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql, rel=1e-9, abs_=1e-6)
 
 

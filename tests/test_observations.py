@@ -15,7 +15,7 @@ from calibra.plans import observations as jobs
 from calibra.sources import snapshot as snap
 from calibra.sources.current import CurrentValues
 
-from helpers import duck, matches_sql, rows_of, same_rows
+from helpers import matches_sql
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -26,7 +26,7 @@ from helpers import duck, matches_sql, rows_of, same_rows
     (jobs.sanitize_names, jobs.SANITIZE_NAMES_SQL),
     (jobs.ingest_snapshot, jobs.INGEST_SNAPSHOT_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql)
 
 

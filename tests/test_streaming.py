@@ -9,7 +9,7 @@ from calibra.operators.revisions import latest_values
 from calibra.streaming.revisions import read_current_values, start_current_values_stream
 
 from helpers import rows_of, same_rows
-from test_observations import SCHEMA, _obs
+from test_observations import _obs
 
 
 def test_stream_survives_restarts(spark):
