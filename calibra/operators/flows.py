@@ -259,3 +259,50 @@ def io_flows_quality(flows: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("distinct_rows")).alias("repeats"),
         "negative",
     )
+
+
+def io_output_balance(flows: DataFrame, members: Sequence[str],
+                      years: tuple[int, int] = CALIBRATION_YEARS) -> DataFrame:
+    """Gross output of each member industry measured twice: from its sales
+    (its row: every destination and use, intermediate and final) and from its
+    costs (its column: inputs from every origin plus the DOM value-added and
+    tax rows). In a balanced table the two agree; ``gap`` is sales - costs.
+
+    One scan: each row contributes to its supplier's sales and to its user's
+    costs through a two-element explode, then one hash aggregate.
+    """
+    m, ind = list(members), list(INDUSTRIES)
+    is_sale = F.col("c_orig").isin(m) & F.col("ind_ava").isin(ind)
+    is_cost = F.col("c_dest").isin(m) & F.col("ind_use").isin(ind) & F.col("c_orig").isNotNull()
+    rows = calibration_window(flows, years).where(is_sale | is_cost)
+    sides = F.array_compact(F.array(
+        F.when(is_sale, F.struct(F.col("c_orig").alias("country"), F.col("ind_ava").alias("industry"),
+                                 F.lit(True).alias("sale"))),
+        F.when(is_cost, F.struct(F.col("c_dest").alias("country"), F.col("ind_use").alias("industry"),
+                                 F.lit(False).alias("sale"))),
+    ))
+    parts = rows.select("year", "OBS_VALUE", F.explode(sides).alias("_s"))
+    out = parts.groupBy("year", F.col("_s.country").alias("country"),
+                        F.col("_s.industry").alias("industry")).agg(
+        F.sum(F.when(F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_sales"),
+        F.sum(F.when(~F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_costs"),
+    )
+    return out.withColumn("gap", F.col("output_sales") - F.col("output_costs"))
+
+
+def io_technical_coefficients(flows: DataFrame, members: Sequence[str],
+                              years: tuple[int, int] = CALIBRATION_YEARS) -> DataFrame:
+    """Input coefficients: intermediate use of (origin, ind_ava) by
+    (destination, ind_use) over the using industry's gross output (its cost
+    total); NULL where that output is 0 or missing.
+
+    The output totals have at most years x members x industries rows, a bound
+    set by the code lists, so they are broadcast to the sparse intermediate sums.
+    """
+    inter = io_intermediate(flows, members, years)
+    totals = io_output_balance(flows, members, years).select(
+        "year", F.col("country").alias("destination"), F.col("industry").alias("ind_use"),
+        F.col("output_costs").alias("output"))
+    j = inter.join(F.broadcast(totals), ["year", "destination", "ind_use"], "left")
+    return j.select("year", "origin", "destination", "ind_ava", "ind_use", "interm_consumption",
+                    "output", F.try_divide(F.col("interm_consumption"), F.col("output")).alias("coefficient"))

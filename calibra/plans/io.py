@@ -49,6 +49,16 @@ def io_cube_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.io_cube_dense(flows, members)
 
 
+def io_output_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    flows, members = _inputs(spark, data_dir)
+    return ops.io_output_balance(flows, members)
+
+
+def io_technical_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    flows, members = _inputs(spark, data_dir)
+    return ops.io_technical_coefficients(flows, members)
+
+
 def io_flows_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.io_flows_quality(load(spark, data_dir, "io_flows"))
 
@@ -155,3 +165,33 @@ SELECT c.TIME_PERIOD, c.shard, c.rows, c.null_origin, c.null_value, c.odd_code,
        c.rows - d.distinct_rows AS repeats, c.negative
 FROM counts c JOIN dist d USING (TIME_PERIOD, shard)
 """
+
+IO_OUTPUT_BALANCE_SQL = f"""
+WITH f AS (SELECT * FROM io_flows WHERE TIME_PERIOD IN ({_YEARS})),
+s AS (
+  SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_orig AS country, ind_ava AS industry,
+         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS output_sales
+  FROM f WHERE c_orig IN {_MEMBERS} AND ind_ava IN ({_INDUSTRIES}) GROUP BY ALL
+), c AS (
+  SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_dest AS country, ind_use AS industry,
+         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS output_costs
+  FROM f WHERE c_dest IN {_MEMBERS} AND ind_use IN ({_INDUSTRIES}) AND c_orig IS NOT NULL GROUP BY ALL
+)
+SELECT year, country, industry, s.output_sales, c.output_costs, s.output_sales - c.output_costs AS gap
+FROM s FULL JOIN c USING (year, country, industry)
+"""
+
+IO_TECHNICAL_COEFFICIENTS_SQL = f"""
+WITH i AS ({IO_INTERMEDIATE_SQL}),
+t AS (
+  SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_dest AS destination, ind_use,
+         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS output
+  FROM io_flows
+  WHERE TIME_PERIOD IN ({_YEARS}) AND c_dest IN {_MEMBERS} AND ind_use IN ({_INDUSTRIES})
+    AND c_orig IS NOT NULL
+  GROUP BY ALL
+)
+SELECT i.year, i.origin, i.destination, i.ind_ava, i.ind_use, i.interm_consumption, t.output,
+       CASE WHEN t.output <> 0 THEN i.interm_consumption / t.output END AS coefficient
+FROM i LEFT JOIN t USING (year, destination, ind_use)
+"""

@@ -18,6 +18,8 @@ CASES = [
     (jobs.io_value_added, jobs.IO_VALUE_ADDED_SQL),
     (jobs.io_final_taxes, jobs.IO_FINAL_TAXES_SQL),
     (jobs.io_flows_quality, jobs.IO_FLOWS_QUALITY_SQL),
+    (jobs.io_output_balance, jobs.IO_OUTPUT_BALANCE_SQL),
+    (jobs.io_technical_coefficients, jobs.IO_TECHNICAL_COEFFICIENTS_SQL),
 ]
 
 
@@ -89,3 +91,18 @@ def test_dense_cube_counts_and_values(spark, sf0001):
     first = cube.where("origin_pos = 30 AND ind_ava_pos = 0 AND ind_use_pos = 63").select(
         "origin", "ind_ava", "ind_use").distinct().collect()
     assert [tuple(r) for r in first] == [("ROW", "A01", "U")]
+
+
+def test_output_balance_example(spark):
+    members = ["AUT", "USA"]
+    f = _flows(spark, [
+        ("2015", "AUT", "F", "USA", "C16", 10.0),     # AUT F sells to USA C16
+        ("2015", "AUT", "F", "CHN", "P3_S14", 5.0),   # AUT F sells to a non-member household
+        ("2015", "CHN", "B", "USA", "C16", 3.0),      # USA C16 buys from a non-member
+        ("2015", "DOM", "D1", "USA", "C16", 7.0),     # USA C16 pays wages
+    ])
+    got = {(r.country, r.industry): (r.output_sales, r.output_costs)
+           for r in ops.io_output_balance(f, members).collect()}
+    assert got == {("AUT", "F"): (15.0, None), ("USA", "C16"): (None, 20.0)}
+    coef = {(r.origin, r.ind_ava): r.coefficient for r in ops.io_technical_coefficients(f, members).collect()}
+    assert coef == {("AUT", "F"): 0.5, ("ROW", "B"): 0.15}
