@@ -120,3 +120,31 @@ def test_save_table_skips_empty(spark):
     assert snap.save_table(spark.range(3), path)
     assert not snap.save_table(spark.range(0), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_ingest_isolates_a_failing_dataset(spark, sf0001, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    root = tempfile.mkdtemp(prefix="snap-fail-")
+    obs = spark.read.parquet(f"{sf0001}/observations.parquet")
+    s = obs.agg(F.max("snapshot")).first()[0]
+
+    def failing_partition_by(self, *cols):
+        raise RuntimeError("simulated write failure")
+
+    real_save = snap.save_table
+
+    def save_or_fail(df, path):
+        if path.endswith("table=TABLE6"):
+            raise RuntimeError("simulated failure of one dataset")
+        return real_save(df, path)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", failing_partition_by)
+    monkeypatch.setattr(snap, "save_table", save_or_fail)
+    result = snap.ingest(obs, root, s)
+    status = {r.dataset: r.status for r in result.status.collect()}
+    assert status["TABLE6"] == "failed"
+    assert {v for k, v in status.items() if k != "TABLE6"} == {"saved"}
+    monkeypatch.undo()
+    assert "TABLE6" not in snap.list_tables(spark, root, s)
+    assert snap.read_snapshot(spark, root, s, "TABLE3").count() == obs.where("dataset = 'TABLE3'").count()
