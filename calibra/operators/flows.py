@@ -23,6 +23,7 @@ from calibra.codes import (
     REST_OF_WORLD,
     VALUE_ADDED,
 )
+from calibra.functions.numeric import exact_sum
 
 
 def _year_strings(years: tuple[int, int]) -> list[str]:
@@ -64,7 +65,7 @@ def io_intermediate(flows: DataFrame, members: Sequence[str],
         F.col("c_dest").alias("destination"),
         "ind_ava",
         "ind_use",
-    ).agg(F.sum("OBS_VALUE").alias("interm_consumption"))
+    ).agg(exact_sum("OBS_VALUE").alias("interm_consumption"))
 
 
 def io_final_demand(flows: DataFrame, members: Sequence[str],
@@ -83,7 +84,7 @@ def io_final_demand(flows: DataFrame, members: Sequence[str],
         bucket_others("c_orig", members).alias("origin"),
         F.col("c_dest").alias("destination"),
         "ind_ava",
-    ).agg(F.sum("OBS_VALUE").alias("value"))
+    ).agg(exact_sum("OBS_VALUE").alias("value"))
 
 
 def io_exports(flows: DataFrame, members: Sequence[str],
@@ -94,7 +95,7 @@ def io_exports(flows: DataFrame, members: Sequence[str],
         F.col("c_orig").isin(m) & ~F.col("c_dest").isin(m) & F.col("ind_ava").isin(list(INDUSTRIES))
     )
     return rows.groupBy("year", F.col("c_orig").alias("origin"), "ind_ava").agg(
-        F.sum("OBS_VALUE").alias("exports")
+        exact_sum("OBS_VALUE").alias("exports")
     )
 
 
@@ -107,7 +108,7 @@ def io_imports(flows: DataFrame, members: Sequence[str],
         & ~F.col("c_orig").isin(m + [DOMESTIC]) & F.col("ind_ava").isin(list(INDUSTRIES))
     )
     return rows.groupBy("year", F.col("c_dest").alias("destination"), "ind_ava").agg(
-        F.sum("OBS_VALUE").alias("imports")
+        exact_sum("OBS_VALUE").alias("imports")
     )
 
 
@@ -123,7 +124,7 @@ def io_value_added(flows: DataFrame, members: Sequence[str],
         _code_map(VALUE_ADDED)[F.col("ind_ava")].alias("variable"),
         F.col("c_dest").alias("country"),
         "ind_use",
-    ).agg(F.sum("OBS_VALUE").alias("value"))
+    ).agg(exact_sum("OBS_VALUE").alias("value"))
 
 
 def io_final_taxes(flows: DataFrame, members: Sequence[str],
@@ -138,7 +139,7 @@ def io_final_taxes(flows: DataFrame, members: Sequence[str],
         "year",
         _code_map(FINAL_TAXES)[F.col("ind_use")].alias("variable"),
         F.col("c_dest").alias("country"),
-    ).agg(F.sum("OBS_VALUE").alias("value"))
+    ).agg(exact_sum("OBS_VALUE").alias("value"))
     spark = flows.sparkSession
     zeros = (
         spark.range(years[0], years[1] + 1)
@@ -284,8 +285,8 @@ def io_output_balance(flows: DataFrame, members: Sequence[str],
     parts = rows.select("year", "OBS_VALUE", F.explode(sides).alias("_s"))
     out = parts.groupBy("year", F.col("_s.country").alias("country"),
                         F.col("_s.industry").alias("industry")).agg(
-        F.sum(F.when(F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_sales"),
-        F.sum(F.when(~F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_costs"),
+        exact_sum(F.when(F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_sales"),
+        exact_sum(F.when(~F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_costs"),
     )
     return out.withColumn("gap", F.col("output_sales") - F.col("output_costs"))
 

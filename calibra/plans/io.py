@@ -84,7 +84,7 @@ IO_INTERMEDIATE_SQL = f"""
 SELECT CAST(TIME_PERIOD AS INTEGER) AS year,
        CASE WHEN c_orig IN {_MEMBERS} THEN c_orig ELSE 'ROW' END AS origin,
        c_dest AS destination, ind_ava, ind_use,
-       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS interm_consumption
+       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS interm_consumption
 FROM io_flows
 WHERE TIME_PERIOD IN ({_YEARS}) AND c_orig IS NOT NULL AND c_orig <> 'DOM'
   AND c_dest IN {_MEMBERS} AND ind_ava IN ({_INDUSTRIES}) AND ind_use IN ({_INDUSTRIES})
@@ -96,7 +96,7 @@ SELECT CAST(TIME_PERIOD AS INTEGER) AS year,
        {_case('ind_use', FINAL_USES)} AS variable,
        CASE WHEN c_orig IN {_MEMBERS} THEN c_orig ELSE 'ROW' END AS origin,
        c_dest AS destination, ind_ava,
-       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS value
+       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS value
 FROM io_flows
 WHERE TIME_PERIOD IN ({_YEARS}) AND c_orig IS NOT NULL AND c_orig <> 'DOM'
   AND c_dest IN {_MEMBERS} AND ind_ava IN ({_INDUSTRIES})
@@ -106,7 +106,7 @@ GROUP BY ALL
 
 IO_EXPORTS_SQL = f"""
 SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_orig AS origin, ind_ava,
-       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS exports
+       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS exports
 FROM io_flows
 WHERE TIME_PERIOD IN ({_YEARS}) AND c_orig IN {_MEMBERS} AND c_dest NOT IN {_MEMBERS}
   AND ind_ava IN ({_INDUSTRIES})
@@ -115,7 +115,7 @@ GROUP BY ALL
 
 IO_IMPORTS_SQL = f"""
 SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_dest AS destination, ind_ava,
-       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS imports
+       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS imports
 FROM io_flows
 WHERE TIME_PERIOD IN ({_YEARS}) AND c_dest IN {_MEMBERS} AND c_orig IS NOT NULL
   AND c_orig NOT IN {_MEMBERS} AND c_orig <> 'DOM' AND ind_ava IN ({_INDUSTRIES})
@@ -126,7 +126,7 @@ IO_VALUE_ADDED_SQL = f"""
 SELECT CAST(TIME_PERIOD AS INTEGER) AS year,
        {_case('ind_ava', VALUE_ADDED)} AS variable,
        c_dest AS country, ind_use,
-       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS value
+       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS value
 FROM io_flows
 WHERE TIME_PERIOD IN ({_YEARS}) AND c_orig = 'DOM' AND c_dest IN {_MEMBERS}
   AND ind_use IN ({_INDUSTRIES}) AND ind_ava IN ({_in_list(VALUE_ADDED)})
@@ -137,7 +137,7 @@ IO_FINAL_TAXES_SQL = f"""
 SELECT CAST(TIME_PERIOD AS INTEGER) AS year,
        {_case('ind_use', FINAL_TAXES)} AS variable,
        c_dest AS country,
-       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS value
+       CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS value
 FROM io_flows
 WHERE TIME_PERIOD IN ({_YEARS}) AND c_orig = 'DOM' AND ind_ava = 'D21X31'
   AND c_dest IN {_MEMBERS} AND ind_use IN ({_in_list(FINAL_TAXES)})
@@ -170,11 +170,11 @@ IO_OUTPUT_BALANCE_SQL = f"""
 WITH f AS (SELECT * FROM io_flows WHERE TIME_PERIOD IN ({_YEARS})),
 s AS (
   SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_orig AS country, ind_ava AS industry,
-         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS output_sales
+         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS output_sales
   FROM f WHERE c_orig IN {_MEMBERS} AND ind_ava IN ({_INDUSTRIES}) GROUP BY ALL
 ), c AS (
   SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_dest AS country, ind_use AS industry,
-         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS output_costs
+         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS output_costs
   FROM f WHERE c_dest IN {_MEMBERS} AND ind_use IN ({_INDUSTRIES}) AND c_orig IS NOT NULL GROUP BY ALL
 )
 SELECT year, country, industry, s.output_sales, c.output_costs, s.output_sales - c.output_costs AS gap
@@ -185,7 +185,7 @@ IO_TECHNICAL_COEFFICIENTS_SQL = f"""
 WITH i AS ({IO_INTERMEDIATE_SQL}),
 t AS (
   SELECT CAST(TIME_PERIOD AS INTEGER) AS year, c_dest AS destination, ind_use,
-         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 6))) AS DOUBLE) AS output
+         CAST(SUM(CAST(OBS_VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS output
   FROM io_flows
   WHERE TIME_PERIOD IN ({_YEARS}) AND c_dest IN {_MEMBERS} AND ind_use IN ({_INDUSTRIES})
     AND c_orig IS NOT NULL

@@ -595,7 +595,7 @@ UNION ALL SELECT p.geo, p.variable, 'E', p.year, p.value * r.r FROM p JOIN r USI
 """
 
 _CAPITAL = """capital AS (
-  SELECT x.code, k.REF_DATE AS year, sum(k.VALUE) AS value
+  SELECT x.code, k.REF_DATE AS year, CAST(sum(CAST(k.VALUE AS DECIMAL(38, 10))) AS DOUBLE) AS value
   FROM capital_labelled k JOIN industry_crosswalk x ON x.label = k.Industry
   WHERE k.GEO = 'Canada' AND k.Prices = 'Current prices' AND k.Flows_and_stocks = 'Linear depreciation'
     AND k.Assets = 'Total non-residential' AND k.REF_DATE BETWEEN 2010 AND 2022
