@@ -148,3 +148,16 @@ def test_ingest_isolates_a_failing_dataset(spark, sf0001, monkeypatch):
     monkeypatch.undo()
     assert "TABLE6" not in snap.list_tables(spark, root, s)
     assert snap.read_snapshot(spark, root, s, "TABLE3").count() == obs.where("dataset = 'TABLE3'").count()
+
+
+def test_compaction_keeps_the_view(spark):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    table = CurrentValues(spark, tempfile.mkdtemp(prefix="cv-compact-") + "/table")
+    table.upsert(_obs(spark, [("AUT", "2015", "1", t1), ("BEL", "2015", "2", t1)]), 0)
+    table.upsert(_obs(spark, [("AUT", "2015", "5", t2)]), 1)
+    before = sorted(tuple(r) for r in table.read().collect())
+    assert table.compact() == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.upsert(_obs(spark, [("BEL", "2015", "9", t2)]), 2)
+    got = {r.REF_AREA: (r.v, r.versions) for r in table.read().collect()}
+    assert got == {"AUT": (5.0, 2), "BEL": (9.0, 2)}
