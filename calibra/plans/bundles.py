@@ -137,14 +137,14 @@ def annual_panels(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
                   years=CALIBRATION_YEARS) -> DataFrame:
     """The five industry panels with rules 1 to 9 and 16 applied, in order."""
     keys = ["geo", "variable", "section", "year", "value"]
-    panel = se.industry_panel(cur, codes, years=years)
+    panel = materialize(se.industry_panel(cur, codes, years=years))
     # 1: employees and firms, with the labour-force fallback.
     primary = se.industry_panel(cur, codes, [se.EMPLOYEES], years, absent=None)
     alt_sel = cat.available([cat.LABOUR_FORCE_EMPLOYEES], cur.columns)
     alternative = (se.industry_panel(cur, codes, alt_sel, years, absent=None) if alt_sel
                    else primary.where(F.lit(False)))
-    emp = rp.employment_panel(*(d.select("geo", "section", "year", F.col("value").alias("employees"))
-                                for d in (primary, alternative)))
+    emp = materialize(rp.employment_panel(*(
+        d.select("geo", "section", "year", F.col("value").alias("employees")) for d in (primary, alternative))))
     weights = emp.select("geo", "year", "section", F.col("employees").alias("weight"))
     people = emp.select("geo", "section", "year", F.explode(F.array(
         F.struct(F.lit("employees").alias("variable"), F.col("employees").alias("value")),
@@ -198,7 +198,7 @@ def annual_series(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
     window = se.annual(cur, years) & F.col("REF_AREA").isin(codes)
     selectors = [s for s in cat.available(cat.ANNUAL_SELECTORS, cur.columns)
                  if s.name not in cat.PANEL_VARIABLES + ("employees",)]
-    tagged = se.series_frame(se.select_series(cur, selectors, extra=window))
+    tagged = materialize(se.series_frame(se.select_series(cur, selectors, extra=window)))
     combined = se.combine_series(tagged, cat.COMBINED_TERMS)
     parts = {n for terms in cat.COMBINED_TERMS.values() for n in terms[:2]}
     series = tagged.where(~F.col("variable").isin(list(parts))).unionByName(combined.select(*tagged.columns))
