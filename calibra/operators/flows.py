@@ -160,7 +160,8 @@ def io_cube_dense(flows: DataFrame, members: Sequence[str],
 
     The grid is generated from ``spark.range`` over the linear cell index (no
     cross join): every cell's positions are recovered by div/mod, so the grid
-    is split evenly across tasks. The sparse sums are keyed by the same linear
+    is split evenly across tasks, and the range carries an exact row count, so
+    the optimizer never mistakes the cube for a small, broadcastable table. The sparse sums are keyed by the same linear
     index, and one left join on a single long key fills the grid; an absent
     cell is 0, a present cell whose sum is NULL stays NULL.
     """
