@@ -161,3 +161,74 @@ def test_scenario_report_has_four_tables(spark, sf001):
     rep = jobs.scenario_report(spark, sf001)
     assert {r.report for r in rep.select("report").distinct().collect()} == {
         "trade_shares", "cumulative_effects", "inflation_components", "sector_inflation"}
+
+
+def _rank_window_ok(q: float, xs: list[float], p: float) -> bool:
+    """True when q lies between the values at ranks p(n-1) -/+ 0.01 n of the
+    sorted values xs, interpolating linearly at fractional ranks."""
+    n = len(xs)
+
+    def at(r: float) -> float:
+        r = min(max(r, 0.0), n - 1.0)
+        i = int(r)
+        if i >= n - 1:
+            return xs[-1]
+        return xs[i] + (r - i) * (xs[i + 1] - xs[i])
+
+    r, tol = p * (n - 1), 0.01 * n
+    lo, hi = at(r - tol), at(r + tol)
+    eps = 1e-9 * max(1.0, abs(lo), abs(hi))
+    return lo - eps <= q <= hi + eps
+
+
+def _check_approx_band(approx, exact, values):
+    """Compare an approximate band with the exact one and the raw values per group."""
+    def key(r):
+        return (r.geo, r.scenario, r.variable, r.industry, r.t)
+
+    want = {key(r): r for r in exact.collect()}
+    got = {key(r): r for r in approx.collect()}
+    assert got.keys() == want.keys()
+    for k, g in got.items():
+        w = want[k]
+        assert g.seeds == w.seeds
+        assert g.mean == pytest.approx(w.mean, rel=1e-12, abs=1e-12)
+        xs = sorted(values[k])
+        assert len(xs) == g.seeds
+        assert _rank_window_ok(g.q10, xs, 0.1), (k, g.q10, xs)
+        assert _rank_window_ok(g.q90, xs, 0.9), (k, g.q90, xs)
+        assert g.lower == pytest.approx(g.mean - abs(g.q10 - g.mean), rel=1e-12, abs=1e-12)
+        assert g.upper == pytest.approx(g.mean + abs(g.q90 - g.mean), rel=1e-12, abs=1e-12)
+
+
+def _values_by_group(df):
+    values: dict = {}
+    for r in df.where("value IS NOT NULL").collect():
+        values.setdefault((r.geo, r.scenario, r.variable, r.industry, r.t), []).append(r.value)
+    return values
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_band_within_rank_tolerance(spark, folder):
+    d = os.environ["TEST_DATA_DIR"] + "/" + folder
+    clean = jobs.clean_ensemble(spark, d)
+    _check_approx_band(jobs.ensemble_band_approx(spark, d), jobs.ensemble_band(spark, d),
+                       _values_by_group(clean))
+
+
+def test_approx_band_small_and_large_groups(spark):
+    g = "nominal_gdp_quarterly"
+    rows = [("USA", 0, s, 0, g, None, 1.0) for s in range(300)]
+    # a group of four seeds, where the tolerance is below one rank
+    rows += [("USA", 0, s, 1, "x", None, v) for s, v in enumerate([1.0, 2.0, 3.0, 10.0])]
+    rows += [("USA", 0, s, 1, g, None, 1.0) for s in range(4)]
+    # a group of 300 seeds with a NULL, where the sketch may be used
+    rows += [("USA", 0, s, 2, "x", "C10", float((s * 37) % 300)) for s in range(300)]
+    rows += [("USA", 0, 300, 2, "x", "C10", None)]
+    rows += [("USA", 0, 300, 0, g, None, 2.0)]
+    ens = _ens(spark, rows)
+    approx = ops.ensemble_band(ens, exact=False)
+    exact = ops.ensemble_band(ens)
+    _check_approx_band(approx, exact, _values_by_group(ens))
+    small = approx.where("t = 1 AND variable = 'x'").first()
+    assert (small.q10, small.q90) == pytest.approx((1.3, 7.9))
