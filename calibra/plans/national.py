@@ -645,3 +645,37 @@ SELECT code, """ + ", ".join(
     f'sum(CASE WHEN year = {y} THEN value END) AS "{y}"' for y in range(2010, 2023)) + """
 FROM capital GROUP BY code
 """
+
+EXTEND_LINEAR_SQL = _with_current() + f""",
+obs AS (
+  SELECT REF_AREA AS geo, CAST(TIME_PERIOD AS INTEGER) AS year, v AS value FROM cur
+  WHERE dataset = 'TABLE1_INCOME' AND TRANSACTION = 'D11' AND ACTIVITY = '_T' AND UNIT_MEASURE = 'XDC'
+    AND PRICE_BASE = 'V' AND REF_AREA = 'USA' AND {_ANNUAL} AND v IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY geo ORDER BY year DESC) AS from_end FROM obs
+), ends AS (
+  SELECT a.geo, a.year + 1 AS year, 2 * a.value - b.value AS value
+  FROM ranked a JOIN ranked b ON a.geo = b.geo AND a.from_end = 1 AND b.from_end = 2
+)
+SELECT geo, year, value, false AS added FROM obs
+UNION ALL
+SELECT geo, year, value, true AS added FROM ends
+"""
+
+ANNUAL_TO_QUARTERLY_SQL = f"""
+WITH bs AS ({BALANCE_SHEET_SERIES_SQL}),
+anchors AS (
+  SELECT geo, CAST(substr(period, 1, 4) AS INTEGER) * 4 + 3 AS q, value FROM bs
+  WHERE geo = 'KOR' AND variable = 'gov_debt_q' AND value IS NOT NULL AND period LIKE '%-Q4'
+), seg AS (
+  SELECT geo, q AS q0, value AS v0, lead(q) OVER w AS q1, lead(value) OVER w AS v1,
+         row_number() OVER w AS i, count(*) OVER (PARTITION BY geo) AS n
+  FROM anchors WINDOW w AS (PARTITION BY geo ORDER BY q)
+), quarters AS (
+  SELECT q FROM range(2010 * 4, 2024 * 4 + 4) t(q)
+)
+SELECT s.geo, printf('%d-Q%d', g.q // 4, g.q % 4 + 1) AS period,
+       s.v0 + (s.v1 - s.v0) * (g.q - s.q0) / (s.q1 - s.q0) AS value
+FROM quarters g JOIN seg s
+  ON s.q1 IS NOT NULL AND (g.q >= s.q0 OR s.i = 1) AND (g.q < s.q1 OR s.i = s.n - 1)
+"""

@@ -35,6 +35,8 @@ CASES = [
     (jobs.exchange_rates, jobs.EXCHANGE_RATES_SQL),
     (jobs.policy_rate_quarterly, jobs.POLICY_RATE_QUARTERLY_SQL),
     (jobs.pivot_periods, jobs.PIVOT_PERIODS_SQL),
+    (jobs.extend_linear, jobs.EXTEND_LINEAR_SQL),
+    (jobs.annual_to_quarterly, jobs.ANNUAL_TO_QUARTERLY_SQL),
 ]
 
 
@@ -43,6 +45,15 @@ def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql, rel=1e-9, abs_=1e-6)
 
 
+# The wage and government-debt series are too short at sf0.01 to extend or
+# interpolate, so these two are also checked where the series are long.
+@pytest.mark.parametrize("job,sql", CASES[-2:], ids=[c[0].__name__ for c in CASES[-2:]])
+def test_matches_sql_on_long_series(spark, sf01, job, sql):
+    got = job(spark, sf01)
+    assert got.count() > 0
+    matches_sql(got, sf01, sql, rel=1e-9, abs_=1e-6)
+
+
 @pytest.mark.parametrize("job,sql", CASES[:3] + CASES[5:6] + CASES[11:13],
                          ids=lambda x: getattr(x, "__name__", "sql"))
 def test_larger_scale_matches(spark, job, sql):
