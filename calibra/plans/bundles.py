@@ -107,22 +107,9 @@ def estimation_bundle(spark: SparkSession, data_dir: str, snapshot: str | None =
 # Annual -----------------------------------------------------------------------
 
 def _io_outputs(flows: DataFrame, codes: list[str]) -> DataFrame:
-    y = "year"
-    inter = fl.io_intermediate(flows, codes)
-    final = fl.io_final_demand(flows, codes)
-    exports = fl.io_exports(flows, codes)
-    imports = fl.io_imports(flows, codes)
-    va = fl.io_value_added(flows, codes)
-    taxes = fl.io_final_taxes(flows, codes)
-    return (
-        _long(inter, "io", "interm_consumption", "destination", "origin", "ind_ava", "ind_use", y,
-              "interm_consumption")
-        .unionByName(_long(final, "io", F.col("variable"), "destination", "origin", "ind_ava", None, y))
-        .unionByName(_long(exports, "io", "exports", "origin", None, "ind_ava", None, y, "exports"))
-        .unionByName(_long(imports, "io", "imports", "destination", None, "ind_ava", None, y, "imports"))
-        .unionByName(_long(va, "io", F.col("variable"), "country", None, "ind_use", None, y))
-        .unionByName(_long(taxes, "io", F.col("variable"), "country", None, None, None, y))
-    )
+    """The six IO aggregates in bundle form, from one scan of the flows."""
+    io = fl.io_outputs(flows, codes)
+    return _long(io, "io", F.col("variable"), "geo", "counterpart", "industry", "use", "year")
 
 
 def _densify(panel: DataFrame, geos: list[str], variables: list[str], years) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from calibra.operators import flows as ops
 from calibra.plans import io as jobs
@@ -106,3 +107,33 @@ def test_output_balance_example(spark):
     assert got == {("AUT", "F"): (15.0, None), ("USA", "C16"): (None, 20.0)}
     coef = {(r.origin, r.ind_ava): r.coefficient for r in ops.io_technical_coefficients(f, members).collect()}
     assert coef == {("AUT", "F"): 0.5, ("ROW", "B"): 0.15}
+
+
+def test_io_outputs_equal_the_six_aggregates(spark, sf001):
+    flows = spark.read.parquet(sf001 + "/io_flows.parquet")
+    codes = [r.geo for r in spark.read.parquet(sf001 + "/country_codes.parquet").collect()]
+    none = F.lit(None).cast("string")
+
+    def long(df, variable, geo, counterpart=None, industry=None, use=None, value="value"):
+        def c(x):
+            return F.col(x) if x else none
+
+        var = F.lit(variable) if variable != "variable" else F.col("variable")
+        return df.select(var.alias("variable"), c(geo).alias("geo"), c(counterpart).alias("counterpart"),
+                         c(industry).alias("industry"), c(use).alias("use"), "year",
+                         F.col(value).alias("value"))
+
+    want = (
+        long(ops.io_intermediate(flows, codes), "interm_consumption", "destination", "origin",
+             "ind_ava", "ind_use", "interm_consumption")
+        .unionByName(long(ops.io_final_demand(flows, codes), "variable", "destination", "origin", "ind_ava"))
+        .unionByName(long(ops.io_exports(flows, codes), "exports", "origin", industry="ind_ava",
+                          value="exports"))
+        .unionByName(long(ops.io_imports(flows, codes), "imports", "destination", industry="ind_ava",
+                          value="imports"))
+        .unionByName(long(ops.io_value_added(flows, codes), "variable", "country", industry="ind_use"))
+        .unionByName(long(ops.io_final_taxes(flows, codes), "variable", "country"))
+    )
+    got = ops.io_outputs(flows, codes)
+    assert got.columns == list(ops.IO_OUTPUT_COLUMNS)
+    same_rows(rows_of(got), rows_of(want), rel=0.0, abs_=0.0)
