@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from calibra.codes import GDP_PROBE, MODEL_SECTORS
 from calibra.functions.periods import date_quarter_label, from_datenum
+from calibra.operators import quantiles as qt
 from calibra.session import materialize
 
 ENSEMBLE_COLUMNS = ("geo", "scenario", "seed", "t", "variable", "industry", "value")
@@ -145,61 +146,46 @@ def _band(mean: Column, q_lo: Column, q_hi: Column) -> tuple[Column, Column]:
 # position off p x (n - 1), which is within 0.01 x n only from about 91 values on.
 SKETCH_MIN_VALUES = 100
 
-# Most groups listed as small that are broadcast to tag the rows; beyond it the
-# tagging is a shuffle join.
-MAX_BROADCAST_GROUPS = 200_000
-
-
-def _null_safe_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str],
-                    broadcast: bool) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL (``industry`` is NULL for
-    economy-wide fields)."""
-    r, g = rows.alias("_r"), groups.alias("_g")
-    if broadcast:
-        g = F.broadcast(g)
-    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_g.{k}")) for k in keys]
-    extra = [c for c in groups.columns if c not in keys]
-    return r.join(g, cond, "left").select("_r.*", *[F.col(f"_g.{c}") for c in extra])
-
-
-def quantile_pair(df: DataFrame, keys: Sequence[str], value: str, lo: float, hi: float,
-                  exact: bool = True, accuracy: int = 10000) -> tuple[DataFrame, Column]:
-    """Rows to aggregate and an aggregate giving ``array(q_lo, q_hi)`` per group.
-
-    Exact quantiles interpolate linearly between order statistics and keep a
-    group's distinct values in the aggregation buffer. With ``exact=False``
-    groups of at least ``SKETCH_MIN_VALUES`` values use Spark's mergeable
-    sketch (rank error at most n / accuracy, plus the sketch's step to a stored
-    value), which is combined map-side, so a hot group costs one sketch per
-    task; smaller groups stay exact, holding at most that many values. Group
-    sizes come from one counting pass; the list of small groups is checked
-    against ``MAX_BROADCAST_GROUPS`` before it is broadcast.
+
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, lo: float, hi: float,
+                    exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Per group with a non-NULL value: ``keys``, ``seeds`` (values used), ``mean``
+    and ``_q = array(q_lo, q_hi)``.
+
+    Exact quantiles interpolate linearly between order statistics and are found
+    by rank (``quantiles.exact_quantiles``), so no group is held in one task.
+    With ``exact=False`` groups of at least ``SKETCH_MIN_VALUES`` values take
+    Spark's mergeable sketch (rank error at most n / accuracy plus the step to
+    a stored value), combined map-side; smaller groups stay exact, holding at
+    most that many values. Group sizes come from one counting pass, and the list
+    of small groups is broadcast only after its size is checked.
     """
     if exact:
-        return df, F.percentile(value, [lo, hi])
+        q = qt.exact_quantiles(df, keys, value, (lo, hi), accuracy)
+        return q.select(*keys, F.col("n").alias("seeds"), "mean", F.col("q").alias("_q"))
     small = (df.groupBy(*keys).agg(F.count(value).alias("_n"))
              .where((F.col("_n") > 0) & (F.col("_n") < SKETCH_MIN_VALUES))
              .select(*keys, F.lit(True).alias("_small")))
     small = materialize(small)
-    few = small.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
-    tagged = _null_safe_join(df, small, keys, broadcast=few)
+    few = small.limit(qt.MAX_BROADCAST_GROUPS + 1).count() <= qt.MAX_BROADCAST_GROUPS
+    tagged = qt.null_safe_join(df, small, keys, "left", broadcast=few)
     is_small = F.col("_small").isNotNull()
     q_exact = F.percentile(F.when(is_small, F.col(value)), [lo, hi])
     q_sketch = F.percentile_approx(F.when(~is_small, F.col(value)), [lo, hi], accuracy)
-    return tagged, F.coalesce(q_exact, q_sketch)
+    return tagged.groupBy(*keys).agg(
+        F.count(value).alias("seeds"), F.avg(value).alias("mean"),
+        F.coalesce(q_exact, q_sketch).alias("_q"),
+    ).where(F.col("seeds") > 0)
 
 
 def band_stats(df: DataFrame, keys: Sequence[str], value: str = "value", lo: float = 0.1,
                hi: float = 0.9, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Mean, ``lo``/``hi`` quantiles and the band mean -/+ |q - mean| per group.
 
-    Quantiles come from ``quantile_pair``: exact by default, sketch-based for
+    Quantiles come from ``group_quantiles``: exact by default, sketch-based for
     large groups with ``exact=False``. Counts and means are always exact.
     """
-    rows, q = quantile_pair(df, keys, value, lo, hi, exact, accuracy)
-    out = rows.groupBy(*keys).agg(
-        F.count(value).alias("seeds"), F.avg(value).alias("mean"), q.alias("_q")
-    ).where(F.col("seeds") > 0)
+    out = group_quantiles(df, keys, value, lo, hi, exact, accuracy)
     q_lo, q_hi = F.col("_q")[0], F.col("_q")[1]
     lower, upper = _band(F.col("mean"), q_lo, q_hi)
     return out.select(*keys, "seeds", "mean", q_lo.alias("q10"), q_hi.alias("q90"),
@@ -348,8 +334,7 @@ def robust_range(ens: DataFrame, pad: float = 0.6, lo: float = 0.1, hi: float =
     dev = seed_inflation_deviation(ens, SECTOR_DEFLATOR, baseline)
 
     def rng(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rows, q = quantile_pair(df, keys, "deviation", lo, hi, exact, accuracy)
-        out = rows.groupBy(*keys).agg(q.alias("_q"))
+        out = group_quantiles(df, keys, "deviation", lo, hi, exact, accuracy)
         q_lo, q_hi = F.col("_q")[0], F.col("_q")[1]
         p = (q_hi - q_lo) * pad
         return out.select(*keys, (q_lo - p).alias("low"), (q_hi + p).alias("high"))
