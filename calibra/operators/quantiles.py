@@ -14,7 +14,8 @@ is found by rank instead:
    at ranks k and k + 1, between which the quantile is interpolated.
 
 Groups with fewer than ``accuracy`` values are ranked in full (all their values
-form the bracket), which holds at most that many values. The result equals
+form the bracket), which holds at most that many values; when every group is
+that small, one ``percentile`` aggregate does the work. The result equals
 ``percentile``: linear interpolation at position p x (n - 1), NaN above every
 number.
 """
@@ -56,7 +57,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     stats = materialize(vals.groupBy(*keys).agg(
         F.count("_v").alias("n"), F.avg("_v").alias("mean"),
         F.percentile_approx("_v", levels, accuracy).alias("_qa")))
-    few = stats.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+    size = stats.agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest")).first()
+    if size.largest is None or size.largest < accuracy:
+        # Every group holds fewer than ``accuracy`` values, so Spark's percentile
+        # keeps at most that many per group: one aggregate is enough.
+        return vals.groupBy(*keys).agg(
+            F.count("_v").alias("n"), F.avg("_v").alias("mean"),
+            F.percentile("_v", probs).alias("q"))
+    few = size.groups <= MAX_BROADCAST_GROUPS
 
     # Each value is placed, for every probability, below, inside or above its bracket.
     ranked_in_full = F.col("n") < accuracy
