@@ -331,7 +331,9 @@ def robust_range(ens: DataFrame, pad: float = 0.6, lo: float = 0.1, hi: float =
     """Display range [q_lo - p, q_hi + p], p = pad x (q_hi - q_lo), of per-seed
     sector inflation deviations pooled over seeds and sectors, per quarter and
     (``t`` NULL) over all quarters together."""
-    dev = seed_inflation_deviation(ens, SECTOR_DEFLATOR, baseline)
+    # The deviations feed two groupings and their size checks, so they are
+    # materialised once in the shared checkpoint folder.
+    dev = materialize(seed_inflation_deviation(ens, SECTOR_DEFLATOR, baseline))
 
     def rng(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         out = group_quantiles(df, keys, "deviation", lo, hi, exact, accuracy)

@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calibra.session import materialize
 
 # Most groups whose statistics are broadcast to the rows; beyond it the rows
 # are joined to them with a shuffle.
@@ -45,6 +44,13 @@ def null_safe_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return r.join(g, cond, how).select("_r.*", *[F.col(f"_g.{c}") for c in extra])
 
 
+def group_sizes(df: DataFrame, keys: Sequence[str], value: str) -> tuple[int, int]:
+    """Number of groups with a non-NULL value and the largest group's value count."""
+    size = (df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest")).first())
+    return size.groups, size.largest or 0
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     accuracy: int = 10000, margin: int = 10) -> DataFrame:
     """Per group with a non-NULL value: ``keys``, ``n``, ``mean`` and ``q``, the
@@ -52,30 +58,30 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     probs = [float(p) for p in probs]
     v = F.col(value)
     vals = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
-    delta = margin / accuracy
-    levels = [x for p in probs for x in (max(0.0, p - delta), min(1.0, p + delta))]
-    stats = materialize(vals.groupBy(*keys).agg(
-        F.count("_v").alias("n"), F.avg("_v").alias("mean"),
-        F.percentile_approx("_v", levels, accuracy).alias("_qa")))
-    size = stats.agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest")).first()
-    if size.largest is None or size.largest < accuracy:
+    groups, largest = group_sizes(df, keys, value)
+    if largest < accuracy:
         # Every group holds fewer than ``accuracy`` values, so Spark's percentile
         # keeps at most that many per group: one aggregate is enough.
         return vals.groupBy(*keys).agg(
             F.count("_v").alias("n"), F.avg("_v").alias("mean"),
             F.percentile("_v", probs).alias("q"))
-    few = size.groups <= MAX_BROADCAST_GROUPS
+    delta = margin / accuracy
+    levels = [x for p in probs for x in (max(0.0, p - delta), min(1.0, p + delta))]
+    stats = vals.groupBy(*keys).agg(
+        F.count("_v").alias("n"), F.avg("_v").alias("mean"),
+        F.percentile_approx("_v", levels, accuracy).alias("_qa"))
 
     # Each value is placed, for every probability, below, inside or above its bracket.
     ranked_in_full = F.col("n") < accuracy
-    tagged = null_safe_join(vals, stats.select(*keys, "n", "_qa"), keys, broadcast=few)
-    per_prob = tagged.select(*keys, "n", "_v", F.posexplode(F.array(*[
+    few = groups <= MAX_BROADCAST_GROUPS
+    tagged = null_safe_join(vals, stats, keys, broadcast=few)
+    per_prob = tagged.select(*keys, "n", "mean", "_v", F.posexplode(F.array(*[
         F.struct(F.when(~ranked_in_full, F.col("_qa")[2 * i]).alias("lo"),
                  F.when(~ranked_in_full, F.col("_qa")[2 * i + 1]).alias("hi"))
         for i in range(len(probs))])).alias("_i", "_b"))
     lo, hi, x = F.col("_b.lo"), F.col("_b.hi"), F.col("_v")
     side = (F.when(lo.isNull(), 0).when(x < lo, -1).when(x > hi, 1).otherwise(0))
-    counts = per_prob.groupBy(*keys, "n", "_i", side.alias("_side"),
+    counts = per_prob.groupBy(*keys, "n", "mean", "_i", side.alias("_side"),
                               F.when(side == 0, x).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
 
     # Ranks covered by each distinct value inside the bracket: it starts after
@@ -86,7 +92,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     smaller = F.coalesce(F.sum("_c").over(w_sorted), F.lit(0))
     spans = (counts.select("*", below.alias("_below"))
              .where(F.col("_side") == 0)
-             .select(*keys, "n", "_i", "_x", "_c", (F.col("_below") + smaller).alias("_start")))
+             .select(*keys, "n", "mean", "_i", "_x", "_c", (F.col("_below") + smaller).alias("_start")))
 
     def covers(rank):
         return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
@@ -95,13 +101,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     pos = p * (F.col("n") - 1)
     k = F.floor(pos)
     k1 = F.least(k + 1, F.col("n") - 1)
-    picked = spans.groupBy(*keys, "n", "_i").agg(
+    picked = spans.groupBy(*keys, "n", "mean", "_i").agg(
         F.max(F.when(covers(k), F.col("_x"))).alias("_xk"),
         F.max(F.when(covers(k1), F.col("_x"))).alias("_xk1"))
     picked = picked.select("*", pos.alias("_pos"))
     frac = F.col("_pos") - F.floor(F.col("_pos"))
     q = F.when(frac == 0, F.col("_xk")).otherwise((1 - frac) * F.col("_xk") + frac * F.col("_xk1"))
-    per_group = picked.groupBy(*keys).agg(
+    per_group = picked.groupBy(*keys, "n", "mean").agg(
         F.sort_array(F.collect_list(F.struct("_i", q.alias("q")))).alias("_qs"))
-    out = null_safe_join(stats.select(*keys, "n", "mean"), per_group, keys, broadcast=False)
-    return out.select(*keys, "n", "mean", F.col("_qs.q").alias("q"))
+    return per_group.select(*keys, "n", "mean", F.col("_qs.q").alias("q"))
