@@ -78,6 +78,34 @@ def latest_values(obs: DataFrame, keys: tuple[str, ...] = ("snapshot",) + CELL_C
     return out.select(*cols)
 
 
+def revision_summary(obs: DataFrame) -> DataFrame:
+    """Per snapshot and dataset: how many cells were revised and by how much.
+
+    A cell's first revision is its earliest ``last_update`` (ties: a present
+    value, then the smaller one); its surviving revision is the one the merge
+    keeps. ``revised_cells`` have more than one row, ``changed_cells`` a first
+    value different from the surviving one (NULL counts as a value), and the
+    absolute revision is |surviving - first| over cells where both are numbers.
+    One aggregate per cell and one per dataset, both combined map-side, so a
+    cell or dataset holding a large share of the rows costs one partial row per
+    task.
+    """
+    src = with_value(obs)
+    first = F.struct(F.col("last_update").alias("u"), F.col("v").isNull().alias("missing"),
+                     F.col("v").alias("x"))
+    cells = src.groupBy("snapshot", *CELL_COLUMNS).agg(
+        F.count(F.lit(1)).alias("versions"), F.min(first).alias("_first"), F.max(_best()).alias("_last"))
+    a, b = F.col("_first.x"), F.col("_last.x")
+    change = F.abs(b - a)
+    return cells.groupBy("snapshot", "dataset").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("versions") > 1).alias("revised_cells"),
+        F.count_if(~a.eqNullSafe(b)).alias("changed_cells"),
+        F.avg(change).alias("mean_abs_revision"),
+        F.max(change).alias("max_abs_revision"),
+    )
+
+
 def merge_current(current: DataFrame, keys: tuple[str, ...] = ("snapshot",) + CELL_COLUMNS,
                   sum_versions: bool = True) -> DataFrame:
     """Reduce several current-value sets (for example upsert batches) to one row per cell."""

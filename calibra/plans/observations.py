@@ -50,6 +50,11 @@ def snapshot_inventory(spark: SparkSession, data_dir: str,
     return rev.snapshot_inventory(obs)
 
 
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells each refresh revised per dataset, and by how much."""
+    return rev.revision_summary(load(spark, data_dir, "observations"))
+
+
 def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = load(spark, data_dir, "observations")
     tables = obs.select(F.col("dataset").alias("name")).distinct().select(
@@ -153,3 +158,27 @@ SELECT dataset, COUNT(*) AS rows,
 FROM observations WHERE snapshot = {_LATEST_SNAPSHOT}
 GROUP BY dataset
 """
+
+REVISION_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT *, {_V} AS v FROM observations
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot, {_CELL}
+                               ORDER BY last_update ASC, v ASC NULLS LAST) AS rn_first,
+            row_number() OVER (PARTITION BY snapshot, {_CELL}
+                               ORDER BY last_update DESC, v DESC NULLS LAST) AS rn_last,
+            count(*) OVER (PARTITION BY snapshot, {_CELL}) AS versions
+  FROM t
+), cells AS (
+  SELECT snapshot, dataset, max(versions) AS versions,
+         max(CASE WHEN rn_first = 1 THEN v END) AS first_v,
+         max(CASE WHEN rn_last = 1 THEN v END) AS last_v
+  FROM r GROUP BY snapshot, {_CELL}
+)
+SELECT snapshot, dataset, count(*) AS cells,
+       count(*) FILTER (WHERE versions > 1) AS revised_cells,
+       count(*) FILTER (WHERE first_v IS DISTINCT FROM last_v) AS changed_cells,
+       avg(abs(last_v - first_v)) AS mean_abs_revision,
+       max(abs(last_v - first_v)) AS max_abs_revision
+FROM cells GROUP BY snapshot, dataset
+"""

@@ -25,6 +25,7 @@ from helpers import matches_sql
     (jobs.snapshot_inventory, jobs.SNAPSHOT_INVENTORY_SQL),
     (jobs.sanitize_names, jobs.SANITIZE_NAMES_SQL),
     (jobs.ingest_snapshot, jobs.INGEST_SNAPSHOT_SQL),
+    (jobs.revision_summary, jobs.REVISION_SUMMARY_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql)
@@ -35,6 +36,7 @@ def test_odd_tables_match(spark):
     matches_sql(jobs.latest_revisions(spark, odd), odd, jobs.LATEST_REVISIONS_SQL)
     matches_sql(jobs.quarantine_bad_observations(spark, odd), odd,
                 jobs.QUARANTINE_BAD_OBSERVATIONS_SQL)
+    matches_sql(jobs.revision_summary(spark, odd), odd, jobs.REVISION_SUMMARY_SQL)
 
 
 def test_name_rules():
@@ -161,3 +163,22 @@ def test_compaction_keeps_the_view(spark):
     table.upsert(_obs(spark, [("BEL", "2015", "9", t2)]), 2)
     got = {r.REF_AREA: (r.v, r.versions) for r in table.read().collect()}
     assert got == {"AUT": (5.0, 2), "BEL": (9.0, 2)}
+
+
+def test_revision_summary_example(spark):
+    cell = ("TABLE3", "A", "AUT", "S1", "S1", "B", "POP", "_Z", "_T", "_Z", "PS", "V", "N", "_Z", "_T",
+            "_Z", "2015")
+    other = cell[:-1] + ("2016",)
+    t = [dt.datetime(2025, 1, d) for d in range(1, 5)]
+    rows = [
+        ("s1",) + cell + ("10", t[0]), ("s1",) + cell + ("n.a.", t[1]), ("s1",) + cell + ("14", t[1]),
+        ("s1",) + other + ("7", t[0]), ("s1",) + other + ("7", t[0]),
+        ("s2",) + cell + (None, t[2]), ("s2",) + cell + ("3", t[3]),
+    ]
+    cols = ["snapshot", *rev.CELL_COLUMNS, "OBS_VALUE", "last_update"]
+    got = {r.snapshot: r for r in rev.revision_summary(spark.createDataFrame(rows, cols)).collect()}
+    s1, s2 = got["s1"], got["s2"]
+    assert (s1.cells, s1.revised_cells, s1.changed_cells) == (2, 2, 1)
+    assert (s1.mean_abs_revision, s1.max_abs_revision) == (2.0, 4.0)
+    assert (s2.cells, s2.revised_cells, s2.changed_cells) == (1, 1, 1)
+    assert s2.mean_abs_revision is None
