@@ -157,18 +157,24 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, lo: float, h
     With ``exact=False`` groups of at least ``SKETCH_MIN_VALUES`` values take
     Spark's mergeable sketch (rank error at most n / accuracy plus the step to
     a stored value), combined map-side; smaller groups stay exact, holding at
-    most that many values. Group sizes come from one counting pass, and the list
-    of small groups is broadcast only after its size is checked.
+    most that many values. Group sizes come from one counting pass; when no group
+    reaches the threshold one exact aggregate is enough, and otherwise the list
+    of small groups is broadcast only when the number of groups is within bounds.
     """
     if exact:
         q = qt.exact_quantiles(df, keys, value, (lo, hi), accuracy)
         return q.select(*keys, F.col("n").alias("seeds"), "mean", F.col("q").alias("_q"))
-    small = (df.groupBy(*keys).agg(F.count(value).alias("_n"))
-             .where((F.col("_n") > 0) & (F.col("_n") < SKETCH_MIN_VALUES))
-             .select(*keys, F.lit(True).alias("_small")))
-    small = materialize(small)
-    few = small.limit(qt.MAX_BROADCAST_GROUPS + 1).count() <= qt.MAX_BROADCAST_GROUPS
-    tagged = qt.null_safe_join(df, small, keys, "left", broadcast=few)
+    groups, largest = qt.group_sizes(df, keys, value)
+    if largest < SKETCH_MIN_VALUES:
+        # every group is small: exact quantiles, at most SKETCH_MIN_VALUES values each
+        return df.groupBy(*keys).agg(
+            F.count(value).alias("seeds"), F.avg(value).alias("mean"),
+            F.percentile(value, [lo, hi]).alias("_q"),
+        ).where(F.col("seeds") > 0)
+    small = materialize(df.groupBy(*keys).agg(F.count(value).alias("_n"))
+                        .where((F.col("_n") > 0) & (F.col("_n") < SKETCH_MIN_VALUES))
+                        .select(*keys, F.lit(True).alias("_small")))
+    tagged = qt.null_safe_join(df, small, keys, "left", broadcast=groups <= qt.MAX_BROADCAST_GROUPS)
     is_small = F.col("_small").isNotNull()
     q_exact = F.percentile(F.when(is_small, F.col(value)), [lo, hi])
     q_sketch = F.percentile_approx(F.when(~is_small, F.col(value)), [lo, hi], accuracy)
