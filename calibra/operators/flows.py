@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibra.codes import (
@@ -353,15 +353,29 @@ def io_technical_coefficients(flows: DataFrame, members: Sequence[str],
                               years: tuple[int, int] = CALIBRATION_YEARS) -> DataFrame:
     """Input coefficients: intermediate use of (origin, ind_ava) by
     (destination, ind_use) over the using industry's gross output (its cost
-    total); NULL where that output is 0 or missing.
+    total, as in io_output_balance); NULL where that output is 0 or missing.
 
-    The output totals have at most years x members x industries rows, a bound
-    set by the code lists, so they are broadcast to the sparse intermediate sums.
+    One scan and one aggregate give both the intermediate cells and the cost
+    totals (a row tagged as both feeds both); the totals reach their cells
+    through a window over the aggregated rows.
     """
-    inter = io_intermediate(flows, members, years)
-    totals = io_output_balance(flows, members, years).select(
-        "year", F.col("country").alias("destination"), F.col("industry").alias("ind_use"),
-        F.col("output_costs").alias("output"))
-    j = inter.join(F.broadcast(totals), ["year", "destination", "ind_use"], "left")
+    m, ind = list(members), list(INDUSTRIES)
+    none = F.lit(None).cast("string")
+    use = F.col("c_dest").isin(m) & F.col("ind_use").isin(ind) & F.col("c_orig").isNotNull()
+    cell = use & (F.col("c_orig") != DOMESTIC) & F.col("ind_ava").isin(ind)
+    tags = F.array_compact(F.array(
+        F.when(cell, F.struct(bucket_others("c_orig", m).alias("origin"), F.col("ind_ava").alias("ind_ava"))),
+        F.struct(none.alias("origin"), none.alias("ind_ava")),
+    ))
+    rows = calibration_window(flows, years).where(use).select(
+        "year", F.col("c_dest").alias("destination"), "ind_use", "OBS_VALUE", F.explode(tags).alias("_t"))
+    sums = rows.groupBy("year", "destination", "ind_use", F.col("_t.origin").alias("origin"),
+                        F.col("_t.ind_ava").alias("ind_ava")).agg(exact_sum("OBS_VALUE").alias("_sum"))
+    # The total rides to its cells through a window over the aggregated cells of
+    # one using industry (at most origins x industries rows), not a second scan.
+    w = Window.partitionBy("year", "destination", "ind_use")
+    total = F.max(F.when(F.col("origin").isNull(), F.col("_sum"))).over(w)
+    j = sums.select("*", total.alias("output")).where(F.col("origin").isNotNull()).withColumnRenamed(
+        "_sum", "interm_consumption")
     return j.select("year", "origin", "destination", "ind_ava", "ind_use", "interm_consumption",
                     "output", F.try_divide(F.col("interm_consumption"), F.col("output")).alias("coefficient"))
