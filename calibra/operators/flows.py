@@ -289,26 +289,29 @@ def io_flows_quality(flows: DataFrame) -> DataFrame:
     """Suspect-row counts per year and shard: NULL origins and values, codes
     that differ from their upper-cased trimmed form, exact repeats, negatives.
 
-    Repeats are rows minus distinct rows; the distinct count comes from a hash
-    aggregate over all columns whose map-side combine collapses copies, so a
-    group of copies holding a large share of the table costs no single task.
+    One scan: a hash aggregate over all columns counts each distinct row's
+    copies (its map-side combine collapses copies, so a group of copies holding
+    a large share of the table costs no single task); the per-row tests are
+    functions of those columns, so the second aggregate weights them by the
+    copies. Repeats are rows minus distinct rows.
     """
     def odd(col: str) -> Column:
         c = F.col(col)
         return c.isNotNull() & (c != F.upper(F.trim(c)))
 
-    counts = flows.groupBy("TIME_PERIOD", "shard").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("c_orig").isNull(), 1)).alias("null_origin"),
-        F.count(F.when(F.col("OBS_VALUE").isNull(), 1)).alias("null_value"),
-        F.count(F.when(odd("c_orig") | odd("c_dest"), 1)).alias("odd_code"),
-        F.count(F.when(F.col("OBS_VALUE") < 0, 1)).alias("negative"),
+    def copies_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
+
+    distinct = flows.groupBy(*flows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = distinct.groupBy("TIME_PERIOD", "shard").agg(
+        F.sum("_copies").alias("rows"),
+        copies_where(F.col("c_orig").isNull()).alias("null_origin"),
+        copies_where(F.col("OBS_VALUE").isNull()).alias("null_value"),
+        copies_where(odd("c_orig") | odd("c_dest")).alias("odd_code"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        copies_where(F.col("OBS_VALUE") < 0).alias("negative"),
     )
-    distinct = (
-        flows.groupBy(*flows.columns).agg(F.lit(1).alias("_one"))
-        .groupBy("TIME_PERIOD", "shard").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    return counts.join(distinct, ["TIME_PERIOD", "shard"]).select(
+    return counts.select(
         "TIME_PERIOD",
         "shard",
         "rows",
