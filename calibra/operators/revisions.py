@@ -133,8 +133,8 @@ def period_ok() -> Column:
     )
 
 
-def quarantine(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (clean, bad with ``reason``).
+def quarantine_rows(obs: DataFrame) -> DataFrame:
+    """Every row once with ``status`` (``clean`` or ``quarantined``) and ``reason``.
 
     Reasons, first that applies: ``value_text``, ``value_missing``,
     ``period_format``, ``exact_repeat`` (second and later copies of a fully
@@ -163,9 +163,19 @@ def quarantine(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     def expand(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(1), n))
 
-    bad = keyed.where(bad_n > 0).select(*cols, reason.alias("reason"), expand(bad_n).alias("_k"))
-    clean = keyed.where(good_n > 0).select(*cols, expand(good_n).alias("_k"))
-    return clean.drop("_k"), bad.drop("_k")
+    split = keyed.select(*cols, F.explode(F.array(
+        F.struct(F.lit("clean").alias("status"), F.lit(None).cast("string").alias("reason"),
+                 good_n.alias("n")),
+        F.struct(F.lit("quarantined").alias("status"), reason.alias("reason"), bad_n.alias("n")),
+    )).alias("_g")).where(F.col("_g.n") > 0)
+    return split.select(*cols, "_g.status", "_g.reason", expand(F.col("_g.n")).alias("_k")).drop("_k")
+
+
+def quarantine(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``quarantine_rows`` as two frames: (clean rows, quarantined rows with ``reason``)."""
+    rows = quarantine_rows(obs)
+    return (rows.where(F.col("status") == "clean").drop("status", "reason"),
+            rows.where(F.col("status") == "quarantined").drop("status"))
 
 
 def snapshot_inventory(obs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from calibra.codes import CELL_COLUMNS, PYTHON_KEYWORDS, RESERVED_COLUMNS
 from calibra.functions.names import clean_column_name, clean_table_name_col
 from calibra.operators import revisions as rev
 from calibra.session import fresh_dir
+from calibra.sources import fs
 from calibra.sources import snapshot as snap
 from calibra.sources.current import CurrentValues
 from calibra.sources.tables import load
@@ -30,14 +31,17 @@ def latest_revisions(spark: SparkSession, data_dir: str, snapshot: str | None =
 
 def quarantine_bad_observations(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
-    """Write clean and quarantined rows as two tables; return the quarantined rows."""
+    """Write clean and quarantined rows in one pass, as the ``status=clean`` and
+    ``status=quarantined`` partitions of one table; return the quarantined rows."""
     out = out_dir or fresh_dir(spark, "quarantine")
-    clean, bad = rev.quarantine(load(spark, data_dir, "observations"))
-    clean.write.mode("errorifexists").parquet(f"{out}/clean")
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantined")
-    return spark.read.parquet(f"{out}/quarantined").select(
-        "snapshot", "dataset", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "last_update", "reason"
-    )
+    rows = rev.quarantine_rows(load(spark, data_dir, "observations"))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(out)
+    cols = ["snapshot", "dataset", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "last_update", "reason"]
+    bad = f"{out}/status=quarantined"
+    if not fs.exists(spark, bad):
+        # nothing was quarantined, so the partition was never written
+        return spark.createDataFrame([], rows.select(*cols).schema)
+    return spark.read.parquet(bad).select(*cols)
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str,

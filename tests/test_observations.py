@@ -182,3 +182,17 @@ def test_revision_summary_example(spark):
     assert (s1.mean_abs_revision, s1.max_abs_revision) == (2.0, 4.0)
     assert (s2.cells, s2.revised_cells, s2.changed_cells) == (1, 1, 1)
     assert s2.mean_abs_revision is None
+
+
+def test_quarantine_job_with_nothing_to_quarantine(spark, tmp_path):
+    cell = ("TABLE3", "A", "AUT", "S1", "S1", "B", "POP", "_Z", "_T", "_Z", "PS", "V", "N", "_Z", "_T",
+            "_Z", "2015")
+    rows = [("s1",) + cell + ("10", dt.datetime(2025, 1, 1))]
+    cols = ["snapshot", *rev.CELL_COLUMNS, "OBS_VALUE", "last_update"]
+    src = tmp_path / "tables"
+    spark.createDataFrame(rows, cols).write.parquet(str(src / "observations.parquet"))
+    out = jobs.quarantine_bad_observations(spark, str(src), str(tmp_path / "out"))
+    assert out.count() == 0
+    assert "reason" in out.columns
+    clean = spark.read.parquet(str(tmp_path / "out" / "status=clean"))
+    assert clean.count() == 1
