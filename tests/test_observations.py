@@ -166,6 +166,7 @@ def test_compaction_keeps_the_view(spark):
 
 
 def test_revision_summary_example(spark):
+    # the cell, its values and update times are made up for the test
     cell = ("TABLE3", "A", "AUT", "S1", "S1", "B", "POP", "_Z", "_T", "_Z", "PS", "V", "N", "_Z", "_T",
             "_Z", "2015")
     other = cell[:-1] + ("2016",)
@@ -185,6 +186,7 @@ def test_revision_summary_example(spark):
 
 
 def test_quarantine_job_with_nothing_to_quarantine(spark, tmp_path):
+    # one observation, made up for the test
     cell = ("TABLE3", "A", "AUT", "S1", "S1", "B", "POP", "_Z", "_T", "_Z", "PS", "V", "N", "_Z", "_T",
             "_Z", "2015")
     rows = [("s1",) + cell + ("10", dt.datetime(2025, 1, 1))]
