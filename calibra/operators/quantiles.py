@@ -15,13 +15,16 @@ is found by rank instead:
 
 Groups with fewer than ``accuracy`` values are ranked in full (all their values
 form the bracket), which holds at most that many values; when every group is
-that small, one ``percentile`` aggregate does the work. The result equals
+that small, one ``percentile`` aggregate does the work. For very large groups
+the sketch accuracy rises with the largest group, so no bracket holds more
+than ``MAX_BRACKET_VALUES`` values. The result equals
 ``percentile``: linear interpolation at position p x (n - 1), NaN above every
 number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -32,6 +35,10 @@ from pyspark.sql import functions as F
 # are joined to them with a shuffle.
 MAX_BROADCAST_GROUPS = 200_000
 
+# Most values a bracket may hold (they are ranked in one task); the sketch
+# accuracy is raised for very large groups so that brackets stay this small.
+MAX_BRACKET_VALUES = 1_000_000
+
 
 def null_safe_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner",
                    broadcast: bool = False) -> DataFrame:
@@ -65,6 +72,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         return vals.groupBy(*keys).agg(
             F.count("_v").alias("n"), F.avg("_v").alias("mean"),
             F.percentile("_v", probs).alias("q"))
+    accuracy = max(accuracy, math.ceil(2 * margin * largest / MAX_BRACKET_VALUES))
     delta = margin / accuracy
     levels = [x for p in probs for x in (max(0.0, p - delta), min(1.0, p + delta))]
     stats = vals.groupBy(*keys).agg(

@@ -58,3 +58,16 @@ def test_worked_examples(spark):
     got = {r.g: r.q for r in qt.exact_quantiles(df, ["g"], "v", (0.1, 0.9)).collect()}
     assert got["e"] == pytest.approx([1.3, 7.9])
     assert got["z"] == pytest.approx([0.0, 0.0])
+
+
+def test_accuracy_grows_to_keep_brackets_small(spark, monkeypatch):
+    # with a tiny bracket bound the sketch accuracy must rise; results stay exact
+    monkeypatch.setattr(qt, "MAX_BRACKET_VALUES", 50)
+    df = _groups(spark)
+    got = {(r.g, r.k): r.q for r in qt.exact_quantiles(df, ["g", "k"], "v", (0.1, 0.9), 100).collect()}
+    want = {(r.g, r.k): r.q for r in df.groupBy("g", "k").agg(
+        F.percentile("v", [0.1, 0.9]).alias("q")).where("q IS NOT NULL").collect()}
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        for a, b in zip(got[key], w):
+            assert (a != a and b != b) or a == pytest.approx(b, rel=1e-12, abs=1e-12), (key, got[key], w)
