@@ -95,14 +95,24 @@ def bad_seeds(ens: DataFrame, probe: str = GDP_PROBE) -> DataFrame:
     )
 
 
+# Most failed runs broadcast to the anti join that removes them; beyond it the
+# join shuffles.
+MAX_BROADCAST_SEEDS = 500_000
+
+
 def clean_ensemble(ens: DataFrame, probe: str = GDP_PROBE) -> DataFrame:
     """All rows whose (geo, seed) is not a failed run, columns unchanged.
 
-    The anti join is left to adaptive execution: it becomes a broadcast join
-    when the runtime size of the bad-seed set is small, a shuffle join otherwise.
+    The failed-run set is computed once and materialised in the shared
+    checkpoint folder, so every statistic built on the cleaned rows reuses it
+    instead of scanning the probe field again. It is broadcast to the anti
+    join when its counted size is within ``MAX_BROADCAST_SEEDS``, and joined
+    with a shuffle otherwise.
     """
-    bad = bad_seeds(ens, probe).select("geo", "seed")
-    return ens.join(bad, ["geo", "seed"], "left_anti").select(*ENSEMBLE_COLUMNS)
+    bad = materialize(bad_seeds(ens, probe).select("geo", "seed"))
+    few = bad.limit(MAX_BROADCAST_SEEDS + 1).count() <= MAX_BROADCAST_SEEDS
+    return ens.join(F.broadcast(bad) if few else bad, ["geo", "seed"], "left_anti").select(
+        *ENSEMBLE_COLUMNS)
 
 
 def baseline_deviation(ens: DataFrame, baseline: int = 0) -> DataFrame:
