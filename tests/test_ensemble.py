@@ -10,7 +10,7 @@ import pytest
 from calibra.operators import ensemble as ops
 from calibra.plans import scenario as jobs
 
-from helpers import matches_sql
+from helpers import matches_sql, rows_of, same_rows
 
 CASES = [
     (jobs.bad_seeds, jobs.BAD_SEEDS_SQL),
@@ -232,3 +232,10 @@ def test_approx_band_small_and_large_groups(spark):
     _check_approx_band(approx, exact, _values_by_group(ens))
     small = approx.where("t = 1 AND variable = 'x'").first()
     assert (small.q10, small.q90) == pytest.approx((1.3, 7.9))
+
+
+def test_clean_ensemble_beyond_the_broadcast_bound(spark, sf001, monkeypatch):
+    ens = spark.read.parquet(sf001 + "/ensemble.parquet")
+    want = rows_of(ops.clean_ensemble(ens))
+    monkeypatch.setattr(ops, "MAX_BROADCAST_SEEDS", 0)
+    same_rows(rows_of(ops.clean_ensemble(ens)), want, rel=0.0, abs_=0.0)

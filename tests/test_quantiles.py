@@ -71,3 +71,14 @@ def test_accuracy_grows_to_keep_brackets_small(spark, monkeypatch):
     for key, w in want.items():
         for a, b in zip(got[key], w):
             assert (a != a and b != b) or a == pytest.approx(b, rel=1e-12, abs=1e-12), (key, got[key], w)
+
+
+def test_shuffle_join_beyond_the_broadcast_bound(spark, monkeypatch):
+    df = _groups(spark)
+    want = {(r.g, r.k): r.q for r in qt.exact_quantiles(df, ["g", "k"], "v", (0.1, 0.9), 100).collect()}
+    monkeypatch.setattr(qt, "MAX_BROADCAST_GROUPS", 0)
+    got = {(r.g, r.k): r.q for r in qt.exact_quantiles(df, ["g", "k"], "v", (0.1, 0.9), 100).collect()}
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        for a, b in zip(got[key], w):
+            assert (a != a and b != b) or a == b, (key, got[key], w)
