@@ -285,7 +285,7 @@ def benefits_from(spark: SparkSession, cur: DataFrame, geos: list[str],
                          == F.count("_hp").over(g))
                       & (F.min(F.when(F.col("_hp").isNotNull(), is_finite("_pct").cast("int")))
                          .over(g) == 1))
-            prod = j.where(usable).select(
+            prod = j.withColumn("_usable", usable).where(F.col("_usable")).select(
                 "geo", F.lit(variable).alias("variable"), "year",
                 (F.col("_total") * F.col("_pct") / 100).alias("value"),
                 F.lit(1).alias("priority"), F.lit("total_times_percent").alias("source"))

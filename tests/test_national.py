@@ -187,3 +187,50 @@ def test_shares_add_to_one(spark, sf001):
         F.sum("share").alias("t"), F.count("share").alias("n"))
     for r in s.where("n = 19").collect():
         assert r.t == pytest.approx(1.0)
+
+
+def test_benefits_take_the_first_usable_source(spark):
+    # all observations below are made up for the test
+    from calibra.codes import CELL_COLUMNS
+    extra = ("EXPEND_SOURCE", "SPENDING_TYPE", "PROGRAMME_TYPE")
+    cols = list(CELL_COLUMNS) + list(extra) + ["v"]
+
+    def obs(dataset, geo, year, v, **dims):
+        row = {c: "_Z" for c in cols}
+        row.update(dataset=dataset, FREQ="A", REF_AREA=geo, TIME_PERIOD=str(year), v=v)
+        row.update(dims)
+        return tuple(row[c] for c in cols)
+
+    def table11(geo, year, v, expenditure):
+        return obs("TABLE11", geo, year, v, SECTOR="S13", ACCOUNTING_ENTRY="D", TRANSACTION="OTE",
+                   EXPENDITURE=expenditure, UNIT_MEASURE="XDC", PRICE_BASE="V")
+
+    def social(geo, year, v, unit, programme):
+        return obs("SOCX_AGG", geo, year, v, UNIT_MEASURE=unit, PRICE_BASE="_Z" if unit != "XDC" else "V",
+                   EXPEND_SOURCE="ES10", SPENDING_TYPE="_T", PROGRAMME_TYPE=programme)
+
+    rows = []
+    for y in (2010, 2011, 2012):
+        # USA: total spending and a complete percent series give total x percent
+        rows += [table11("USA", y, 1000.0, "_T"), social("USA", y, 2.0 + y - 2010, "PT_OTE_S13", "TP71"),
+                 table11("USA", y, 7.0, "GF1005")]
+        # KOR: the percent misses a year, so the base series is used
+        rows += [table11("KOR", y, 500.0, "_T"), table11("KOR", y, 30.0 + y - 2010, "GF1005")]
+        # CAN: no percent and no base series, so the level series is used
+        rows += [social("CAN", y, 40.0, "XDC", "TP71")]
+        # MEX: unemployment benefits are fixed at zero whatever the source holds
+        rows += [table11("MEX", y, 99.0, "GF1005")]
+        # DEU is not a listed country and keeps its base series
+        rows += [table11("DEU", y, 11.0, "GF1005")]
+    rows += [social("KOR", 2010, 3.0, "PT_OTE_S13", "TP71"), social("KOR", 2011, 3.0, "PT_OTE_S13", "TP71")]
+    cur = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c == 'v' else 'string'}" for c in cols))
+    out = jobs.benefits_from(spark, cur, ["USA", "KOR", "CAN", "MEX", "DEU"], (2010, 2012))
+    got = {(r.geo, r.year): (r.value, r.source)
+           for r in out.where(F.col("variable") == "unemployment_benefits").collect()}
+    for i, y in enumerate((2010, 2011, 2012)):
+        assert got[("USA", y)] == (pytest.approx(1000.0 * (2.0 + i) / 100), "total_times_percent")
+        assert got[("KOR", y)] == (30.0 + i, "base")
+        assert got[("CAN", y)] == (40.0, "level")
+        assert got[("MEX", y)] == (0.0, "zero")
+        assert got[("DEU", y)] == (11.0, "base")
+    assert len(got) == 15
