@@ -100,3 +100,57 @@ def test_quarterly_bundle_has_rates_for_every_quarter(spark, sf001):
     rates = q.where("part = 'exchange_rates'")
     assert rates.count() == 30 * 60
     assert rates.where("geo = 'USA' AND value <> 1").count() == 0
+
+
+def test_rules_for_sources_the_landed_tables_lack(spark, tmp_path):
+    """Sources the landed tables do not carry (labour-force employees, social
+    spending, the revenue table) switch on their rules when present."""
+    from calibra.codes import SECTIONS
+    from calibra.plans import national
+
+    src = os.environ["TEST_DATA_DIR"] + "/sf0.01"
+    out = str(tmp_path / "tables")
+    for t in ("country_codes", "io_flows", "fx_quotes", "capital_labelled", "industry_crosswalk",
+              "policy_rate"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{out}/{t}.parquet")
+    obs = spark.read.parquet(f"{src}/observations.parquet").withColumns(
+        {"SEX": F.lit("_T"), "EXPEND_SOURCE": F.lit("_Z"), "SPENDING_TYPE": F.lit("_Z"),
+         "PROGRAMME_TYPE": F.lit("_Z")})
+    template = obs.first().asDict()
+    stamp = F.lit("2025-06-01 00:00:00").cast("timestamp")
+
+    def made_up(rows, schema):
+        # observations made up for the test, laid over a real row's other columns
+        names = [f.split()[0] for f in schema.split(", ")]
+        full = [tuple({**template, **dict(zip(names, r))}[c] for c in obs.columns) for r in rows]
+        return spark.createDataFrame(full, obs.schema)
+
+    years = range(2010, 2023)
+    labour = made_up([("ALFS_EMP_EES", "AUT", s, str(y), "PS", "_T", "5") for s in SECTIONS for y in years],
+                     "dataset string, REF_AREA string, ACTIVITY string, TIME_PERIOD string, "
+                     "UNIT_MEASURE string, SEX string, OBS_VALUE string")
+    revenue = made_up([("TABLE12_REV", "KOR", "S13", "_Z", "C", tr, str(y), "XDC", "V", "123")
+                       for tr in ("D5", "D91") for y in years],
+                      "dataset string, REF_AREA string, SECTOR string, COUNTERPART_SECTOR string, "
+                      "ACCOUNTING_ENTRY string, TRANSACTION string, TIME_PERIOD string, "
+                      "UNIT_MEASURE string, PRICE_BASE string, OBS_VALUE string")
+    percent = made_up([("SOCX_AGG", "USA", str(y), "PT_OTE_S13", "_Z", "ES10", "_T", "TP71", "2")
+                       for y in years],
+                      "dataset string, REF_AREA string, TIME_PERIOD string, UNIT_MEASURE string, "
+                      "PRICE_BASE string, EXPEND_SOURCE string, SPENDING_TYPE string, "
+                      "PROGRAMME_TYPE string, OBS_VALUE string")
+    extended = obs.unionByName(labour).unionByName(revenue).unionByName(percent).withColumn(
+        "last_update", F.when(F.col("dataset").isin("ALFS_EMP_EES", "TABLE12_REV", "SOCX_AGG"), stamp)
+        .otherwise(F.col("last_update")))
+    extended.write.parquet(f"{out}/observations.parquet")
+
+    emp = national.employment_panel(spark, out)
+    assert emp.count() > 0
+    benefits = national.benefit_series(spark, out)
+    assert benefits.count() > 0
+    bundle = bundles.annual_bundle(spark, out)
+    kor = bundle.where((F.col("part") == "series") & (F.col("geo") == "KOR")
+                       & F.col("variable").isin("income_tax", "capital_taxes"))
+    got = {(r.variable, r.period): r.value for r in kor.collect()}
+    assert got and set(got.values()) == {123.0}
+    assert {p for v, p in got} == {str(y) for y in years}
