@@ -154,3 +154,18 @@ def test_rules_for_sources_the_landed_tables_lack(spark, tmp_path):
     got = {(r.variable, r.period): r.value for r in kor.collect()}
     assert got and set(got.values()) == {123.0}
     assert {p for v, p in got} == {str(y) for y in years}
+
+
+def test_bundles_round_trip_through_parquet(spark, sf0001, tmp_path):
+    out = str(tmp_path / "bundles")
+    paths = bundles.build_bundles(spark, sf0001, out)
+    assert set(paths) == {"annual", "quarterly", "estimation"}
+    jobs = {"annual": bundles.annual_bundle, "quarterly": bundles.quarterly_bundle,
+            "estimation": bundles.estimation_bundle}
+    for name, path in paths.items():
+        assert os.path.isdir(os.path.join(path, "variable=usd_per_lcu"))
+        back = spark.read.parquet(path).select(*bundles.BUNDLE_COLUMNS)
+        same_rows(rows_of(back), rows_of(jobs[name](spark, sf0001).select(*bundles.BUNDLE_COLUMNS)),
+                  rel=0.0, abs_=0.0)
+    with pytest.raises(Exception):
+        bundles.build_bundles(spark, sf0001, out)

@@ -108,6 +108,7 @@ def test_ingest_round_trip_and_refusal(spark, sf0001):
     assert {r.status for r in result.status.collect()} == {"saved"}
     names = snap.list_tables(spark, root, s)
     assert "TABLE6" in names
+    assert snap.list_snapshots(spark, root) == [s]
     t6 = snap.read_snapshot(spark, root, s, "TABLE6")
     assert "_TRANSACTION" in t6.columns and dict(t6.dtypes)["OBS_VALUE"] == "double"
     assert t6.count() == obs.where("dataset = 'TABLE6'").count()

@@ -71,3 +71,26 @@ def test_pct_change_example(spark):
                                "k string, t int, value double")
     got = {r.t: r.pct for r in pct_change(df, ["k"]).collect()}
     assert round(got[1], 9) == 10.0 and round(got[2], 9) == -10.0 and got[4] is None and 0 not in got
+
+
+def test_numeric_and_name_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from calibra.functions.names import clean_column_name, clean_column_name_col
+    from calibra.functions.numeric import all_present_sum, nan_to_null, safe_ratio
+
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", float("nan"), 0.0), ("b", 3.0, None),
+                                ("b", None, 4.0)], "k string, x double, y double")
+    got = {(r.x if r.x == r.x else "nan", r.y): (r.n, r.r, r.r0) for r in df.select(
+        "x", "y", nan_to_null("x").alias("n"), safe_ratio("x", "y").alias("r"),
+        safe_ratio("x", "y", 0.0).alias("r0")).collect()}
+    assert got[(1.0, 2.0)] == (1.0, 0.5, 0.5)
+    n, r, r0 = got[("nan", 0.0)]
+    assert n is None and r is None and r0 == 0.0
+    assert got[(3.0, None)] == (3.0, None, None)
+    sums = {r.k: r.s for r in df.groupBy("k").agg(all_present_sum("y").alias("s")).collect()}
+    assert sums == {"a": 2.0, "b": None}
+    names = ["TRANSACTION", "table", "OBS_VALUE", "Group"]
+    cols = spark.createDataFrame([(n,) for n in names], "name string").select(
+        clean_column_name_col("name").alias("clean")).collect()
+    assert [r.clean for r in cols] == [clean_column_name(n) for n in names]
