@@ -93,7 +93,7 @@ def revision_summary(obs: DataFrame) -> DataFrame:
     src = with_value(obs)
     first = F.struct(F.col("last_update").alias("u"), F.col("v").isNull().alias("missing"),
                      F.col("v").alias("x"))
-    cells = src.groupBy("snapshot", *CELL_COLUMNS).agg(
+    cells = src.groupBy(*cell_keys(obs)).agg(
         F.count(F.lit(1)).alias("versions"), F.min(first).alias("_first"), F.max(_best()).alias("_last"))
     a, b = F.col("_first.x"), F.col("_last.x")
     change = F.abs(b - a)
@@ -119,10 +119,22 @@ def merge_current(current: DataFrame, keys: tuple[str, ...] = ("snapshot",) + CE
     return out.select(*cols)
 
 
+# Observation columns that are not dimensions of a cell.
+NON_DIMENSION_COLUMNS = ("snapshot", "OBS_VALUE", "last_update", "v", "versions")
+
+
+def cell_keys(obs: DataFrame) -> tuple[str, ...]:
+    """Snapshot and cell of an observation: the standard dimensions plus any
+    further dimension column a dataset carries (for example ``SEX``), so rows
+    that differ in it stay apart and selectors can still test it."""
+    extra = tuple(c for c in obs.columns if c not in CELL_COLUMNS and c not in NON_DIMENSION_COLUMNS)
+    return ("snapshot",) + CELL_COLUMNS + extra
+
+
 def current_values(obs: DataFrame, snapshot: str | None = None) -> DataFrame:
     """Current value per cell of one snapshot (the latest when none is named)."""
     rows, _ = observations_of(obs, snapshot)
-    return latest_values(rows)
+    return latest_values(rows, keys=cell_keys(rows))
 
 
 def period_ok() -> Column:

@@ -145,7 +145,8 @@ def test_rules_for_sources_the_landed_tables_lack(spark, tmp_path):
     extended.write.parquet(f"{out}/observations.parquet")
 
     emp = national.employment_panel(spark, out)
-    assert emp.count() > 0
+    aut = {(r.employees, r.source) for r in emp.where(F.col("geo") == "AUT").collect()}
+    assert aut == {(5000.0, "alternative")}
     benefits = national.benefit_series(spark, out)
     assert benefits.count() > 0
     bundle = bundles.annual_bundle(spark, out)
