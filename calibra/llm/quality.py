@@ -107,7 +107,7 @@ class Rule:
 
 def standard_rules() -> list[Rule]:
     """Rules on shares of a text's words, lines and letters."""
-    of = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    of = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
     return [
         Rule("symbols", of("n_symbols", "n_words"), (0, 0.05), (0, 0.1)),
         Rule("repeated_words", of("n_repeat_words", "n_words"), (0, 0.2), (0, 0.3)),

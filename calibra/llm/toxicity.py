@@ -129,13 +129,13 @@ def fit_toxicity(
         ).select("place", "words")
         return [np.array(r.words, np.int64) for r in measured.orderBy("place").limit(most).collect()]
 
-    marked = known.where("label = 1").select(key)
-    below = lambda frame, count, most: (
-        frame if count <= 2 * most
-        else frame.where(F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(7)), F.lit(1 << 20)) < 2 * most * (1 << 20) // count)
-    )
-    positive = below(docs.join(marked, key, "left_semi"), toxic or 0, max_positive)
-    return train(sample(positive, max_positive), sample(below(docs, docs.count(), max_unlabelled), max_unlabelled), prior)
+    place = lambda *more: F.xxhash64(F.col(key).cast("string"), *more)
+    marked = known.where("label = 1").orderBy(place()).limit(max_positive).select(key)
+    positive = sample(docs.join(F.broadcast(marked), key, "left_semi"), max_positive)
+    # about twice as many as wanted get their words counted
+    share = min(1.0, 2 * max_unlabelled / max(1, docs.count()))
+    others = docs.where(F.pmod(place(F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
+    return train(positive, sample(others, max_unlabelled), prior)
 
 
 def _as_lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
