@@ -262,7 +262,7 @@ def group_similar(
         """The pairs (a, b, a_n, b_n) that are similar enough, counted over their whole sets."""
         pairs = cut_lineage(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        places = measured.where("prefix is not null").join(wanted, "node").select("slot")
+        places = measured.where("prefix is not null").join(wanted, "node").groupBy("node").agg(F.min("slot").alias("slot"))
         marks = np.zeros(1 << FILTER_BITS, bool)  # a superset of the documents that are needed
         bits = places.groupBy((F.col("slot") / 32).cast("int").alias("word")).agg(
             F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot") % 32)).alias("bits")
@@ -287,12 +287,11 @@ def group_similar(
                 )
 
         sets = slim.select("slot", "text").mapInArrow(full_sets, "node bigint, members binary")
-        sets = cut_lineage(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
         side = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"{name}_set"))
         counted = pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(
             _count_overlap, "a bigint, b bigint, a_n bigint, b_n bigint, common bigint"
         )
-        return counted.where(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common"))).select("a", "b")
+        return counted.where(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common"))).select("a", "b").distinct()
 
     stars = shared.where((F.col("node") != F.col("lead")) & fits("n", "lead_n")).select(
         F.col("lead").alias("a"), F.col("node").alias("b"), F.col("lead_n").alias("a_n"), F.col("n").alias("b_n")
