@@ -44,31 +44,23 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Length of the common prefix of each suffix in ``order`` with the one before it, up to ``most``.
 
-    This is Kasai's computation: in text order the length falls by at most one from a
-    suffix to the next, so every symbol is compared about once.
+    All pairs grow together, a few symbols at a time; those that differ drop out.
     """
     n = len(symbols)
-    before = np.full(n, -1, np.int64)
-    before[order[1:]] = order[:-1]
-    text, neighbours, lengths, h = symbols.tobytes(), before.tolist(), [0] * n, 0
-    width = symbols.itemsize
-    for i, j in enumerate(neighbours):
-        if j < 0:
-            h = 0
-            continue
-        end = min(most, n - max(i, j))
-        step = 32
-        while h < end:  # whole chunks first, then single symbols
-            take = min(step, end - h)
-            if text[(i + h) * width : (i + h + take) * width] == text[(j + h) * width : (j + h + take) * width]:
-                h += take
-            elif take == 1:
-                break
-            else:
-                step = max(1, take // 4)
-        lengths[i] = h
-        h = max(0, h - 1)
-    return np.array(lengths, np.int64)[order]
+    lengths = np.zeros(n, np.int64)
+    if n < 2:
+        return lengths
+    padded = np.append(symbols.astype(np.int64), np.full(most + 1, -1))
+    open_ = np.arange(1, n)
+    one, other = order[1:].copy(), order[:-1].copy()
+    for h in range(most):
+        same = (padded[one + h] == padded[other + h]) & (np.maximum(one, other) + h < n)
+        lengths[open_[~same]] = h
+        open_, one, other = open_[same], one[same], other[same]
+        if not len(open_):
+            return lengths
+    lengths[open_] = most
+    return lengths
 
 
 class WaveletMatrix:

@@ -78,10 +78,10 @@ def test_one_telling_fault_outweighs_rules_that_see_none():
 def test_quality_of_a_table(spark):
     pick = random.Random(5)
     prose = lambda: " ".join("".join(pick.choices("aeiourstn", k=pick.randrange(3, 8))) for _ in range(80))
-    rows = [(i, prose(), "clash") for i in range(40)] + [(50, prose().replace(" ", "%%% "), ""), (51, None, ""), (51, None, "")]
+    rows = [(i, prose(), "clash") for i in range(40)] + [(50 + i, prose().replace(" ", "%%% "), "") for i in range(6)] + [(60, None, ""), (60, None, "")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, n_words string")
     kept = {r.doc_id: r.kept for r in quality.score_quality(docs).collect()}
-    assert all(kept[i] for i in range(40)) and not kept[50] and not kept[51]
+    assert all(kept[i] for i in range(40)) and not any(kept[i] for i in range(50, 56)) and not kept[60]
     good = quality.keep_good(docs)
     assert good.columns == docs.columns and {r.n_words for r in good.collect()} == {"clash"}
     assert quality.score_quality(docs.limit(0)).count() == 0
