@@ -52,16 +52,3 @@ def all_present_sum(v: Column | str) -> Column:
     """Aggregate sum that is NULL as soon as one input is NULL (array-style sum)."""
     x = _c(v)
     return F.when(F.count(x) == F.count(F.lit(1)), F.sum(x))
-
-
-EXACT_DECIMAL = "decimal(38,10)"
-
-
-def exact_sum(v: Column | str) -> Column:
-    """Aggregate sum carried out in decimal and returned as double.
-
-    Each value is rounded to 10 decimals, the sum is exact, so the result does
-    not depend on row order or partitioning (a double sum does, in its last
-    bits). It stays a hash aggregate with a fixed-size buffer per group.
-    """
-    return F.sum(_c(v).cast(EXACT_DECIMAL)).cast("double")

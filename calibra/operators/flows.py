@@ -23,7 +23,6 @@ from calibra.codes import (
     REST_OF_WORLD,
     VALUE_ADDED,
 )
-from calibra.functions.numeric import exact_sum
 
 
 def _year_strings(years: tuple[int, int]) -> list[str]:
@@ -65,7 +64,7 @@ def io_intermediate(flows: DataFrame, members: Sequence[str],
         F.col("c_dest").alias("destination"),
         "ind_ava",
         "ind_use",
-    ).agg(exact_sum("OBS_VALUE").alias("interm_consumption"))
+    ).agg(F.sum("OBS_VALUE").alias("interm_consumption"))
 
 
 def io_final_demand(flows: DataFrame, members: Sequence[str],
@@ -84,7 +83,7 @@ def io_final_demand(flows: DataFrame, members: Sequence[str],
         bucket_others("c_orig", members).alias("origin"),
         F.col("c_dest").alias("destination"),
         "ind_ava",
-    ).agg(exact_sum("OBS_VALUE").alias("value"))
+    ).agg(F.sum("OBS_VALUE").alias("value"))
 
 
 def io_exports(flows: DataFrame, members: Sequence[str],
@@ -95,7 +94,7 @@ def io_exports(flows: DataFrame, members: Sequence[str],
         F.col("c_orig").isin(m) & ~F.col("c_dest").isin(m) & F.col("ind_ava").isin(list(INDUSTRIES))
     )
     return rows.groupBy("year", F.col("c_orig").alias("origin"), "ind_ava").agg(
-        exact_sum("OBS_VALUE").alias("exports")
+        F.sum("OBS_VALUE").alias("exports")
     )
 
 
@@ -108,7 +107,7 @@ def io_imports(flows: DataFrame, members: Sequence[str],
         & ~F.col("c_orig").isin(m + [DOMESTIC]) & F.col("ind_ava").isin(list(INDUSTRIES))
     )
     return rows.groupBy("year", F.col("c_dest").alias("destination"), "ind_ava").agg(
-        exact_sum("OBS_VALUE").alias("imports")
+        F.sum("OBS_VALUE").alias("imports")
     )
 
 
@@ -124,7 +123,7 @@ def io_value_added(flows: DataFrame, members: Sequence[str],
         _code_map(VALUE_ADDED)[F.col("ind_ava")].alias("variable"),
         F.col("c_dest").alias("country"),
         "ind_use",
-    ).agg(exact_sum("OBS_VALUE").alias("value"))
+    ).agg(F.sum("OBS_VALUE").alias("value"))
 
 
 def io_final_taxes(flows: DataFrame, members: Sequence[str],
@@ -139,7 +138,7 @@ def io_final_taxes(flows: DataFrame, members: Sequence[str],
         "year",
         _code_map(FINAL_TAXES)[F.col("ind_use")].alias("variable"),
         F.col("c_dest").alias("country"),
-    ).agg(exact_sum("OBS_VALUE").alias("value"))
+    ).agg(F.sum("OBS_VALUE").alias("value"))
     return taxes.unionByName(export_tax_zeros(flows.sparkSession, members, years))
 
 
@@ -204,7 +203,7 @@ def io_outputs(flows: DataFrame, members: Sequence[str],
     rows = calibration_window(flows, years).where(c_dest.isin(m) | c_orig.isin(m))
     tagged = rows.select("year", "OBS_VALUE", F.explode(tags).alias("_o"))
     sums = tagged.groupBy("_o.variable", "_o.geo", "_o.counterpart", "_o.industry", "_o.use", "year").agg(
-        exact_sum("OBS_VALUE").alias("value"))
+        F.sum("OBS_VALUE").alias("value"))
     zeros = export_tax_zeros(flows.sparkSession, m, years).select(
         "variable", F.col("country").alias("geo"), none.alias("counterpart"), none.alias("industry"),
         none.alias("use"), "year", "value")
@@ -346,8 +345,8 @@ def io_output_balance(flows: DataFrame, members: Sequence[str],
     parts = rows.select("year", "OBS_VALUE", F.explode(sides).alias("_s"))
     out = parts.groupBy("year", F.col("_s.country").alias("country"),
                         F.col("_s.industry").alias("industry")).agg(
-        exact_sum(F.when(F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_sales"),
-        exact_sum(F.when(~F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_costs"),
+        F.sum(F.when(F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_sales"),
+        F.sum(F.when(~F.col("_s.sale"), F.col("OBS_VALUE"))).alias("output_costs"),
     )
     return out.withColumn("gap", F.col("output_sales") - F.col("output_costs"))
 
@@ -373,7 +372,7 @@ def io_technical_coefficients(flows: DataFrame, members: Sequence[str],
     rows = calibration_window(flows, years).where(use).select(
         "year", F.col("c_dest").alias("destination"), "ind_use", "OBS_VALUE", F.explode(tags).alias("_t"))
     sums = rows.groupBy("year", "destination", "ind_use", F.col("_t.origin").alias("origin"),
-                        F.col("_t.ind_ava").alias("ind_ava")).agg(exact_sum("OBS_VALUE").alias("_sum"))
+                        F.col("_t.ind_ava").alias("ind_ava")).agg(F.sum("OBS_VALUE").alias("_sum"))
     # The total rides to its cells through a window over the aggregated cells of
     # one using industry (at most origins x industries rows), not a second scan.
     w = Window.partitionBy("year", "destination", "ind_use")

@@ -193,7 +193,8 @@ def employment_panel(primary: DataFrame, alternative: DataFrame, size: float = 1
 
     Gaps of the primary source are filled from the nearest year; a country
     with any gap left switches entirely to the alternative source, where zeros
-    also count as gaps, filled the same way; what remains becomes 0; employees
+    also count as gaps, filled the same way. A country that the alternative
+    knows nothing about keeps its own values. What remains becomes 0; employees
     are rounded and firms derived. Both inputs are dense grids
     ``(geo, section, year, employees)`` with NULL gaps.
     """
@@ -205,6 +206,7 @@ def employment_panel(primary: DataFrame, alternative: DataFrame, size: float = 1
     a = fill_nearest(alt, keys, "year", "employees").select(
         "geo", "section", "year", F.col("employees").alias("_alt"))
     j = p.join(a, ["geo", "section", "year"], "left")
+    j = j.withColumn("_gap", F.col("_gap") & (F.count("_alt").over(Window.partitionBy("geo")) > 0))
     chosen = j.select(
         "geo", "section", "year",
         F.when(F.col("_gap"), F.col("_alt")).otherwise(F.col("employees")).alias("employees"),

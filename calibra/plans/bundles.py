@@ -216,6 +216,8 @@ def annual_series(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
     for p in patches[1:]:
         patch = patch.unionByName(p.select(*patch.columns))
     tdf = spark.createDataFrame([t for t in targets if t[0] in codes], "geo string, variable string")
+    # a source without rows replaces nothing
+    tdf = tdf.join(patch.select("geo", "variable").distinct(), ["geo", "variable"], "left_semi")
     series = rp.override_series(series, patch.select(*series.columns), tdf)
     # 14: USA wages gain one point past the last observed year, kept inside the window.
     usa = series.where((F.col("geo") == "USA") & (F.col("variable") == "wages"))

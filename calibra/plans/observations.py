@@ -25,7 +25,9 @@ def latest_revisions(spark: SparkSession, data_dir: str, snapshot: str | None =
     """Upsert the snapshot's observations into a current-values table and return its view."""
     rows, _ = rev.observations_of(load(spark, data_dir, "observations"), snapshot)
     table = CurrentValues(spark, table_path or fresh_dir(spark, "current_values"))
-    table.upsert(rows, batch_id=len(table.batches()))
+    # the batch is numbered by its rows, so the same input replaces itself
+    content = rows.agg(F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(10**9))).alias("n")).first().n or 0
+    table.upsert(rows, batch_id=content % 10**12)
     return table.read()
 
 
@@ -35,7 +37,7 @@ def quarantine_bad_observations(spark: SparkSession, data_dir: str,
     ``status=quarantined`` partitions of one table; return the quarantined rows."""
     out = out_dir or fresh_dir(spark, "quarantine")
     rows = rev.quarantine_rows(load(spark, data_dir, "observations"))
-    rows.write.mode("errorifexists").partitionBy("status").parquet(out)
+    rows.hint("rebalance", "status").write.mode("errorifexists").partitionBy("status").parquet(out)
     cols = ["snapshot", "dataset", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "last_update", "reason"]
     bad = f"{out}/status=quarantined"
     if not fs.exists(spark, bad):

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from calibra.session import fresh_dir
+from calibra.sources.shards import split_shards
 from calibra.sources.shards import union_shards as unite
 from calibra.sources.tables import load
 
@@ -18,8 +18,7 @@ def union_shards(spark: SparkSession, data_dir: str, allow_partial: bool = False
                  out_dir: str | None = None) -> DataFrame:
     """Unite shards 1 to 3 of ``io_flows`` and write the result partitioned by year."""
     flows = load(spark, data_dir, "io_flows")
-    shards = {k: flows.where(F.col("shard") == k).drop("shard") for k in SHARDS}
-    united = unite(shards, allow_partial)
+    united = unite(split_shards(flows, SHARDS), allow_partial).hint("rebalance", "TIME_PERIOD")
     out = out_dir or fresh_dir(spark, "io_flows_united")
     united.write.mode("errorifexists").partitionBy("TIME_PERIOD").parquet(out)
     return spark.read.schema(FLOW_SCHEMA).parquet(out).select(

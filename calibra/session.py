@@ -59,10 +59,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint into the shared folder when one is configured; otherwise keep the plan.
-
-    Used where one intermediate feeds many branches of a large plan.
-    """
-    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        return cut_lineage(df)
-    return df
+    """Checkpoint an intermediate that feeds many branches of a large plan."""
+    return cut_lineage(df)

@@ -3,77 +3,41 @@
 Each upsert writes its reduced rows as one batch folder
 (``<path>/batches/<batch id>``); rewriting a batch id replaces that batch, so
 replaying a batch after a failure neither loses nor doubles cells. Reading
-reduces the batches by the revision order (latest update, present value,
-larger value).
-
-``compact`` folds every batch up to a watermark into one reduced copy
-(``<path>/compacted/<watermark>``); readers then take the newest compacted
-copy plus only the batches after its watermark, so reads stay proportional to
-the number of cells rather than to the number of batches ever written.
-Folded batch folders are left in place and no longer read.
+reduces the finished batches by the revision order (latest update, present
+value, larger value); a batch whose write broke off is left out until it is
+written again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calibra.codes import CELL_COLUMNS
-from calibra.operators.revisions import latest_values, merge_current
+from calibra.operators.revisions import cell_keys, latest_values, merge_current
 from calibra.sources import fs
 
-KEYS = ("snapshot",) + CELL_COLUMNS
-
 
 class CurrentValues:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @staticmethod
-    def _name(batch_id: int | str) -> str:
-        return f"{int(batch_id):012d}"
-
     def _batch_path(self, batch_id: int | str) -> str:
-        return f"{self.path}/batches/{self._name(batch_id)}"
+        return f"{self.path}/batches/{int(batch_id):012d}"
 
     def batches(self) -> list[str]:
-        return fs.list_dirs(self.spark, f"{self.path}/batches")
-
-    def watermark(self) -> int | None:
-        """Highest batch id folded into a compacted copy, if any."""
-        done = fs.list_dirs(self.spark, f"{self.path}/compacted")
-        return int(done[-1]) if done else None
+        """Finished batches, in order of their ids."""
+        found = fs.list_dirs(self.spark, f"{self.path}/batches")
+        return [b for b in found if fs.exists(self.spark, f"{self.path}/batches/{b}/_SUCCESS")]
 
     def upsert(self, rows: DataFrame, batch_id: int | str) -> None:
         """Merge observation rows (raw ``OBS_VALUE`` or typed ``v``) into the table."""
-        reduced = latest_values(rows, KEYS)
+        reduced = latest_values(rows, cell_keys(rows))
         reduced.write.mode("overwrite").parquet(self._batch_path(batch_id))
 
-    def _sources(self, upto: int | None = None) -> list[str]:
-        """Newest compacted copy plus the batches after its watermark (up to ``upto``)."""
-        mark = self.watermark()
-        paths = [f"{self.path}/compacted/{self._name(mark)}"] if mark is not None else []
-        paths += [f"{self.path}/batches/{b}" for b in self.batches()
-                  if (mark is None or int(b) > mark) and (upto is None or int(b) <= upto)]
-        return paths
-
     def read(self) -> DataFrame:
         """One row per cell: the surviving value, update time and total versions."""
-        paths = self._sources()
+        paths = [self._batch_path(b) for b in self.batches()]
         if not paths:
             raise FileNotFoundError(f"no current-values table at {self.path}")
-        return merge_current(self.spark.read.parquet(*paths), KEYS)
-
-    def compact(self) -> int | None:
-        """Fold all batches written so far into one compacted copy; returns its watermark.
-
-        Batches that arrive while compacting keep ids above the watermark and
-        are read on top of the compacted copy.
-        """
-        names = self.batches()
-        if not names or int(names[-1]) == self.watermark():
-            return self.watermark()
-        mark = int(names[-1])
-        view = merge_current(self.spark.read.parquet(*self._sources(upto=mark)), KEYS)
-        view.write.mode("overwrite").parquet(f"{self.path}/compacted/{self._name(mark)}")
-        return mark
+        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
+        return rows if len(paths) == 1 else merge_current(rows, cell_keys(rows))

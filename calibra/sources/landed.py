@@ -7,9 +7,11 @@ import gzip
 import io
 import tarfile
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -17,18 +19,19 @@ GZIP_MAGIC = b"\x1f\x8b"
 
 def read_observations(spark: SparkSession, paths: str | Sequence[str],
                       columns: Sequence[str] | None = None) -> DataFrame:
-    """Headed SDMX-CSV files as string columns; malformed lines are dropped.
+    """Headed SDMX-CSV files as string columns, matched by name.
 
-    Every column is read as text (codes keep their case and spacing; values
-    are typed later), so a file whose header Spark cannot parse contributes
-    no rows instead of failing the read. With ``columns`` the schema is fixed.
+    Each path is read by its own header, so files may order their columns
+    differently or lack some (NULL there). Every column is text: codes keep
+    their case and spacing, values are typed later. A line that does not fit
+    its header fails the read instead of vanishing. ``columns`` picks columns.
     """
-    reader = spark.read.option("header", True).option("mode", "DROPMALFORMED")
-    if columns is not None:
-        reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
-    else:
-        reader = reader.option("inferSchema", False)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
+    frames = [reader.csv(p) for p in ([paths] if isinstance(paths, str) else paths)]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    if columns is None:
+        return rows
+    return rows.select(*(F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in columns))
 
 
 def _unpack(content: bytes) -> bytes:

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class PartialUnionError(RuntimeError):
     """Raised when a shard is empty and a partial union was not allowed."""
 
 
+def split_shards(flows: DataFrame, expected: Sequence[int], column: str = "shard") -> dict[int, DataFrame]:
+    """One frame per expected shard; rows of any other shard are refused, not left out."""
+    found = {r[0] for r in flows.select(column).distinct().collect()}
+    if unexpected := sorted(found - set(expected), key=str):
+        raise PartialUnionError(f"unexpected shards: {unexpected}")
+    return {k: flows.where(F.col(column) == k).drop(column) for k in expected}
+
+
 def union_shards(shards: Mapping[int, DataFrame], allow_partial: bool = False) -> DataFrame:
     """UNION ALL of the shards, columns matched by name, repeats kept.
 

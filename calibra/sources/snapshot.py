@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibra.functions.names import clean_column_name, clean_table_name_col
@@ -31,8 +31,20 @@ def land(obs: DataFrame) -> DataFrame:
     renamed = obs.withColumnsRenamed(
         {c: clean_column_name(c) for c in obs.columns if clean_column_name(c) != c}
     )
-    return renamed.withColumn("OBS_VALUE", parse_number("OBS_VALUE")).withColumn(
-        "table", clean_table_name_col("dataset")
+    names = table_names(obs.select("dataset").distinct())
+    return renamed.withColumn("OBS_VALUE", parse_number("OBS_VALUE")).join(F.broadcast(names), "dataset")
+
+
+def table_names(datasets: DataFrame) -> DataFrame:
+    """(dataset, table), one row per dataset id.
+
+    The table is named by the id made a valid identifier. Where several ids give the same
+    name, the later ones in text order get a number, so no two datasets share a table.
+    """
+    named = datasets.select("dataset", clean_table_name_col("dataset").alias("table"))
+    place = F.row_number().over(Window.partitionBy("table").orderBy("dataset"))
+    return named.withColumn("_n", place).select(
+        "dataset", F.when(F.col("_n") == 1, F.col("table")).otherwise(F.concat_ws("__", "table", "_n")).alias("table")
     )
 
 
@@ -68,7 +80,7 @@ def ingest(obs: DataFrame, root: str, snapshot: str) -> IngestResult:
     landed = land(rows)
     failed: list[str] = []
     try:
-        landed.write.mode("errorifexists").partitionBy("table").parquet(target)
+        landed.hint("rebalance", "table").write.mode("errorifexists").partitionBy("table").parquet(target)
     except Exception:
         datasets = [r.dataset for r in rows.select("dataset").distinct().collect()]
         for ds in datasets:

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "io_flows", "observations", "ensemble", "ensemble_calendar", "fx_quotes",
-    "country_codes", "industry_crosswalk", "capital_labelled", "policy_rate",
+    "country_codes", "alt_observations", "industry_crosswalk", "capital_labelled", "policy_rate",
 )
 
 

@@ -234,3 +234,11 @@ def test_benefits_take_the_first_usable_source(spark):
         assert got[("MEX", y)] == (0.0, "zero")
         assert got[("DEU", y)] == (11.0, "base")
     assert len(got) == 15
+
+
+def test_employment_keeps_observed_values_without_an_alternative(spark):
+    rows = [("AUT", "A", 2010, 50.0), ("AUT", "A", 2011, None), ("AUT", "B", 2010, None), ("AUT", "B", 2011, None)]
+    primary = spark.createDataFrame(rows, "geo string, section string, year int, employees double")
+    got = {(r.section, r.year): (r.employees, r.source) for r in rp.employment_panel(primary, primary.limit(0)).collect()}
+    assert got == {("A", 2010): (50, "primary"), ("A", 2011): (50, "primary"),
+                   ("B", 2010): (0, "primary"), ("B", 2011): (0, "primary")}

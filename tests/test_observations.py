@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from calibra.functions.names import clean_column_name, clean_table_name
 from calibra.operators import revisions as rev
 from calibra.plans import observations as jobs
+from calibra.plans import refreshes
 from calibra.sources import snapshot as snap
 from calibra.sources.current import CurrentValues
 
-from helpers import matches_sql
+from helpers import duck, matches_sql, rows_of, same_rows
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -153,17 +154,37 @@ def test_ingest_isolates_a_failing_dataset(spark, sf0001, monkeypatch):
     assert snap.read_snapshot(spark, root, s, "TABLE3").count() == obs.where("dataset = 'TABLE3'").count()
 
 
-def test_compaction_keeps_the_view(spark):
+def test_unfinished_batches_are_left_out(spark):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
-    table = CurrentValues(spark, tempfile.mkdtemp(prefix="cv-compact-") + "/table")
-    table.upsert(_obs(spark, [("AUT", "2015", "1", t1), ("BEL", "2015", "2", t1)]), 0)
+    path = tempfile.mkdtemp(prefix="cv-broken-") + "/table"
+    table = CurrentValues(spark, path)
+    table.upsert(_obs(spark, [("AUT", "2015", "1", t1)]), 0)
+    os.makedirs(f"{path}/batches/000000000001")  # a write that broke off leaves no _SUCCESS
+    assert [(r.REF_AREA, r.v) for r in table.read().collect()] == [("AUT", 1.0)]
     table.upsert(_obs(spark, [("AUT", "2015", "5", t2)]), 1)
-    before = sorted(tuple(r) for r in table.read().collect())
-    assert table.compact() == 1
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    table.upsert(_obs(spark, [("BEL", "2015", "9", t2)]), 2)
-    got = {r.REF_AREA: (r.v, r.versions) for r in table.read().collect()}
-    assert got == {"AUT": (5.0, 2), "BEL": (9.0, 2)}
+    assert [(r.REF_AREA, r.v, r.versions) for r in table.read().collect()] == [("AUT", 5.0, 2)]
+
+
+def test_cells_differ_in_further_dimensions(spark):
+    rows = _obs(spark, [("AUT", "2015", "1", dt.datetime(2024, 1, 1))])
+    both = rows.withColumn("SEX", F.lit("F")).union(rows.withColumn("SEX", F.lit("M")))
+    table = CurrentValues(spark, tempfile.mkdtemp(prefix="cv-sex-") + "/table")
+    table.upsert(both, 0)
+    assert table.read().count() == 2
+
+
+def test_a_rerun_changes_nothing(spark, sf0001, tmp_path):
+    one = sorted(map(str, jobs.latest_revisions(spark, sf0001, table_path=str(tmp_path / "t")).collect()))
+    assert one == sorted(map(str, jobs.latest_revisions(spark, sf0001, table_path=str(tmp_path / "t")).collect()))
+
+
+def test_datasets_with_one_clean_name_stay_apart(spark):
+    names = spark.createDataFrame([("A.B",), ("A_B",), ("C",)], "dataset string")
+    assert {r.dataset: r.table for r in snap.table_names(names).collect()} == {"A.B": "A_B", "A_B": "A_B__2", "C": "C"}
+
+
+def test_changes_between_refreshes_match_their_sql(spark, sf001):
+    same_rows(rows_of(refreshes.refresh_changes(spark, sf001)), duck(sf001, refreshes.REFRESH_CHANGES_SQL))
 
 
 def test_revision_summary_example(spark):
