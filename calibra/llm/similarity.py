@@ -26,6 +26,7 @@ from calibra.sources.tables import load
 
 SKETCH_BITS, SLICES = 19, 16
 FILTER_BITS = 23
+PAIR_BLOCK = 1 << 18
 
 
 def _hashes(texts: w.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,37 +156,50 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _pairs_across(percent: int):
-    """Of rows sorted by column and group, all pairs of different groups that fit in size."""
+    """Of rows sorted by column and group, the pairs of different groups that may be similar.
+
+    Two similar sets share at least ``least`` members, so their first common one stands
+    that far from the end of both. Columns behind that place are left out for a pair.
+    """
     names = ["a", "b", "a_n", "b_n", "a_place", "b_place"]
 
-    def pairs(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        group, node, n, place = rows
-        ends = np.searchsorted(group, group, "right")
-        for i in range(len(group)):
-            rest = slice(ends[i], len(group))
-            small, large = np.minimum(n[i], n[rest]), np.maximum(n[i], n[rest])
-            fits = np.flatnonzero(100 * small >= percent * large) + ends[i]
-            if len(fits):
-                other = (np.full(len(fits), x[i]) for x in (node, n, place))
-                one = dict(zip(("node", "n", "place"), other, strict=True))
-                swap = one["node"] > node[fits]
-                columns = []
-                for key, values in (("node", node[fits]), ("n", n[fits]), ("place", place[fits])):
-                    columns += [np.where(swap, values, one[key]), np.where(swap, one[key], values)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+    def pairs(gram: np.ndarray, group: np.ndarray, *rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        new = np.append(True, (gram[1:] != gram[:-1]) | (group[1:] != group[:-1]))
+        run = np.cumsum(new)
+        begin = np.searchsorted(run, run, "right")
+        counts = np.searchsorted(gram, gram, "right") - begin
+        total = np.cumsum(counts)
+        i = 0
+        while i < len(gram):
+            j = max(i + 1, int(np.searchsorted(total, total[i] - counts[i] + PAIR_BLOCK, "right")))
+            size = counts[i:j]
+            one = np.repeat(np.arange(i, j), size)
+            other = np.arange(len(one)) + np.repeat(begin[i:j] - np.cumsum(size) + size, size)
+            n = rows[1]
+            least = (percent * (n[one] + n[other]) + 99 + percent) // (100 + percent)
+            place = rows[2]
+            fits = (place[one] + least <= n[one]) & (place[other] + least <= n[other])
+            one, other = one[fits], other[fits]
+            if len(one):
+                swap = rows[0][one] > rows[0][other]
+                a, b = np.where(swap, other, one), np.where(swap, one, other)
+                yield pa.RecordBatch.from_arrays([pa.array(x[side]) for x in rows for side in (a, b)], names)
+            i = j
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] | None = None
+        held: list[list[np.ndarray]] = []  # rows of the column that the last batch ended in
         for batch in batches:
+            if not batch.num_rows:
+                continue
             rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if held is not None:
-                rows = [np.append(a, b) for a, b in zip(held, rows, strict=True)]
-            cuts = np.flatnonzero(np.append(True, rows[0][1:] != rows[0][:-1])) if len(rows[0]) else []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield from pairs([x[a:b] for x in rows[1:]])
-            held = [x[cuts[-1] :] for x in rows] if len(cuts) else rows
-        if held is not None and len(held[0]):
-            yield from pairs(held[1:])
+            if held and held[-1][0][-1] == rows[0][-1]:
+                held.append(rows)
+                continue
+            cut = int(np.searchsorted(rows[0], rows[0][-1]))
+            yield from pairs(*map(np.concatenate, zip(*held, [x[:cut] for x in rows], strict=True)))
+            held = [[x[cut:] for x in rows]]
+        if held:
+            yield from pairs(*map(np.concatenate, zip(*held, strict=True)))
 
     return run
 
