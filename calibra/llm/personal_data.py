@@ -86,8 +86,8 @@ def revealing_terms(
 ) -> DataFrame:
     """(entity, terms): words that disclose at least ``threshold`` of an entity.
 
-    ``found`` (text, spans) are the documents with personal data, ``texts`` (text) is the
-    whole corpus. A term is a word of four letters or more within ``reach`` characters of
+    ``found`` (entity, around) are the entities with what surrounds them, each place once,
+    ``texts`` (text) is the whole corpus. A term is a word of four letters or more within ``reach`` characters of
     the entity. It must stand there in ``support`` different surroundings, so that copies
     of one document prove nothing.
     """

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -105,12 +106,15 @@ class _Shard:
         self.repeated = equal | np.append(equal[1:], False)[: len(order)]
         self.number = np.array([s[1] for s in stretches])[owner[order]]
         self.offset = order - (stop - sizes)[owner[order]]
-        windows = np.lib.stride_tricks.sliding_window_view(data, length) if len(data) >= length else None
-        place = order - owner[order]
-        self.strings = (
-            np.ascontiguousarray(windows[place]).view(f"S{length}").ravel() if windows is not None and len(order)
-            else np.zeros(0, f"S{length}")
-        )
+        self._data, self._place = data, order - owner[order]
+
+    @cached_property
+    def strings(self) -> np.ndarray:
+        """The sorted strings themselves, which only a merge needs."""
+        if not len(self._place):
+            return np.zeros(0, f"S{self.length}")
+        windows = np.lib.stride_tricks.sliding_window_view(self._data, self.length)
+        return np.ascontiguousarray(windows[self._place]).view(f"S{self.length}").ravel()
 
     def merge(self, other: _Shard) -> None:
         """Mark the strings that both shards hold, by binary search in the other's order."""
@@ -122,8 +126,8 @@ class _Shard:
             other.repeated |= shared
 
 
-def _match_group(stretches: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int]]:
-    """(number, offset) of every string that the stretches hold more than once."""
+def _match_group(stretches: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, first and last offset of each run of strings that the stretches hold more than once."""
     shards, held, size = [], [], 0
     for stretch in stretches:
         held.append(stretch)
@@ -136,21 +140,24 @@ def _match_group(stretches: list[tuple[int, int, bytes]], length: int) -> Iterat
     for i, shard in enumerate(shards):
         for other in shards[:i]:
             shard.merge(other)
-    for shard in shards:
-        yield from zip(shard.number[shard.repeated].tolist(), shard.offset[shard.repeated].tolist(), strict=True)
+    number = np.concatenate([s.number[s.repeated] for s in shards])
+    offset = np.concatenate([s.offset[s.repeated] for s in shards])
+    order = np.lexsort((offset, number))
+    number, offset = number[order], offset[order]
+    new = np.append(True, (number[1:] != number[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(number)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(number))[: len(first)] - 1
+    return number[first], offset[first], offset[last]
 
 
 def _match_shards(length: int):
-    """Of rows (anchor, content, bytes) sorted by anchor: the repeated starts of each stretch."""
+    """Of rows (anchor, content, bytes) sorted by anchor: the runs of repeated starts of each stretch."""
 
     def found(group: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        hits: dict[int, list[int]] = {}
-        for number, offset in _match_group([(a, i, b) for i, (a, _, b) in enumerate(group)], length):
-            hits.setdefault(number, []).append(offset)
+        number, low, high = _match_group([(a, i, b) for i, (a, _, b) in enumerate(group)], length)
+        keys = np.array([g[:2] for g in group], np.int64)[number]
         return pa.RecordBatch.from_arrays(
-            [pa.array([group[i][0] for i in hits], pa.int64()), pa.array([group[i][1] for i in hits], pa.int64()),
-             pa.array([sorted(x) for x in hits.values()], pa.list_(pa.int64()))],
-            ["anchor", "content", "offsets"],
+            [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(low), pa.array(high)], ["anchor", "content", "low", "high"]
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,17 +208,19 @@ def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept, digests, removed = [], [], [], []
-            for text, parts in zip(batch.column("text"), batch.column("parts").to_pylist(), strict=True):
-                data = text.as_py().encode()
-                starts = np.array([p["first"] for p in parts or ()], np.int64)
-                ends = np.array([p["last"] + length for p in parts or ()], np.int64)
+            parts = batch.column("parts").fill_null([])
+            first, last = (x.to_numpy() for x in parts.flatten().flatten())
+            stops = np.cumsum(parts.value_lengths().to_numpy())
+            for text, a, b in zip(batch.column("text"), np.append(0, stops[:-1]), stops, strict=True):
+                data = text.as_buffer().to_pybytes()
+                starts, ends = first[a:b], last[a:b] + length
                 cut = _runs(starts, ends) if len(starts) else []
                 pieces, place = [], 0
-                for a, b in cut:
-                    pieces.append(data[place:a])
-                    place = b
+                for start, stop in cut:
+                    pieces.append(data[place:start])
+                    place = stop
                 rest = b"".join([*pieces, data[place:]])
-                spans.append([{"start": a, "stop": b} for a, b in cut])
+                spans.append([{"start": start, "stop": stop} for start, stop in cut])
                 kept.append(rest)
                 digests.append(hashlib.sha256(rest).hexdigest())
                 removed.append(len(data) - len(rest))
@@ -253,11 +262,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, keep:
         _slice_stretches(length), "anchor bigint, content bigint, bytes binary"
     )
     found = strings.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        _match_shards(length), "anchor bigint, content bigint, offsets array<bigint>"
+        _match_shards(length), "anchor bigint, content bigint, low bigint, high bigint"
     )
     partly = stretches.where(~F.col("again")).join(found, ["anchor", "content"]).select(
-        "same", F.explode("offsets").alias("offset"), "first"
-    ).select("same", (F.col("first") + F.col("offset")).alias("first"), (F.col("first") + F.col("offset")).alias("last"))
+        "same", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last")
+    )
     parts = whole.union(partly).distinct().groupBy("same").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
     return packed.join(parts, "same", "left").select("document", "text", "parts").mapInArrow(
         _remove(length),

@@ -18,15 +18,20 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     that many symbols may stay in any order.
     """
     n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
     if n < 2:
-        return order
-    ordered = symbols[order]
+        return np.arange(n)
+    bits = int(symbols.max() + 1).bit_length()
+    h = max(1, min(63 // bits, n))
+    padded = np.append(symbols.astype(np.int64) + 1, np.zeros(h, np.int64))
+    keys = np.zeros(n, np.int64)
+    for k in range(h):  # the first h symbols side by side in one number
+        keys = (keys << bits) | padded[k : k + n]
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
     rank = np.empty(n, np.int64)
     rank[order] = _group_starts(new)
     slots = np.flatnonzero(~(new & np.append(new[1:], True)))
-    h = 1
     while len(slots) and (depth is None or h < depth):
         at = order[slots]
         after = at + h
@@ -44,23 +49,32 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Length of the common prefix of each suffix in ``order`` with the one before it, up to ``most``.
 
-    All pairs grow together, a few symbols at a time; those that differ drop out.
+    Kasai's rule, for all places at once: where the symbols before two neighbours are
+    equal, the prefix is one shorter than that of the place before. Only the others are
+    compared, a symbol at a time; those that differ drop out.
     """
     n = len(symbols)
-    lengths = np.zeros(n, np.int64)
     if n < 2:
-        return lengths
-    padded = np.append(symbols.astype(np.int64), np.full(most + 1, -1))
-    open_ = np.arange(1, n)
-    one, other = order[1:].copy(), order[:-1].copy()
-    for h in range(most):
-        same = (padded[one + h] == padded[other + h]) & (np.maximum(one, other) + h < n)
+        return np.zeros(n, np.int64)
+    neighbour = np.full(n, -1)
+    neighbour[order[1:]] = order[:-1]
+    padded = np.append(symbols.astype(np.int64), [-1, -2])
+    follows = neighbour > 0
+    follows[0] = False
+    follows[1:] &= neighbour[:-1] >= 0
+    follows[1:] &= padded[: n - 1] == padded[neighbour[1:] - 1]
+    heads = np.flatnonzero(~follows)
+    lengths = np.zeros(n, np.int64)
+    open_ = heads[neighbour[heads] >= 0]
+    one, other = open_.copy(), neighbour[open_]
+    h = 0
+    while len(open_):
+        same = padded[np.minimum(one + h, n)] == padded[np.where(other + h < n, other + h, n + 1)]
         lengths[open_[~same]] = h
         open_, one, other = open_[same], one[same], other[same]
-        if not len(open_):
-            return lengths
-    lengths[open_] = most
-    return lengths
+        h += 1
+    head = heads[np.cumsum(~follows) - 1]
+    return np.minimum(lengths[head] - (np.arange(n) - head), most)[order]
 
 
 class WaveletMatrix:
