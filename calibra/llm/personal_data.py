@@ -31,6 +31,7 @@ PATTERNS = {
 SPANS = "array<struct<start: int, kind: int, stop: int, value: string>>"
 TERM = len(PATTERNS)
 NAMES = [*PATTERNS, "term"]
+BROADCAST_BYTES = 8 << 20
 
 
 def _digits(value: Column) -> Column:
@@ -81,31 +82,29 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def revealing_terms(
-    found: DataFrame, texts: DataFrame, threshold: float = 0.8, support: int = 3, reach: int = 80
-) -> DataFrame:
+def _around(span: Column, reach: int) -> Column:
+    """Up to ``reach`` characters on both sides of a span."""
+    before = F.substring(F.col("text"), F.greatest(span["start"] - reach + 1, F.lit(1)), F.least(span["start"], F.lit(reach)))
+    return F.concat(before, F.lit(" "), F.substring(F.col("text"), span["stop"] + 1, F.lit(reach)))
+
+
+def revealing_terms(places: DataFrame, texts: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
     """(entity, terms): words that disclose at least ``threshold`` of an entity.
 
-    ``found`` (entity, around) are the entities with what surrounds them, each place once,
-    ``texts`` (text) is the whole corpus. A term is a word of four letters or more within ``reach`` characters of
-    the entity. It must stand there in ``support`` different surroundings, so that copies
-    of one document prove nothing.
+    ``places`` (entity, around) are the entities found and what surrounds each, ``texts``
+    (text) is the whole corpus. A term is a word of four letters or more near the entity.
+    It must stand there in ``support`` different surroundings, so that copies of one
+    document prove nothing.
     """
-    near = lambda s: F.concat(
-        F.substring(F.col("text"), F.greatest(s["start"] - reach + 1, F.lit(1)), F.least(s["start"], F.lit(reach))),
-        F.lit(" "), F.substring(F.col("text"), s["stop"] + 1, F.lit(reach)),
-    )
-    places = (
-        found.select("text", F.explode("spans").alias("span"))
-        .select(F.col("span.value").alias("entity"), near(F.col("span")).alias("around")).distinct()
-    )
+    places = places.distinct()
     pairs = places.select(
         "entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term")
     ).groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
     pairs = cut_lineage(pairs)
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     known = pairs.select("term").distinct()
-    frequency = texts.select(F.explode(words).alias("term")).join(known, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+    # counted before the join: only one row for each word and task is shuffled
+    frequency = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents")).join(known, "term")
     entities = places.groupBy("entity").agg(F.count("*").alias("times"))
     total = max(2, texts.count())
     rate = F.least(F.col("times") / total, F.lit(0.5))
@@ -117,30 +116,34 @@ def revealing_terms(
     )
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0.8, reach: int = 80) -> DataFrame:
     """(document, text, spans): ``document`` holds the row, ``spans`` all that is personal in it.
 
     NULL counts as empty text, which has no spans. Equal rows get equal spans. Words that
-    reveal an entity are marked, as kind ``term``, in the documents that hold the entity.
+    reveal an entity are marked, as kind ``term``, in the documents that hold the entity;
+    they are looked for within ``reach`` characters of it.
     """
     packed = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = packed.withColumn("spans", base_spans(F.col("text")))
-    some = found.where(F.size("spans") > 0)
-    terms = revealing_terms(some.select("text", "spans"), packed.select("text"), threshold)
-    same = F.xxhash64("text").alias("same")
-    by_text = (
-        some.select(same, F.explode("spans.value").alias("entity")).distinct().join(terms, "entity")
+    found = packed.withColumn("spans", base_spans(F.col("text"))).withColumn("same", F.xxhash64("text"))
+    places = cut_lineage(
+        found.select("same", "text", F.explode("spans").alias("span"))
+        .select("same", F.col("span.value").alias("entity"), _around(F.col("span"), reach).alias("around"))
+    )
+    terms = revealing_terms(places.select("entity", "around"), packed.select("text"), threshold)
+    by_text = cut_lineage(
+        places.select("same", "entity").distinct().join(terms, "entity")
         .groupBy("same").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
     )
-    by_text = cut_lineage(by_text)
+    size = by_text.agg(F.sum(F.length(F.array_join("terms", " ")) + 64)).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # else the texts are shuffled to their terms
+        by_text = F.broadcast(by_text)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     base = F.col("spans")
     outside = lambda s: ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
     added = F.when(F.col("terms").isNull(), base).otherwise(
         F.array_sort(F.concat(base, F.filter(_find(F.col("text"), pattern, TERM), outside)))
     )
-    marked = some.withColumn("same", same).join(by_text, "same", "left").withColumn("spans", added)
-    return found.where(F.size("spans") == 0).unionByName(marked.select("document", "text", "spans"))
+    return found.join(by_text, "same", "left").select("document", "text", added.alias("spans"))
 
 
 def _listed(spans: Column) -> Column:
