@@ -24,7 +24,8 @@ from calibra.llm.suffixes import common_prefixes, suffix_array
 from calibra.session import cut_lineage
 from calibra.sources.tables import load
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 20  # of one anchor
+BATCH_BYTES = 1 << 18  # of several anchors: what fits in the processor's cache
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 
@@ -165,7 +166,7 @@ def _match_shards(length: int):
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= SHARD_BYTES and held[-1][0] != row[0]:
+                if size >= BATCH_BYTES and held[-1][0] != row[0]:
                     yield found(held)
                     held, size = [], 0
                 held.append(row)
