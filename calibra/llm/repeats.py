@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,18 +71,34 @@ def _stretches(texts: w.Texts, length: int) -> list[np.ndarray]:
 
 
 def _cut_texts(length: int):
+    """The stretches of each text, and the key by which they are dealt to tasks.
+
+    Of equal stretches in a batch two meet those of other batches at their anchor. More
+    prove nothing new: they are ``known`` to occur again and are dealt evenly, so that a
+    passage which stands everywhere does not fill one task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
+            row, parts = 0, []
             same = batch.column("same").to_numpy()
             for texts in w.blocks(batch.column("text")):
-                owner, begin, end, anchor, content = _stretches(texts, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(same[row + owner]),
-                     pa.array(begin), pa.array(end)],
-                    ["anchor", "content", "same", "first", "last"],
-                )
+                owner, *rest = _stretches(texts, length)
+                parts.append([same[row + owner], *rest])
                 row += len(texts)
+            if not parts:
+                continue
+            text, begin, end, anchor, content = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(content, kind="stable")
+            at = np.arange(len(order))
+            new = np.append(True, content[order][1:] != content[order][:-1])[: len(order)]
+            known = np.zeros(len(order), bool)
+            known[order] = at - np.maximum.accumulate(np.where(new, at, 0)) >= 2
+            deal = np.where(known, w.mix(anchor + at.astype(np.uint64)), anchor)
+            columns = [deal.view(np.int64), known, anchor.view(np.int64), content.view(np.int64), text, begin, end]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in columns], ["deal", "known", "anchor", "content", "same", "first", "last"]
+            )
 
     return run
 
@@ -248,8 +265,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, keep:
     packed = docs.select(F.struct(*(keep or docs.columns)).alias("document"), body.alias("text"), F.xxhash64(body).alias("same"))
     long = packed.where(F.octet_length("text") >= length).select("same", "text")
     stretches = cut_lineage(
-        long.mapInArrow(_cut_texts(length), "anchor bigint, content bigint, same bigint, first bigint, last bigint")
-        .repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
+        long.mapInArrow(
+            _cut_texts(length),
+            "deal bigint, known boolean, anchor bigint, content bigint, same bigint, first bigint, last bigint",
+        )
+        .repartition("deal").drop("deal").sortWithinPartitions("known", "anchor", "content").mapInArrow(
             _keep_repeated, "anchor bigint, content bigint, same bigint, first bigint, last bigint, again boolean, head boolean"
         )
     )
@@ -279,7 +299,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, keep:
 def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by anchor and content, those whose anchor occurs again.
 
-    ``again`` tells that the whole stretch occurs again, ``head`` marks its first row.
+    Rows that are ``known`` to occur again come last and pass as they are. ``again`` tells that the whole stretch occurs again, ``head`` marks its first row.
     """
     names = ["anchor", "content", "same", "first", "last", "again", "head"]
     held: list[np.ndarray] | None = None
@@ -300,8 +320,13 @@ def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
     for batch in batches:
+        known = batch.column("known")
+        if passed := batch.filter(known).columns[1:]:
+            yes = np.ones(len(passed[0]), bool)
+            yield pa.RecordBatch.from_arrays([*passed, pa.array(yes), pa.array(~yes)], names)
+        batch = batch.filter(pc.invert(known))
         if batch.num_rows:
-            rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]
             rows = rows if held is None else [np.append(a, b) for a, b in zip(held, rows, strict=True)]
             yield judge(rows, False)
             held = [x[-1:] for x in rows]

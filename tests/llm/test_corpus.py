@@ -84,6 +84,7 @@ def test_repeated_strings_are_removed(spark):
     texts = [None, "", "x" * 700, "ab" * 150, "short", passage, fill(500)]
     texts += [fill(pick.randrange(80)) + passage[pick.randrange(60) :] + fill(pick.randrange(80)) for _ in range(25)]
     texts += [texts[6], texts[9], texts[9] + "!", fill(300) + "y" * 230 + fill(40)]
+    texts += [f"{i} {passage}" for i in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("same", F.lit(1))
     rows = repeats.remove_repeats(docs.repartition(4)).collect()
     assert {r.document.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == dict(enumerate(plain_rest(texts, 200)))
