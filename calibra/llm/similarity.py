@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibra.llm import words as w
-from calibra.session import cut_lineage
+from calibra.session import cut_lineage, fresh_dir
 from calibra.sources.tables import load
 
 SKETCH_BITS, SLICES = 19, 16
-FILTER_BITS = 23
 PAIR_BLOCK = 1 << 18
 
 
@@ -256,10 +255,10 @@ def group_similar(
     ``component_id`` is the smallest key that links lead to, the own one included. Repeated
     rows are linked like other copies. Other columns of ``docs`` are ignored.
     """
-    slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << FILTER_BITS)).cast("int")
+    slot = F.xxhash64(F.col(key).cast("string"))
     slim = docs.select(F.col(key).alias("key"), slot.alias("slot"), F.col(text).alias("text"))
     classes = _rarity_classes(slim, "text", size)
-    schema = f"key {docs.schema[key].dataType.simpleString()}, slot int, n_shingles bigint, node bigint, prefix array<bigint>"
+    schema = f"key {docs.schema[key].dataType.simpleString()}, slot bigint, n_shingles bigint, node bigint, prefix array<bigint>"
     measured = cut_lineage(slim.mapInArrow(_measure_sets(size, classes, percent), schema))
 
     columns = measured.where("prefix is not null").select(
@@ -277,30 +276,19 @@ def group_similar(
         pairs = cut_lineage(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         places = measured.where("prefix is not null").join(wanted, "node").groupBy("node").agg(F.min("slot").alias("slot"))
-        marks = np.zeros(1 << FILTER_BITS, bool)  # a superset of the documents that are needed
-        bits = places.groupBy((F.col("slot") / 32).cast("int").alias("word")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot") % 32)).alias("bits")
-        ).toArrow()
-        values = bits.column("bits").to_numpy()
-        for k in range(32):
-            marks[bits.column("word").to_numpy()[(values >> k) & 1 == 1] * 32 + k] = True
-        marks = np.packbits(marks)
+        path = fresh_dir(docs.sparkSession, "compared")  # written, so that Spark knows its size when it plans the join
+        places.select("slot").distinct().write.parquet(path)
+        chosen = slim.join(docs.sparkSession.read.parquet(path), "slot", "left_semi")
 
         def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: set[int] = set()
             for batch in batches:
-                slots = batch.column("slot").to_numpy()
-                chosen = batch.column("text").filter(pa.array((marks[slots >> 3] >> (7 - (slots & 7))) & 1 == 1))
-                found = {}
-                for members in _sets(chosen, size, classes):
-                    if len(members) and (node := _set_id(members)) not in seen:
-                        seen.add(node)
-                        found[node] = members.tobytes()
+                found = {_set_id(x): x.tobytes() for x in _sets(batch.column(0), size, classes) if len(x)}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "members"]
                 )
 
-        sets = slim.select("slot", "text").mapInArrow(full_sets, "node bigint, members binary")
+        # rows that repeat a key may bring a set twice, and each would repeat all its pairs
+        sets = chosen.select("text").mapInArrow(full_sets, "node bigint, members binary").dropDuplicates(["node"])
         side = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"{name}_set"))
         counted = pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(
             _count_overlap, "a bigint, b bigint, a_n bigint, b_n bigint, common bigint"
