@@ -9,12 +9,18 @@ Spark SQL expressions, in the task that reads the document.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibra.sources.tables import load
 
+#: Bounds on sizes leave this much room for rounding; the score itself decides.
+SLACK = 1e-9
+
 #: Common notices, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -51,6 +57,20 @@ def _template_sets(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, li
     return found
 
 
+def _telling_pairs(sets: list[tuple[str, list[str]]], least: float) -> list[str]:
+    """Word pairs of which every passage that resembles a template has at least one.
+
+    A passage that reaches ``least`` shares at least least / (2 - least) of a template's
+    pairs. So it cannot lack all of any choice of more pairs than it may miss; the longest
+    are taken, as they are rare in other texts.
+    """
+    found = set()
+    for _, members in sets:
+        needed = ceil(len(members) * least / (2 - least) - SLACK)
+        found |= set(sorted(members, key=len, reverse=True)[: len(members) - needed + 1])
+    return sorted(found)
+
+
 def find_notices(
     docs: DataFrame, text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8
 ) -> DataFrame:
@@ -62,14 +82,20 @@ def find_notices(
     replaced.
     """
     sets = _template_sets(templates)
-    low = min(len(s) for _, s in sets) * least / (2 - least)
-    high = max(len(s) for _, s in sets) * (2 - least) / least
+    low = min(len(s) for _, s in sets) * least / (2 - least) - SLACK
+    high = max(len(s) for _, s in sets) * (2 - least) / least + SLACK
     plain = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
     paragraphs = F.filter(F.split(plain, r"\n\s*\n"), lambda p: F.contains(F.trim(F.translate(p, "\n", "|")), F.lit("|")))
-    passages = F.concat(F.split(plain, "\n"), paragraphs)
-    words = F.transform(passages, lambda p: F.split(F.trim(F.regexp_replace(p, r"\s+", " ")), " "))
-    # a passage has at most as many pairs as words less one; repeats are few in a notice
-    sized = F.filter(words, lambda x: (F.size(x) - 1 >= low) & (F.size(x) - 1 <= 2 * high))
+    joined = F.transform(paragraphs, lambda p: F.regexp_replace(p, r" *\n *", " "))
+    telling = [F.lit(pair) for pair in _telling_pairs(sets, least)]
+    passages = F.filter(
+        F.concat(F.split(plain, "\n"), joined), lambda p: reduce(or_, (F.contains(p, pair) for pair in telling))
+    )
+    words = F.transform(passages, lambda p: F.split(F.trim(p), " "))
+    # a passage has fewer pairs than words
+    long_enough = F.filter(words, lambda x: F.size(x) > low)
+    paired = F.transform(long_enough, lambda x: F.struct(_pairs(x).alias("pairs"), x.alias("words")))
+    sized = F.filter(paired, lambda s: F.size(s["pairs"]).between(low, high))
 
     def best(pairs: Column) -> Column:
         n = F.size(pairs)
@@ -77,14 +103,17 @@ def find_notices(
         for name, members in sets:
             m = len(members)
             common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, members))))
-            fits = (n * (2 - least) >= m * least) & (n * least <= m * (2 - least))
+            fits = (n * (2 - least) >= m * least - SLACK) & (n * least <= m * (2 - least) + SLACK)
             scores.append(F.struct(F.when(fits, 2 * common / (n + m)).otherwise(0.0).alias("score"), F.lit(name).alias("licence")))
         return F.array_max(F.array(*scores))
 
-    scored = F.transform(sized, lambda x: F.struct(best(_pairs(x)).alias("best"), F.array_join(x, " ").alias("passage")))
+    scored = F.transform(sized, lambda s: F.struct(best(s["pairs"]).alias("best"), s["words"].alias("words")))
     notices = F.transform(
         F.filter(scored, lambda s: s["best"]["score"] >= least),
-        lambda s: F.struct(s["best"]["licence"].alias("licence"), s["best"]["score"].alias("score"), s["passage"].alias("passage")),
+        lambda s: F.struct(
+            s["best"]["licence"].alias("licence"), s["best"]["score"].alias("score"),
+            F.array_join(s["words"], " ").alias("passage"),
+        ),
     )
     return docs.withColumn("notices", notices)
 
