@@ -261,15 +261,15 @@ def annual_bundle(spark: SparkSession, data_dir: str, snapshot: str | None = Non
 def build_bundles(spark: SparkSession, data_dir: str, out_dir: str, snapshot: str | None = None) -> dict:
     """Write the three bundles under ``out_dir`` (``annual``, ``quarterly``, ``estimation``).
 
-    Their code lists and calendars go to ``axes``, partitioned by bundle.
+    Returns the folder of each. Their code lists and calendars go to ``axes`` beside them,
+    partitioned by bundle.
     """
     from calibra.sources.bundle import write_bundle
     paths = {}
     for name, job in (("annual", annual_bundle), ("quarterly", quarterly_bundle),
                       ("estimation", estimation_bundle)):
         paths[name] = write_bundle(job(spark, data_dir, snapshot), f"{out_dir.rstrip('/')}/{name}")
-    paths["axes"] = f"{out_dir.rstrip('/')}/axes"
-    bundle_axes(spark, data_dir).coalesce(1).write.partitionBy("bundle").parquet(paths["axes"])
+    bundle_axes(spark, data_dir).coalesce(1).write.partitionBy("bundle").parquet(f"{out_dir.rstrip('/')}/axes")
     return paths
 
 
