@@ -1,18 +1,18 @@
 """Removing long passages that repeat across documents.
 
 Two equal strings of 200 bytes contain the same anchor: the 100 bytes with the smallest
-hash. So the texts are cut into stretches by anchor, and the stretches of one anchor meet
-in one task. There they are laid out in shards of bounded size. Each shard gets a suffix
-array by Larsson and Sadakane's refinement, and common prefixes show which strings it
-holds twice; the strings of other shards with the same anchor are looked up by binary
-search. Stretches that equal each other as a whole are counted first and sorted once.
+hash. So the texts are cut into stretches by anchor. Stretches that equal each other as a
+whole are found first. The others meet by anchor in shards of bounded size. Each shard gets
+a suffix array by Larsson and Sadakane's refinement, and common prefixes show which strings
+it holds twice. An anchor with more text than a shard may hold, as in a passage that stands
+in very many documents, is dealt anew by the hashes of its strings: equal strings still
+meet, but no task receives the whole anchor.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,11 @@ from calibra.llm.suffixes import common_prefixes, suffix_array
 from calibra.session import cut_lineage
 from calibra.sources.tables import load
 
-SHARD_BYTES = 1 << 20  # of one anchor
+SHARD_BYTES = 1 << 20  # of one anchor: more are compared by the hashes of their strings
 BATCH_BYTES = 1 << 18  # of several anchors: what fits in the processor's cache
+#: What is known of a stretch before it meets others: nothing, that its anchor occurs again, that all of it does.
+NEW, ACCOMPANIED, REPEATED = range(3)
+DEALT = "deal bigint, known int, anchor bigint, content bigint, same bigint, first bigint, last bigint"
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 
@@ -70,13 +73,40 @@ def _stretches(texts: w.Texts, length: int) -> list[np.ndarray]:
     return [owner, begin - texts.bounds[owner], end - texts.bounds[owner], hashes[anchor], content]
 
 
-def _cut_texts(length: int):
-    """The stretches of each text, and the key by which they are dealt to tasks.
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """How many equal keys stand before each."""
+    order = np.argsort(keys, kind="stable")
+    at = np.arange(len(order))
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(order)]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return ranks
+
 
-    Of equal stretches in a batch two meet those of other batches at their anchor. More
-    prove nothing new: they are ``known`` to occur again and are dealt evenly, so that a
-    passage which stands everywhere does not fill one task.
+def _deal(
+    anchor: np.ndarray, content: np.ndarray, same: np.ndarray, first: np.ndarray, last: np.ndarray, by_content: bool = False
+) -> pa.RecordBatch:
+    """Stretches of one batch with the key by which they are dealt to tasks.
+
+    Of equal stretches in a batch two meet those of other batches. More prove nothing new:
+    they are known to occur again and are dealt evenly. Of different stretches with one
+    anchor a few meet at the anchor, which shows the others of the corpus that it occurs
+    again; the rest is dealt by content. So a passage that stands everywhere does not fill
+    one task, neither by its middle nor by its edges. With ``by_content`` all are dealt by
+    content, so that equal ones always meet.
     """
+    accompanied = np.zeros(len(anchor), bool) if by_content else _ranks(anchor) >= 4
+    known = np.where(_ranks(content) >= 2, REPEATED, np.where(accompanied, ACCOMPANIED, NEW)).astype(np.int32)
+    spread = w.mix(anchor + np.arange(len(anchor)).astype(np.uint64))
+    deal = np.where(known == REPEATED, spread, np.where(by_content | accompanied, content, anchor))
+    columns = [deal.view(np.int64), known, anchor.view(np.int64), content.view(np.int64), same, first, last]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in columns], ["deal", "known", "anchor", "content", "same", "first", "last"]
+    )
+
+
+def _cut_texts(length: int):
+    """The stretches of each text, dealt to tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,19 +116,32 @@ def _cut_texts(length: int):
                 owner, *rest = _stretches(texts, length)
                 parts.append([same[row + owner], *rest])
                 row += len(texts)
-            if not parts:
-                continue
-            text, begin, end, anchor, content = map(np.concatenate, zip(*parts, strict=True))
-            order = np.argsort(content, kind="stable")
-            at = np.arange(len(order))
-            new = np.append(True, content[order][1:] != content[order][:-1])[: len(order)]
-            known = np.zeros(len(order), bool)
-            known[order] = at - np.maximum.accumulate(np.where(new, at, 0)) >= 2
-            deal = np.where(known, w.mix(anchor + at.astype(np.uint64)), anchor)
-            columns = [deal.view(np.int64), known, anchor.view(np.int64), content.view(np.int64), text, begin, end]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in columns], ["deal", "known", "anchor", "content", "same", "first", "last"]
-            )
+            if parts:
+                text, begin, end, anchor, content = map(np.concatenate, zip(*parts, strict=True))
+                yield _deal(anchor, content, text, begin, end)
+
+    return run
+
+
+def _hash_strings(length: int):
+    """Each string of the wanted stretches as a stretch of its own, dealt by its hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for same, text, wanted in zip(
+                batch.column("same").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist(), strict=True
+            ):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                for x in wanted:
+                    part = data[x["first"] : x["last"] + length]
+                    at = np.arange(len(part) - length + 1)
+                    hashes = w.span_hash(w.Texts(part, np.array([0, len(part)])).rolling(), at, at + length)
+                    anchor = np.full(len(at), x["anchor"]).view(np.uint64)
+                    parts.append([anchor, hashes, np.full(len(at), same), x["first"] + at])
+            if parts:
+                anchor, hashes, same, at = map(np.concatenate, zip(*parts, strict=True))
+                yield _deal(anchor, hashes, same, at, at, by_content=True)
 
     return run
 
@@ -124,42 +167,12 @@ class _Shard:
         self.repeated = equal | np.append(equal[1:], False)[: len(order)]
         self.number = np.array([s[1] for s in stretches])[owner[order]]
         self.offset = order - (stop - sizes)[owner[order]]
-        self._data, self._place = data, order - owner[order]
-
-    @cached_property
-    def strings(self) -> np.ndarray:
-        """The sorted strings themselves, which only a merge needs."""
-        if not len(self._place):
-            return np.zeros(0, f"S{self.length}")
-        windows = np.lib.stride_tricks.sliding_window_view(self._data, self.length)
-        return np.ascontiguousarray(windows[self._place]).view(f"S{self.length}").ravel()
-
-    def merge(self, other: _Shard) -> None:
-        """Mark the strings that both shards hold, by binary search in the other's order."""
-        if len(self.strings) and len(other.strings):
-            place = np.minimum(np.searchsorted(other.strings, self.strings), len(other.strings) - 1)
-            found = other.strings[place] == self.strings
-            self.repeated |= found
-            shared = np.isin(other.strings, self.strings[found])
-            other.repeated |= shared
 
 
 def _match_group(stretches: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number, first and last offset of each run of strings that the stretches hold more than once."""
-    shards, held, size = [], [], 0
-    for stretch in stretches:
-        held.append(stretch)
-        size += len(stretch[2])
-        if size >= SHARD_BYTES:
-            shards.append(_Shard(held, length))
-            held, size = [], 0
-    if held:
-        shards.append(_Shard(held, length))
-    for i, shard in enumerate(shards):
-        for other in shards[:i]:
-            shard.merge(other)
-    number = np.concatenate([s.number[s.repeated] for s in shards])
-    offset = np.concatenate([s.offset[s.repeated] for s in shards])
+    shard = _Shard(stretches, length)
+    number, offset = shard.number[shard.repeated], shard.offset[shard.repeated]
     order = np.lexsort((offset, number))
     number, offset = number[order], offset[order]
     new = np.append(True, (number[1:] != number[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(number)]
@@ -169,17 +182,15 @@ def _match_group(stretches: list[tuple[int, int, bytes]], length: int) -> tuple[
 
 
 def _match_shards(length: int):
-    """Of rows (anchor, content, bytes) sorted by anchor: the runs of repeated starts of each stretch."""
+    """Of rows (anchor, same, first, bytes) sorted by anchor: the runs of repeated starts in each text."""
 
-    def found(group: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        number, low, high = _match_group([(a, i, b) for i, (a, _, b) in enumerate(group)], length)
-        keys = np.array([g[:2] for g in group], np.int64)[number]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(low), pa.array(high)], ["anchor", "content", "low", "high"]
-        )
+    def found(group: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        number, low, high = _match_group([(a, i, b) for i, (a, _, _, b) in enumerate(group)], length)
+        same, first = np.array([g[1:3] for g in group], np.int64)[number].T
+        return pa.RecordBatch.from_arrays([pa.array(same), pa.array(first + low), pa.array(first + high)], ["same", "first", "last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
+        held: list[tuple[int, int, int, bytes]] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -187,7 +198,7 @@ def _match_shards(length: int):
                     yield found(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2])
+                size += len(row[3])
         if held:
             yield found(held)
 
@@ -200,13 +211,15 @@ def _slice_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist(), strict=True):
+            for same, text, wanted in zip(
+                batch.column("same").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist(), strict=True
+            ):
                 data = text.as_buffer().to_pybytes()
-                rows += [(x["anchor"], x["content"], data[x["first"] : x["last"] + length]) for x in wanted]
-            columns = list(zip(*rows, strict=True)) or [[], [], []]
+                rows += [(x["anchor"], same, x["first"], data[x["first"] : x["last"] + length]) for x in wanted]
+            columns = list(zip(*rows, strict=True)) or [[], [], [], []]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.binary())],
-                ["anchor", "content", "bytes"],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "same", "first", "bytes"]
             )
 
     return run
@@ -264,30 +277,29 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, keep:
     body = F.coalesce(F.col(text), F.lit(""))
     packed = docs.select(F.struct(*(keep or docs.columns)).alias("document"), body.alias("text"), F.xxhash64(body).alias("same"))
     long = packed.where(F.octet_length("text") >= length).select("same", "text")
-    stretches = cut_lineage(
-        long.mapInArrow(
-            _cut_texts(length),
-            "deal bigint, known boolean, anchor bigint, content bigint, same bigint, first bigint, last bigint",
-        )
-        .repartition("deal").drop("deal").sortWithinPartitions("known", "anchor", "content").mapInArrow(
-            _keep_repeated, "anchor bigint, content bigint, same bigint, first bigint, last bigint, again boolean, head boolean"
-        )
-    )
+    stretches = cut_lineage(_find_equal(long.mapInArrow(_cut_texts(length), DEALT)))
     # a stretch that occurs as a whole elsewhere is repeated; the others are compared string by string
     whole = stretches.where("again").select("same", "first", "last")
-    mixed = stretches.groupBy("anchor").agg(F.bool_or(~F.col("again")).alias("open")).where("open").select("anchor")
-    wanted = stretches.where("head").join(mixed, "anchor", "left_semi").groupBy("same").agg(
-        F.collect_set(F.struct("anchor", "content", "first", "last")).alias("wanted")
-    )
-    strings = long.dropDuplicates(["same"]).join(wanted, "same").select("text", "wanted").mapInArrow(
-        _slice_stretches(length), "anchor bigint, content bigint, bytes binary"
-    )
-    found = strings.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        _match_shards(length), "anchor bigint, content bigint, low bigint, high bigint"
+    size = F.sum(F.when(F.col("head"), F.col("last") - F.col("first") + length).otherwise(0))
+    anchors = cut_lineage(
+        stretches.groupBy("anchor").agg(F.bool_or(~F.col("again")).alias("open"), size.alias("size")).where("open")
     )
-    partly = stretches.where(~F.col("again")).join(found, ["anchor", "content"]).select(
-        "same", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last")
+    # at most one for each SHARD_BYTES of text, so few enough for every task
+    crowded = F.broadcast(anchors.where(F.col("size") > SHARD_BYTES).select("anchor"))
+    heads = stretches.where("head")
+    texts = long.dropDuplicates(["same"])
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("same").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("wanted"))
+        return texts.join(wanted, "same").select("same", "text", "wanted")
+
+    calm = heads.join(crowded, "anchor", "left_anti").join(anchors.select("anchor"), "anchor", "left_semi")
+    strings = with_text(calm).mapInArrow(_slice_stretches(length), "anchor bigint, same bigint, first bigint, bytes binary")
+    partly = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _match_shards(length), "same bigint, first bigint, last bigint"
     )
+    hashed = with_text(heads.join(crowded, "anchor", "left_semi")).mapInArrow(_hash_strings(length), DEALT)
+    partly = partly.union(_find_equal(hashed).where("again").select("same", "first", "last"))
     parts = whole.union(partly).distinct().groupBy("same").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
     return packed.join(parts, "same", "left").select("document", "text", "parts").mapInArrow(
         _remove(length),
@@ -296,10 +308,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, keep:
     )
 
 
+def _find_equal(dealt: DataFrame) -> DataFrame:
+    """The stretches whose anchor occurs again, with ``again`` and ``head`` as below."""
+    return dealt.repartition("deal").drop("deal").sortWithinPartitions("known", "anchor", "content").mapInArrow(
+        _keep_repeated, "anchor bigint, content bigint, same bigint, first bigint, last bigint, again boolean, head boolean"
+    )
+
+
 def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor and content, those whose anchor occurs again.
+    """Of rows sorted by what is known, anchor and content, those whose anchor occurs again.
 
-    Rows that are ``known`` to occur again come last and pass as they are. ``again`` tells that the whole stretch occurs again, ``head`` marks its first row.
+    Rows that are known to be repeated come last and pass as they are. ``again`` tells that
+    the whole stretch occurs again, ``head`` marks its first row.
     """
     names = ["anchor", "content", "same", "first", "last", "again", "head"]
     held: list[np.ndarray] | None = None
@@ -307,26 +327,26 @@ def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def judge(rows: list[np.ndarray], final: bool) -> pa.RecordBatch:
         nonlocal before
-        anchor, content = rows[0], rows[1]
+        known, anchor, content = rows[:3]
         n = len(anchor) if final else len(anchor) - 1
         one = np.append(before is not None and before[0] == anchor[0], anchor[1:] == anchor[:-1])
         both = np.append(before == (int(anchor[0]), int(content[0])), one[1:] & (content[1:] == content[:-1]))
-        company = (one | np.append(one[1:], False))[:n]
+        company = (one | np.append(one[1:], False) | (known == ACCOMPANIED))[:n]
         again = (both | np.append(both[1:], False))[:n]
         if n:
             before = (int(anchor[n - 1]), int(content[n - 1]))
         return pa.RecordBatch.from_arrays(
-            [*(pa.array(x[:n][company]) for x in rows), pa.array(again[company]), pa.array(~both[:n][company])], names
+            [*(pa.array(x[:n][company]) for x in rows[1:]), pa.array(again[company]), pa.array(~both[:n][company])], names
         )
 
     for batch in batches:
-        known = batch.column("known")
+        known = pc.equal(batch.column("known"), REPEATED)
         if passed := batch.filter(known).columns[1:]:
             yes = np.ones(len(passed[0]), bool)
             yield pa.RecordBatch.from_arrays([*passed, pa.array(yes), pa.array(~yes)], names)
         batch = batch.filter(pc.invert(known))
         if batch.num_rows:
-            rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]
+            rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             rows = rows if held is None else [np.append(a, b) for a, b in zip(held, rows, strict=True)]
             yield judge(rows, False)
             held = [x[-1:] for x in rows]

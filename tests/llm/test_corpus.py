@@ -92,6 +92,33 @@ def test_repeated_strings_are_removed(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_no_task_holds_all_of_a_common_passage(spark, monkeypatch):
+    pick = random.Random(3)
+    fill = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passage = fill(240)
+    texts = [fill(70) + passage + fill(70) for _ in range(6000)]
+    match = repeats._match_shards
+
+    def watched(length):
+        def run(batches):
+            def watch():
+                sizes = defaultdict(int)
+                for batch in batches:
+                    for anchor, data in zip(batch.column("anchor").to_pylist(), batch.column("bytes").to_pylist(), strict=True):
+                        sizes[anchor] += len(data)
+                    assert max(sizes.values(), default=0) <= 1 << 20
+                    yield batch
+
+            return match(length)(watch())
+
+        return run
+
+    monkeypatch.setattr(repeats, "_match_shards", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = repeats.remove_repeats(docs.repartition(4), keep=["doc_id"]).select("document.doc_id", "n_removed", "kept").collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == dict(enumerate(plain_rest(texts, 200)))
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
