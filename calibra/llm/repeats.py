@@ -27,6 +27,7 @@ from calibra.sources.tables import load
 
 SHARD_BYTES = 1 << 20  # of one anchor: more are compared by the hashes of their strings
 BATCH_BYTES = 1 << 18  # of several anchors: what fits in the processor's cache
+PIECE_BYTES = 1 << 20  # of one text, so that places fit in few bits and arrays stay small
 #: What is known of a stretch before it meets others: nothing, that its anchor occurs again, that all of it does.
 NEW, ACCOMPANIED, REPEATED = range(3)
 DEALT = "deal bigint, known int, anchor bigint, content bigint, same bigint, first bigint, last bigint"
@@ -113,8 +114,13 @@ def _cut_texts(length: int):
             row, parts = 0, []
             same = batch.column("same").to_numpy()
             for texts in w.blocks(batch.column("text")):
-                owner, *rest = _stretches(texts, length)
-                parts.append([same[row + owner], *rest])
+                for at in range(0, max(1, len(texts.data) - length + 1), PIECE_BYTES):
+                    piece = texts
+                    if len(texts.data) > PIECE_BYTES:  # a single text; every string lies whole in one piece
+                        data = texts.data[at : at + PIECE_BYTES + length - 1]
+                        piece = w.Texts(data, np.array([0, len(data)]))
+                    owner, begin, end, *hashes = _stretches(piece, length)
+                    parts.append([same[row + owner], begin + at, end + at, *hashes])
                 row += len(texts)
             if parts:
                 text, begin, end, anchor, content = map(np.concatenate, zip(*parts, strict=True))

@@ -10,6 +10,9 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from calibra.llm import mixing, personal_data, repeats, similarity
@@ -119,6 +122,18 @@ def test_no_task_holds_all_of_a_common_passage(spark, monkeypatch):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == dict(enumerate(plain_rest(texts, 200)))
 
 
+def test_strings_late_in_a_very_long_text_keep_their_anchors():
+    letters = np.random.default_rng(1).integers(97, 123, (64 << 20) + 5000, np.uint8).tobytes().decode()
+    texts = [letters, letters[-4000:]]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([0, 1])], ["text", "same"])
+    anchors = defaultdict(set)
+    for found in repeats._cut_texts(200)(iter([batch])):
+        late = found.filter(pc.greater_equal(found.column("first"), 64 << 20)).column("anchor").to_pylist()
+        anchors["long"].update(late)
+        anchors["short"].update(found.filter(pc.equal(found.column("same"), 1)).column("anchor").to_pylist())
+    assert len(anchors["short"]) > 20 and anchors["short"] <= anchors["long"]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
