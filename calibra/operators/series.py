@@ -303,12 +303,12 @@ class BalanceSheetItem:
     extra: Mapping[str, str] = field(default_factory=dict)
 
 
-# Quarterly balance-sheet stocks. The T720R stocks are read at total maturity.
+# Quarterly balance-sheet stocks. Those without a MATURITY test keep a row for every maturity.
 BALANCE_SHEET_ITEMS: tuple[BalanceSheetItem, ...] = (
-    BalanceSheetItem("households_cash_q", "T720R", "S1M", "A", "F2", {"MATURITY": "T"}),
-    BalanceSheetItem("firm_cash_q", "T720R", "S11", "A", "F2", {"MATURITY": "T"}),
+    BalanceSheetItem("households_cash_q", "T720R", "S1M", "A", "F2"),
+    BalanceSheetItem("firm_cash_q", "T720R", "S11", "A", "F2"),
     BalanceSheetItem("firm_debt_q", "T720R", "S11", "L", "F4", {"MATURITY": "T"}),
-    BalanceSheetItem("bank_equity_q", "T720R", "S12K", "L", "F5", {"MATURITY": "T"}),
+    BalanceSheetItem("bank_equity_q", "T720R", "S12K", "L", "F5"),
     BalanceSheetItem("gov_debt_q", "T7PSD", "S13", "L", "FD4",
                      {"MATURITY": "T", "DEBT_BREAKDOWN": "INST"}),
 )
@@ -321,7 +321,7 @@ def balance_sheet_series(current: DataFrame, lo: str = "2010-Q1", hi: str = "202
                          items: Sequence[BalanceSheetItem] = BALANCE_SHEET_ITEMS,
                          table_overrides: Mapping[str, Mapping[str, str]] = BALANCE_SHEET_TABLE_OVERRIDES
                          ) -> DataFrame:
-    """Quarterly stocks per country and period: ``(geo, variable, period, value)``."""
+    """Quarterly stocks per country, maturity and period: ``(geo, variable, maturity, period, value)``."""
     selectors = []
     for it in items:
         tests = {"dataset": it.dataset, "SECTOR": it.sector, "ACCOUNTING_ENTRY": it.entry,
@@ -329,7 +329,8 @@ def balance_sheet_series(current: DataFrame, lo: str = "2010-Q1", hi: str = "202
         ov = {geo: {"dataset": m[it.dataset]} for geo, m in table_overrides.items() if it.dataset in m}
         selectors.append(Selector(it.name, tests, overrides=ov))
     common = (quarterly(lo, hi) & (F.col("UNIT_MEASURE") == "XDC") & (F.col("PRICE_BASE") == "V")
-              & (F.col("TRANSACTION") == "LE") & (F.col("CURRENCY_DENOM") == "_T"))
+              & (F.col("TRANSACTION") == "LE") & (F.col("CURRENCY_DENOM") == "_T")
+              & (F.col("COUNTERPART_SECTOR") == "S1"))
     tagged = select_series(current, selectors, extra=common)
-    return tagged.select(F.col("REF_AREA").alias("geo"), "variable",
+    return tagged.select(F.col("REF_AREA").alias("geo"), "variable", F.col("MATURITY").alias("maturity"),
                          F.col("TIME_PERIOD").alias("period"), "value")

@@ -64,7 +64,8 @@ def quarterly_bundle(spark: SparkSession, data_dir: str, snapshot: str | None =
     codes = [m.geo for m in geos]
     rates = fxops.cross_rates(load(spark, data_dir, "fx_quotes"), geos, "Q", lo, hi)
     cur = current_values(load(spark, data_dir, "observations"), snapshot)
-    bs = materialize(se.balance_sheet_series(cur, lo, hi).where(F.col("geo").isin(codes)))
+    stocks = se.balance_sheet_series(cur, lo, hi).where(F.col("geo").isin(codes) & (F.col("maturity") == "T"))
+    bs = materialize(stocks.drop("maturity"))
     kor = national.quarterly_from_year_end(bs, "KOR").withColumn("variable", F.lit("gov_debt_q"))
     target = kor.select("geo", "variable").distinct()
     bs = rp.override_series(bs, kor.select(*bs.columns), target)

@@ -20,7 +20,7 @@ from calibra.operators import fx as fxops
 from calibra.operators import harmonize as hz
 from calibra.operators import repair as rp
 from calibra.operators import series as se
-from calibra.operators.revisions import current_values
+from calibra.operators.revisions import cell_keys, current_values, latest_values, observations_of
 from calibra.sources.dimensions import member_codes, members
 from calibra.sources.tables import load
 
@@ -79,7 +79,14 @@ def ordered_series(spark: SparkSession, data_dir: str, snapshot: str | None = No
 
 
 def balance_sheet_series(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
-    return se.balance_sheet_series(current(spark, data_dir, snapshot), *BALANCE_SHEET_QUARTERS)
+    """The balance-sheet stocks per maturity; tables under another id come from the alternative observations."""
+    rows, snapshot = observations_of(load(spark, data_dir, "observations"), snapshot)
+    other = sorted({t for tables in se.BALANCE_SHEET_TABLE_OVERRIDES.values() for t in tables.values()})
+    alt = load(spark, data_dir, "alt_observations").where(
+        (F.col("snapshot") == snapshot) & F.col("dataset").isin(other))
+    cur = latest_values(rows.where(~F.col("dataset").isin(other)), keys=cell_keys(rows)).unionByName(
+        latest_values(alt, keys=cell_keys(alt)), allowMissingColumns=True)
+    return se.balance_sheet_series(cur, *BALANCE_SHEET_QUARTERS)
 
 
 def annual_series_select(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
@@ -350,7 +357,8 @@ def quarterly_from_year_end(bs: DataFrame, geo: str, variable: str = "gov_debt_q
 def annual_to_quarterly(spark: SparkSession, data_dir: str, geo: str = "KOR",
                         snapshot: str | None = None) -> DataFrame:
     """Quarterly government debt of one country from its fourth-quarter stocks."""
-    return quarterly_from_year_end(balance_sheet_series(spark, data_dir, snapshot), geo)
+    bs = se.balance_sheet_series(current(spark, data_dir, snapshot), *BALANCE_SHEET_QUARTERS)
+    return quarterly_from_year_end(bs, geo)
 
 
 
@@ -361,6 +369,11 @@ def _sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
+def _value_sql() -> str:
+    from calibra.plans.observations import _V
+    return _V
+
+
 def _with_current() -> str:
     from calibra.plans.observations import CURRENT_VALUES_SQL
     return f"WITH cur AS ({CURRENT_VALUES_SQL})"
@@ -456,20 +469,32 @@ SELECT {_SERIES_COLS},
 FROM cur GROUP BY {_SERIES_COLS}
 """
 
+_STOCK_COLS = _SERIES_COLS + ", TIME_PERIOD, v"
+
 _QUARTERS_2010 = _sql_list(f"{y}-Q{q}" for y in range(2010, 2025) for q in range(1, 5))
 
 BALANCE_SHEET_SERIES_SQL = _with_current() + f""",
-items(variable, ds, sector, entry, asset, debt) AS (VALUES
-  ('households_cash_q', 'T720R', 'S1M', 'A', 'F2', NULL), ('firm_cash_q', 'T720R', 'S11', 'A', 'F2', NULL),
-  ('firm_debt_q', 'T720R', 'S11', 'L', 'F4', NULL), ('bank_equity_q', 'T720R', 'S12K', 'L', 'F5', NULL),
-  ('gov_debt_q', 'T7PSD', 'S13', 'L', 'FD4', 'INST'))
-SELECT c.REF_AREA AS geo, i.variable, c.TIME_PERIOD AS period, c.v AS value
-FROM cur c JOIN items i
+alt AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY {_SERIES_COLS}, TIME_PERIOD, SEX, AGE, MEASURE, TRANSFORMATION, EXPEND_SOURCE,
+      SPENDING_TYPE, PROGRAMME_TYPE
+    ORDER BY last_update DESC, v DESC NULLS LAST) AS rn
+  FROM (SELECT *, {_value_sql()} AS v FROM alt_observations
+        WHERE snapshot = (SELECT max(snapshot) FROM observations) AND dataset = 'T710R')
+), stocks AS (
+  SELECT {_STOCK_COLS} FROM cur WHERE dataset <> 'T710R'
+  UNION ALL SELECT {_STOCK_COLS} FROM alt WHERE rn = 1
+), items(variable, ds, sector, entry, asset, maturity, debt) AS (VALUES
+  ('households_cash_q', 'T720R', 'S1M', 'A', 'F2', NULL, NULL), ('firm_cash_q', 'T720R', 'S11', 'A', 'F2', NULL, NULL),
+  ('firm_debt_q', 'T720R', 'S11', 'L', 'F4', 'T', NULL), ('bank_equity_q', 'T720R', 'S12K', 'L', 'F5', NULL, NULL),
+  ('gov_debt_q', 'T7PSD', 'S13', 'L', 'FD4', 'T', 'INST'))
+SELECT c.REF_AREA AS geo, i.variable, c.MATURITY AS maturity, c.TIME_PERIOD AS period, c.v AS value
+FROM stocks c JOIN items i
   ON c.dataset = CASE WHEN c.REF_AREA = 'AUS' AND i.ds = 'T720R' THEN 'T710R' ELSE i.ds END
  AND c.SECTOR = i.sector AND c.ACCOUNTING_ENTRY = i.entry AND c.INSTR_ASSET = i.asset
- AND (i.debt IS NULL OR c.DEBT_BREAKDOWN = i.debt)
+ AND (i.maturity IS NULL OR c.MATURITY = i.maturity) AND (i.debt IS NULL OR c.DEBT_BREAKDOWN = i.debt)
 WHERE c.FREQ = 'Q' AND c.TIME_PERIOD IN ({_QUARTERS_2010}) AND c.UNIT_MEASURE = 'XDC'
-  AND c.PRICE_BASE = 'V' AND c.TRANSACTION = 'LE' AND c.CURRENCY_DENOM = '_T' AND c.MATURITY = 'T'
+  AND c.PRICE_BASE = 'V' AND c.TRANSACTION = 'LE' AND c.CURRENCY_DENOM = '_T' AND c.COUNTERPART_SECTOR = 'S1'
 """
 
 _PANEL_CELLS = f"""cells AS (

@@ -45,6 +45,14 @@ def test_matches_sql_definition(spark, sf001, job, sql):
     matches_sql(job(spark, sf001), sf001, sql, rel=1e-9, abs_=1e-6)
 
 
+def test_balance_sheets_keep_every_maturity_and_the_australian_stocks(spark, sf001):
+    rows = jobs.balance_sheet_series(spark, sf001).collect()
+    assert len({(r.geo, r.variable, r.maturity, r.period) for r in rows}) == len(rows)
+    assert {r.variable for r in rows if r.geo == "AUS"} >= {"households_cash_q", "firm_cash_q", "firm_debt_q", "bank_equity_q"}
+    assert {r.maturity for r in rows if r.variable == "households_cash_q"} == {"S", "L", "T"}
+    assert {r.maturity for r in rows if r.variable in ("firm_debt_q", "gov_debt_q")} == {"T"}
+
+
 # The wage and government-debt series are too short at sf0.01 to extend or
 # interpolate, so these two are also checked where the series are long.
 @pytest.mark.parametrize("job,sql", CASES[-2:], ids=[c[0].__name__ for c in CASES[-2:]])
