@@ -40,6 +40,21 @@ def test_notices_match_a_plain_comparison(spark):
     assert licences.find_notices(docs.limit(0)).count() == 0
 
 
+def test_notices_inside_longer_text(spark):
+    grant = licences.TEMPLATES[-2][1]
+    texts = {
+        "This project is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Example Authors. Released under the MIT License.": ["MIT"],
+        f"Copyright 2020 Example Authors {grant} The above notice shall be included in all copies.": ["MIT"],
+        "Some words. This work is licensed under the GNU General\n\nPublic License, version 3. Other words.": ["GPL-3.0"],
+        "The text is licensed under CC BY-NC 4.0, the code was released under the BSD 2-Clause License in May.": ["CC-BY-NC-4.0", "BSD-2-Clause"],
+        "Released under the MIT License.\n\nReleased under the MIT License.": ["MIT", "MIT"],
+        "The licence of the driver was released under pressure.": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.licence for r in licences.find_notices(docs).select("text", "notices.licence").collect()} == texts
+
+
 def test_archives_return_every_page_in_order(spark, tmp_path):
     long = "<p>é</p>\r\n\r\n" * 20
     pages = [(5, "http://b.example/x", long), (2, "http://a.example/", long), (9, None, None), (7, "http://b.example/x", "short"),
