@@ -24,6 +24,8 @@ HIDDEN = frozenset(
     "head script style title noscript iframe template object svg math canvas audio video datalist "
     "noembed noframes".split()
 )
+#: Elements that can stand in a head; any other, and text, begins the body.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Elements that stand on lines of their own; those in SPACED have an empty line around them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset(
@@ -99,6 +101,8 @@ def parse(page: str) -> Element:
 
     def add_text(text: str) -> None:
         if text:
+            if stack[-1].name == "head" and text.strip(" \t\n\r\f"):
+                stack.pop()
             stack[-1].children.append(html.unescape(text))
 
     while m := _TOKEN.search(page, place):
@@ -115,6 +119,8 @@ def parse(page: str) -> Element:
                 if stack[depth].name in ("td", "th", "table") and name not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break
             continue
+        if stack[-1].name == "head" and name not in IN_HEAD:
+            stack.pop()
         if name in ENDS:
             close(*ENDS[name])
         if name in _ENDS_P:

@@ -153,6 +153,11 @@ def test_page_text(page, text):
     assert html_text.render(page) == text
 
 
+@pytest.mark.parametrize("rest", ["<p>Hello", "Hello", " \n Hello</p>", "<meta charset=utf-8><svg></svg>Hello", "<style>a</style><div>Hello</div>"])
+def test_an_open_head_ends_where_the_body_begins(rest):
+    assert html_text.render(f"<head>\n<title>T</title>{rest}") == "Hello"
+
+
 def test_deeply_nested_pages_keep_their_text():
     assert "deep" in html_text.render("<div>" * 20_000 + "deep")
     assert "deep" in html_text.render("<ul><li>" * 3000 + "deep")
