@@ -88,25 +88,46 @@ def _around(span: Column, reach: int) -> Column:
     return F.concat(before, F.lit(" "), F.substring(F.col("text"), span["stop"] + 1, F.lit(reach)))
 
 
-def revealing_terms(places: DataFrame, texts: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
+def _near(spans: Column, reach: int) -> Column:
+    """What stands within ``reach`` characters of the spans."""
+    return F.array_join(F.transform(spans, lambda s: _around(s, reach)), " ")
+
+
+def _near_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0)))
+
+
+def _all_terms(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+
+
+def revealing_terms(holders: DataFrame, texts: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
     """(entity, terms): words that disclose at least ``threshold`` of an entity.
 
-    ``places`` (entity, around) are the entities found and what surrounds each, ``texts``
-    (text) is the whole corpus. A term is a word of four letters or more near the entity.
-    It must stand there in ``support`` different surroundings, so that copies of one
-    document prove nothing.
+    ``holders`` (same, entities, words) are the different texts that hold entities, with the
+    text in which terms are looked for; ``texts`` (same, text) is the whole corpus, where
+    ``same`` is equal for equal texts. All counts are of different texts, so that copies of
+    one document prove nothing and hide nothing. A term must stand with the entity in
+    ``support`` texts.
     """
-    places = places.distinct()
-    pairs = places.select(
-        "entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term")
-    ).groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
-    pairs = cut_lineage(pairs)
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    known = pairs.select("term").distinct()
-    # counted before the join: only one row for each word and task is shuffled
-    frequency = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents")).join(known, "term")
-    entities = places.groupBy("entity").agg(F.count("*").alias("times"))
-    total = max(2, texts.count())
+    held = holders.select("same", F.explode("entities").alias("entity"))
+    entities = cut_lineage(held.groupBy("entity").agg(F.count("*").alias("times")).where(F.col("times") >= support))
+    wanted = held.join(entities, "entity").groupBy("same").agg(F.collect_list("entity").alias("wanted"))
+    pairs = cut_lineage(
+        holders.join(wanted, "same").select("wanted", F.explode(_near_terms(F.col("words"))).alias("term"))
+        .select(F.explode("wanted").alias("entity"), "term")
+        .groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
+    )
+    copies = cut_lineage(texts.groupBy("same").agg(F.count("*").alias("copies")))
+    total = max(2, copies.count())
+    # each of n copies counts 1 / n, so the sum is the number of different texts
+    share = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    frequency = (
+        texts.join(copies.where(F.col("copies") > 1), "same", "left")
+        .select(share.alias("share"), F.explode(_all_terms(F.col("text"))).alias("term"))
+        # counted before the join: only one row for each word and task is shuffled
+        .groupBy("term").agg(F.round(F.sum("share")).alias("documents")).join(pairs.select("term").distinct(), "term")
+    )
     rate = F.least(F.col("times") / total, F.lit(0.5))
     given = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
     return (
@@ -125,13 +146,14 @@ def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0
     """
     packed = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = packed.withColumn("spans", base_spans(F.col("text"))).withColumn("same", F.xxhash64("text"))
-    places = cut_lineage(
-        found.select("same", "text", F.explode("spans").alias("span"))
-        .select("same", F.col("span.value").alias("entity"), _around(F.col("span"), reach).alias("around"))
+    holders = cut_lineage(
+        found.where(F.size("spans") > 0).select(
+            "same", F.array_distinct("spans.value").alias("entities"), _near(F.col("spans"), reach).alias("words")
+        ).dropDuplicates(["same"])
     )
-    terms = revealing_terms(places.select("entity", "around"), packed.select("text"), threshold)
+    terms = revealing_terms(holders, packed.select(F.xxhash64("text").alias("same"), "text"), threshold)
     by_text = cut_lineage(
-        places.select("same", "entity").distinct().join(terms, "entity")
+        holders.select("same", F.explode("entities").alias("entity")).join(terms, "entity")
         .groupBy("same").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
     )
     size = by_text.agg(F.sum(F.length(F.array_join("terms", " ")) + 64)).first()[0] or 0

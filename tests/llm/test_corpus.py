@@ -187,6 +187,16 @@ def test_words_that_give_a_person_away(spark):
             assert clean[i].text == text
 
 
+def test_copies_do_not_hide_a_name(spark):
+    # an invented nickname beside one address, in a text with many copies
+    around = ["ask", "write to", "best reach", "we thank", "signed by"]
+    texts = [f"{a} Quillfeather at q.f@made-up.example today" for a in around + around[:1] * 40]
+    texts += [f"plain text number {i} today" + " x" * i for i in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    clean = [r.text for r in personal_data.sanitise(docs).collect()]
+    assert len(clean) == len(texts) and not any("Quillfeather" in t for t in clean)
+
+
 def test_sources_reach_their_targets(spark):
     pick = random.Random(4)
     rows = [(i, "w " * pick.randrange(60), pick.choice(["a", "a", "a", "b", None])) for i in range(900)] + [(900, None, "b")]
