@@ -82,27 +82,20 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _around(span: Column, reach: int) -> Column:
-    """Up to ``reach`` characters on both sides of a span."""
-    before = F.substring(F.col("text"), F.greatest(span["start"] - reach + 1, F.lit(1)), F.least(span["start"], F.lit(reach)))
-    return F.concat(before, F.lit(" "), F.substring(F.col("text"), span["stop"] + 1, F.lit(reach)))
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` without what the spans hold, so that parts of an address are no terms."""
+    return F.aggregate(F.array_distinct(spans["value"]), text, lambda rest, value: F.replace(rest, value, F.lit(" ")))
 
 
-def _near(spans: Column, reach: int) -> Column:
-    """What stands within ``reach`` characters of the spans."""
-    return F.array_join(F.transform(spans, lambda s: _around(s, reach)), " ")
-
-
-def _near_terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0)))
-
-
-def _all_terms(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+def _terms(text: Column) -> Column:
+    """The different words of a text. Han script has no spaces: there, all runs of two and three characters."""
+    runs = [F.regexp_extract_all(text, F.lit(rf"(?=(\p{{IsHan}}{{{n}}}))"), F.lit(1)) for n in (2, 3)]
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda x: x != "")
+    return F.array_distinct(F.when(F.regexp_like(text, F.lit(r"\p{IsHan}")), F.concat(words, *runs)).otherwise(words))
 
 
 def revealing_terms(holders: DataFrame, texts: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
-    """(entity, terms): words that disclose at least ``threshold`` of an entity.
+    """(entity, terms): words that disclose at least ``threshold`` of an entity, wherever they stand.
 
     ``holders`` (same, entities, words) are the different texts that hold entities, with the
     text in which terms are looked for; ``texts`` (same, text) is the whole corpus, where
@@ -114,7 +107,7 @@ def revealing_terms(holders: DataFrame, texts: DataFrame, threshold: float = 0.8
     entities = cut_lineage(held.groupBy("entity").agg(F.count("*").alias("times")).where(F.col("times") >= support))
     wanted = held.join(entities, "entity").groupBy("same").agg(F.collect_list("entity").alias("wanted"))
     pairs = cut_lineage(
-        holders.join(wanted, "same").select("wanted", F.explode(_near_terms(F.col("words"))).alias("term"))
+        holders.join(wanted, "same").select("wanted", F.explode(_terms(F.col("words"))).alias("term"))
         .select(F.explode("wanted").alias("entity"), "term")
         .groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
     )
@@ -124,7 +117,7 @@ def revealing_terms(holders: DataFrame, texts: DataFrame, threshold: float = 0.8
     share = F.lit(1.0) / F.coalesce("copies", F.lit(1))
     frequency = (
         texts.join(copies.where(F.col("copies") > 1), "same", "left")
-        .select(share.alias("share"), F.explode(_all_terms(F.col("text"))).alias("term"))
+        .select(share.alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
         # counted before the join: only one row for each word and task is shuffled
         .groupBy("term").agg(F.round(F.sum("share")).alias("documents")).join(pairs.select("term").distinct(), "term")
     )
@@ -137,18 +130,18 @@ def revealing_terms(holders: DataFrame, texts: DataFrame, threshold: float = 0.8
     )
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0.8, reach: int = 80) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0.8) -> DataFrame:
     """(document, text, spans): ``document`` holds the row, ``spans`` all that is personal in it.
 
     NULL counts as empty text, which has no spans. Equal rows get equal spans. Words that
-    reveal an entity are marked, as kind ``term``, in the documents that hold the entity;
-    they are looked for within ``reach`` characters of it.
+    reveal an entity are marked, as kind ``term``, wherever they stand in the documents that
+    hold the entity.
     """
     packed = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = packed.withColumn("spans", base_spans(F.col("text"))).withColumn("same", F.xxhash64("text"))
     holders = cut_lineage(
         found.where(F.size("spans") > 0).select(
-            "same", F.array_distinct("spans.value").alias("entities"), _near(F.col("spans"), reach).alias("words")
+            "same", F.array_distinct("spans.value").alias("entities"), _without(F.col("text"), F.col("spans")).alias("words")
         ).dropDuplicates(["same"])
     )
     terms = revealing_terms(holders, packed.select(F.xxhash64("text").alias("same"), "text"), threshold)
@@ -159,7 +152,15 @@ def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0
     size = by_text.agg(F.sum(F.length(F.array_join("terms", " ")) + 64)).first()[0] or 0
     if size <= BROADCAST_BYTES:  # else the texts are shuffled to their terms
         by_text = F.broadcast(by_text)
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    # longer terms first; only those in Han script may stand inside a run of letters
+    han = lambda yes: F.array_join(F.reverse(F.array_sort(F.transform(
+        F.filter("terms", lambda t: F.regexp_like(t, F.lit(r"^\p{IsHan}{2,3}$")) == yes),
+        lambda t: F.struct(F.length(t).alias("n"), t.alias("term")),
+    )))["term"], "|")
+    pattern = F.concat(
+        F.lit(r"(?iu)(?<!\p{L})(?:"), han(F.lit(False)), F.lit(r")(?!\p{L})"),
+        F.when(han(F.lit(True)) != "", F.concat(F.lit("|"), han(F.lit(True)))).otherwise(""),
+    )
     base = F.col("spans")
     outside = lambda s: ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
     added = F.when(F.col("terms").isNull(), base).otherwise(

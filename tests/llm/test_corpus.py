@@ -197,6 +197,20 @@ def test_copies_do_not_hide_a_name(spark):
     assert len(clean) == len(texts) and not any("Quillfeather" in t for t in clean)
 
 
+def test_short_and_distant_names_are_found(spark):
+    # invented letters: the name at the top, the address at the bottom
+    words = "rain tea road lamp hill song bread chair".split()
+    pick = random.Random(6)
+    body = lambda: " ".join(pick.choices(words, k=60))
+    texts = [f"Kim {body()} k1@made-up.example" for _ in range(5)] + [f"我是王小明{body()} w2@made-up.example" for _ in range(5)]
+    texts += [f"我是{body()}" for _ in range(100)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    for i, text in enumerate(texts):
+        assert "Kim" not in clean[i] and "小明" not in clean[i]
+        assert re.findall("rain|tea|road", clean[i]) == re.findall("rain|tea|road", text)
+
+
 def test_sources_reach_their_targets(spark):
     pick = random.Random(4)
     rows = [(i, "w " * pick.randrange(60), pick.choice(["a", "a", "a", "b", None])) for i in range(900)] + [(900, None, "b")]
