@@ -7,8 +7,10 @@ sampled positions, and overlapping ones are merged into the spans to remove.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from calibra.llm import words as w
 from calibra.llm.suffixes import FmIndex
+from calibra.session import cut_lineage
 from calibra.sources.tables import load
 
 FIELDS = (
@@ -123,6 +126,18 @@ def _matches(column: pa.Array, passages: Passages) -> dict[str, pa.Array]:
     }
 
 
+def _matcher(names: list[str], column: pa.Array, size: int) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    """``_matches`` for some items. Their windows are many times larger, so each task builds them itself."""
+    built: list[Passages] = []
+
+    def measure(texts: pa.Array) -> dict[str, pa.Array]:
+        if not built:
+            built.append(Passages.of(names, column, size))
+        return _matches(texts, built[0])
+
+    return measure
+
+
 def _query_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list[str], pa.Array]]:
     """Benchmark items in blocks of bounded size, fetched one partition at a time."""
     names, texts, size = [], [], 0
@@ -149,21 +164,31 @@ def find_contamination(
     occurrences. ``spans`` are merged runs of such words, counted from 0, end exclusive.
     NULL and empty texts have no words and are clean; items without words match nothing;
     items with one id count once. Input columns named like a result are replaced. A
-    benchmark beyond eight megabytes is searched block by block over all documents.
+    benchmark beyond eight megabytes is searched block by block over all documents, and the
+    matches of each block are written before the next is fetched.
     """
-    frame = docs
-    for k, (names, column) in enumerate(_query_blocks(benchmark, item, item_text)):
-        passages = Passages.of(names, column, window)
-        found = w.add_measures(
-            frame, text, FIELDS, lambda c, p=passages: _matches(c, p), batch_bytes=SHARD_BYTES
+    blocks = _query_blocks(benchmark, item, item_text)
+    first, second = next(blocks), next(blocks, None)
+    search = lambda frame, block: w.add_measures(frame, text, FIELDS, _matcher(*block, window), batch_bytes=SHARD_BYTES)
+    if second is None:
+        found = search(docs, first)
+    else:
+        numbered = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+        parts = [
+            cut_lineage(search(numbered.select("_row", text), block).where("n_hit > 0").select("_row", "spans", "items"))
+            for block in chain((first, second), blocks)
+        ]
+        merged = reduce(DataFrame.union, parts).groupBy("_row").agg(
+            merge_spans(F.flatten(F.collect_list("spans"))).alias("all_spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("all_items"),
         )
-        if k:
-            found = found.withColumn("items", F.array_sort(F.array_union("items", "earlier_items")))
-            found = found.withColumn("spans", merge_spans(F.concat("spans", "earlier_spans")))
-        frame = found.withColumns({"earlier_items": F.col("items"), "earlier_spans": F.col("spans")})
+        counted = search(numbered, ([], pa.array([], pa.string())))
+        found = counted.join(merged, "_row", "left").withColumns({
+            "spans": F.coalesce("all_spans", "spans"), "items": F.coalesce("all_items", "items"),
+        }).drop("_row", "all_spans", "all_items")
     hits = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
     return (
-        found.drop("earlier_items", "earlier_spans").withColumn("n_hit", hits)
+        found.withColumn("n_hit", hits)
         .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= share * F.col("n_words")))
     )
 

@@ -114,6 +114,8 @@ def test_contamination_matches_a_plain_search(spark, monkeypatch):
             assert (r.n_words, r.n_hit, list(r["items"])) == plain_overlap(texts[r.doc_id], items)
             assert r.contaminated == (r.n_hit > 0 and 20 * r.n_hit >= r.n_words)
             assert sum(s.stop - s.start for s in r.spans) == r.n_hit
+    plan = contamination.find_contamination(docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # the searches for the blocks are done and not kept in the plan
     clean = contamination.drop_contaminated(docs, benchmark.limit(0))
     assert clean.count() == docs.count()
 
