@@ -51,6 +51,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as a new table in the shared folder and return the table.
+
+    Like ``cut_lineage``, but as compressed columns: for large intermediates that several
+    steps read in part.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder, so lost executors
     recompute from the saved rows instead of the whole upstream plan."""
