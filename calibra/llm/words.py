@@ -80,6 +80,13 @@ class Texts:
         return np.array([np.count_nonzero(flags[i:j]) for i, j in pairs], np.int64)
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hash`` takes the hash of any run of 64-bit values."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_tables(len(values) + 1)[0][: len(values)], out=sums[1:])
+    return sums
+
+
 def span_hash(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes have equal hashes wherever they stand."""
     return mix((sums[stop] - sums[start]) * _power_tables(len(sums))[1][start])
