@@ -40,8 +40,8 @@ def test_flow_sums_ignore_order_and_partitions(spark, sf001, name):
     codes = _members(spark, sf001)
     op = getattr(fl, name)
     first, second = _both_ways(spark, lambda f: op(f, codes), "io_flows", sf001)
-    # sums are carried out in decimal, so they agree to the last bit
-    same_rows(second, first, rel=0.0, abs_=0.0)
+    # sums of doubles differ in the last bits when rows come in another order
+    same_rows(second, first, rel=1e-12, abs_=1e-9)
 
 
 @pytest.mark.parametrize("op", [rev.latest_values, rev.revision_summary],
