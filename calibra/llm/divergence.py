@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from calibra.llm import words as w
 from calibra.session import write_and_read
 from calibra.sources.tables import load
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: What parts terms: everything but ASCII letters and characters beyond ASCII.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes of terms: ASCII letters and all characters beyond ASCII.
+LETTERS = w.byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+COUNTS = "lang string, source string, term string, count bigint, docs bigint"
+#: Bytes of text whose terms are counted at a time.
+TEXT_BYTES = 16 << 20
 PARTS_PER_BILLION = 1_000_000_000
 #: Differences of terms and sources that a task holds at a time.
 CELLS = 1 << 21
@@ -34,21 +37,45 @@ def share(count: Column, total: Column, kept: Column, smoothing: int = 5) -> Col
     return 1 + part
 
 
-def count_terms(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """(lang, source, term, count, docs): a row without a term for groups that have texts without one.
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms of each group with their occurrences and documents, and a row without a term for each group."""
+    names = ["lang", "source", "term", "count", "docs"]
+
+    def counted(groups: pa.Table, code: np.ndarray, row: np.ndarray, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, stop: np.ndarray):
+        in_text = np.unique(w.mix(hashes ^ w.mix(row.astype(np.uint64))), return_index=True)[1]
+        _, first, number, times = np.unique(w.mix(hashes ^ w.mix(~code[row])), return_index=True, return_inverse=True, return_counts=True)
+        size = stop[first] - start[first]
+        ends = np.append(0, np.cumsum(size))
+        letters = w.LOWER[data[np.arange(ends[-1]) + np.repeat(start[first] - ends[:-1], size)]]
+        terms = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)])
+        docs = np.bincount(number[in_text], minlength=len(first))
+        owners = groups.take(pa.array(row[first]))
+        return pa.table([*owners.columns, terms.cast(pa.string()), pa.array(times), pa.array(docs)], names)
+
+    for batch in batches:
+        groups = pa.Table.from_batches([batch.select(["lang", "source"])])
+        lang, source = (c.dictionary_encode().indices.to_numpy().astype(np.uint64) for c in batch.columns[:2])
+        code = (lang << np.uint64(32)) | source
+        none = groups.group_by(["lang", "source"]).aggregate([])
+        zeros = pa.array(np.zeros(len(none), np.int64))
+        yield from pa.table([*none.columns, pa.nulls(len(none), pa.string()), zeros, zeros], names).to_batches()
+        row, size, held = 0, 0, []
+        for texts in w.blocks(batch.column("text")):
+            words = w.find_words(texts, LETTERS)
+            hashes = w.span_hash(texts.rolling(lower=True), words.start, words.stop)
+            held.append((row + words.text, texts.data, hashes, size + words.start, size + words.stop))
+            row, size = row + len(texts), size + len(texts.data)
+            if size >= TEXT_BYTES or row == len(groups):
+                yield from counted(groups, code, *map(np.concatenate, zip(*held, strict=True))).to_batches()
+                size, held = 0, []
 
-    Each text yields its terms once with repeats and once without, so one aggregate counts both.
-    """
-    terms = F.array_remove(F.split(F.translate(F.col(text), UPPER, LOWER), BETWEEN_TERMS), "")
-    once = lambda kind: lambda t: F.struct(t.alias("term"), F.lit(int(kind == "count")).alias("count"), F.lit(int(kind == "docs")).alias("docs"))
-    found = F.concat(F.transform(terms, once("count")), F.transform(F.array_distinct(terms), once("docs")))
-    rows = docs.select(
-        F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source"),
-        F.explode_outer(found).alias("t"),
-    )
-    return rows.groupBy("lang", "source", "t.term").agg(
-        F.coalesce(F.sum("t.count"), F.lit(0)).alias("count"), F.coalesce(F.sum("t.docs"), F.lit(0)).alias("docs")
+
+def count_terms(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
+    """(lang, source, term, count, docs): a row without a term stands for each group, whatever terms it has."""
+    named = docs.select(
+        F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source"), F.col(text).alias("text")
     )
+    return named.mapInArrow(_count, COUNTS).groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def _term_ranks(terms: DataFrame, groups: DataFrame, top: int) -> DataFrame:
@@ -152,19 +179,22 @@ def audit_sources(
     all terms, and in a language without kept terms all sources differ by 0.
     """
     group = ["lang", "source"]
-    word = Window.partitionBy("lang", "term")
-    counted = count_terms(docs, text, lang, source).select(
-        *group, "term", "count", F.sum("docs").over(word).alias("lang_docs"), F.sum("count").over(word).alias("lang_count")
+    counted = count_terms(docs, text, lang, source)
+    by_lang = counted.groupBy("lang", "term").agg(F.sum("docs").alias("lang_docs"), F.sum("count").alias("lang_count"))
+    # a row without a term stands for each group
+    kept = by_lang.where((F.col("lang_docs") >= min_docs) | F.col("term").isNull()).drop("lang_docs")
+    same = (F.col("c.lang") == F.col("k.lang")) & F.col("c.term").eqNullSafe(F.col("k.term"))
+    rows = write_and_read(
+        counted.alias("c").join(kept.hint("shuffle_hash").alias("k"), same).select("c.lang", "source", "c.term", "count", "lang_count"),
+        "term_counts",
     )
-    keeps = F.col("term").isNotNull() & (F.col("lang_docs") >= min_docs)
-    rows = write_and_read(counted.withColumn("keeps", keeps), "term_counts")
-    terms = rows.where("keeps").drop("keeps", "lang_docs")
+    terms = rows.where("term is not null")
     totals = terms.select("lang", "term", "lang_count").distinct().groupBy("lang").agg(
         F.count("*").alias("kept"), F.sum("lang_count").alias("lang_total")
     )
     zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     groups = (
-        rows.groupBy(*group).agg(F.coalesce(F.sum(F.when(F.col("keeps"), F.col("count"))), F.lit(0)).alias("total"))
+        rows.groupBy(*group).agg(F.sum("count").alias("total"))
         .join(totals, "lang", "left").select(*group, "total", zero("kept"), zero("lang_total"))
     )
     return _source_distances(terms, groups).union(_term_ranks(terms, groups, top))
