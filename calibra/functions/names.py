@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +14,10 @@ def clean_column_name(name: str) -> str:
 
 
 def clean_table_name(name: str) -> str:
-    """Non-word characters to ``_``, ``_`` before a leading digit, ``_`` after a Python keyword."""
-    out = re.sub(r"[^A-Za-z0-9_]", "_", name)
-    if out[:1].isdigit():
+    """Anything but letters of any script, digits and ``_`` to ``_``, ``_`` before a leading
+    digit, ``_`` after a Python keyword."""
+    out = "".join(c if c == "_" or c.isalpha() or c.isdecimal() else "_" for c in name)
+    if out[:1].isdecimal():
         out = "_" + out
     if out in PYTHON_KEYWORDS:
         out = out + "_"
@@ -28,8 +27,8 @@ def clean_table_name(name: str) -> str:
 def clean_table_name_col(name: Column | str) -> Column:
     """Column form of :func:`clean_table_name`, evaluated on executors."""
     c = F.col(name) if isinstance(name, str) else name
-    step1 = F.regexp_replace(c, r"[^A-Za-z0-9_]", "_")
-    step2 = F.when(step1.rlike(r"^[0-9]"), F.concat(F.lit("_"), step1)).otherwise(step1)
+    step1 = F.regexp_replace(c, r"[^\p{L}\p{Nd}_]", "_")
+    step2 = F.when(step1.rlike(r"^\p{Nd}"), F.concat(F.lit("_"), step1)).otherwise(step1)
     return F.when(step2.isin(*PYTHON_KEYWORDS), F.concat(step2, F.lit("_"))).otherwise(step2)
 
 

@@ -10,7 +10,7 @@ from calibra.codes import CELL_COLUMNS, PYTHON_KEYWORDS, RESERVED_COLUMNS
 from calibra.functions.names import clean_column_name, clean_table_name_col
 from calibra.operators import revisions as rev
 from calibra.session import fresh_dir
-from calibra.sources import fs
+from calibra.sources import fs, landed
 from calibra.sources import snapshot as snap
 from calibra.sources.current import CurrentValues
 from calibra.sources.tables import load
@@ -56,6 +56,11 @@ def snapshot_inventory(spark: SparkSession, data_dir: str,
     return rev.snapshot_inventory(obs)
 
 
+def land_files(spark: SparkSession, data_dir: str, root: str | None = None, snapshot: str = "landed") -> DataFrame:
+    """Load the landed files into one table per dataset under a new snapshot; report on every file."""
+    return landed.land_files(load(spark, data_dir, "landed_files"), root or fresh_dir(spark, "snapshots"), snapshot)
+
+
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells each refresh revised per dataset, and by how much."""
     return rev.revision_summary(load(spark, data_dir, "observations"))
@@ -147,8 +152,8 @@ _KEYWORDS = ", ".join(f"'{k}'" for k in PYTHON_KEYWORDS)
 
 SANITIZE_NAMES_SQL = f"""
 WITH d AS (SELECT DISTINCT dataset AS name FROM observations),
-s1 AS (SELECT name, regexp_replace(name, '[^A-Za-z0-9_]', '_', 'g') AS c FROM d),
-s2 AS (SELECT name, CASE WHEN regexp_matches(c, '^[0-9]') THEN '_' || c ELSE c END AS c FROM s1)
+s1 AS (SELECT name, regexp_replace(name, '[^\\p{{L}}\\p{{Nd}}_]', '_', 'g') AS c FROM d),
+s2 AS (SELECT name, CASE WHEN regexp_matches(c, '^\\p{{Nd}}') THEN '_' || c ELSE c END AS c FROM s1)
 SELECT 'table' AS kind, name, CASE WHEN c IN ({_KEYWORDS}) THEN c || '_' ELSE c END AS clean FROM s2
 UNION ALL
 SELECT 'column' AS kind, column_name AS name,

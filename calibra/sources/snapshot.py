@@ -39,12 +39,13 @@ def table_names(datasets: DataFrame) -> DataFrame:
     """(dataset, table), one row per dataset id.
 
     The table is named by the id made a valid identifier. Where several ids give the same
-    name, the later ones in text order get a number, so no two datasets share a table.
+    name, the later ones in text order get a number. A name that ends like a numbered one is
+    numbered too, so no two datasets share a table.
     """
     named = datasets.select("dataset", clean_table_name_col("dataset").alias("table"))
     place = F.row_number().over(Window.partitionBy("table").orderBy("dataset"))
     return named.withColumn("_n", place).select(
-        "dataset", F.when(F.col("_n") == 1, F.col("table")).otherwise(F.concat_ws("__", "table", "_n")).alias("table")
+        "dataset", F.when((F.col("_n") == 1) & ~F.col("table").rlike("__[0-9]+$"), F.col("table")).otherwise(F.concat_ws("__", "table", "_n")).alias("table")
     )
 
 
