@@ -87,3 +87,9 @@ def date_quarter_label(date: Column | str) -> Column:
     """``YYYY Qn`` label of the quarter a date falls in."""
     d = _c(date)
     return F.format_string("%d Q%d", F.year(d), F.quarter(d))
+
+
+def shift_quarter(year: int, quarter: int, steps: Column | str) -> Column:
+    """``YYYY Qn`` label of the quarter ``steps`` quarters after a start (before it if negative)."""
+    i = F.lit(4 * year + quarter - 1) + _c(steps)
+    return F.format_string("%d Q%d", F.floor(i / 4).cast("int"), (F.pmod(i, F.lit(4)) + 1).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibra.codes import GDP_PROBE, MODEL_SECTORS
-from calibra.functions.periods import date_quarter_label, from_datenum
+from calibra.functions.periods import date_quarter_label, from_datenum, shift_quarter
 from calibra.operators import quantiles as qt
 from calibra.session import materialize
 
@@ -362,6 +362,35 @@ def robust_range(ens: DataFrame, pad: float = 0.6, lo: float = 0.1, hi: float =
     return per_t.unionByName(overall).select("geo", "scenario", "t", "low", "high")
 
 
+# Fixed limits of the value axis of the sector charts, by country and scenario.
+AXIS_LIMITS: dict[tuple[str, int], float] = {("USA", 1): 0.4, ("USA", 2): 0.4, ("CAN", 1): 1.1, ("CAN", 2): 4.0}
+# The quarter of t = 1 in the charts.
+FIRST_QUARTER = (2024, 4)
+
+
+def sector_inflation_frames(clean: DataFrame, baseline: int = 0,
+                            limits: dict[tuple[str, int], float] = AXIS_LIMITS) -> DataFrame:
+    """All that a chart of sector inflation shows per quarter: ranked deviations, the
+    economy-wide deviation now and in the first quarter, and the limits of the value axis.
+
+    Countries without fixed limits get those of ``robust_range``. Deviations outside the
+    limits stay as they are.
+    """
+    fixed = clean.sparkSession.createDataFrame(
+        [(g, s, -x, x) for (g, s), x in limits.items()], "geo string, scenario int, fixed_low double, fixed_high double")
+    others = clean.where(~F.col("geo").isin(sorted({g for g, _ in limits})))
+    ranges = robust_range(others, baseline=baseline).where("t IS NOT NULL")
+    totals = aggregate_inflation_deviation(clean, baseline).withColumnsRenamed({"deviation": "total", "first": "first_total"})
+    frame = ["geo", "scenario", "t"]
+    return (
+        sector_inflation_deviation(clean, baseline).join(totals, frame, "left").join(ranges, frame, "left")
+        .join(F.broadcast(fixed), ["geo", "scenario"], "left")
+        .select("geo", "scenario", "industry", "t", shift_quarter(*FIRST_QUARTER, F.col("t") - 1).alias("label"), "rank",
+                "deviation", "total", "first_total", F.coalesce("fixed_low", "low").alias("low"),
+                F.coalesce("fixed_high", "high").alias("high"))
+    )
+
+
 def quarter_labels(calendar: DataFrame) -> DataFrame:
     """Day-number calendar to quarter-end dates and ``YYYY Qn`` labels."""
     d = from_datenum(F.col("quarters_num"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calibra.codes import FINAL_TAXES, FINAL_USES, INDUSTRIES, VALUE_ADDED
 from calibra.operators import flows as ops
+from calibra.operators import supply_chain
 from calibra.sources.dimensions import member_codes
 from calibra.sources.tables import load
 
@@ -54,6 +55,12 @@ def io_output_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.io_output_balance(flows, members)
 
 
+def tariff_cost_push(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the studied tariffs raise each industry's costs, directly and through its suppliers."""
+    flows, members = _inputs(spark, data_dir)
+    return supply_chain.tariff_cost_push(flows, members)
+
+
 def io_technical_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     flows, members = _inputs(spark, data_dir)
     return ops.io_technical_coefficients(flows, members)

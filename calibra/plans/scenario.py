@@ -1,16 +1,19 @@
 """Scenario-analysis jobs over ``ensemble`` and ``ensemble_calendar``.
 
 Every job except ``bad_seeds``, ``keep_variables`` and the calendar labels
-removes failed runs first.
+works on the ensemble without failed runs, which is cleaned and written once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibra.operators import ensemble as ops
-from calibra.session import fresh_dir
+from calibra.sources.ensemble import read_ensemble
+from calibra.sources.store import stored
 from calibra.sources.tables import load
 
 
@@ -18,8 +21,15 @@ def _ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "ensemble")
 
 
+def _write_clean(ensemble: DataFrame, path: str) -> None:
+    order = ("geo", "scenario", "variable")  # readers skip the fields they don't need
+    ops.clean_ensemble(ensemble).sortWithinPartitions(*order).write.mode("errorifexists").partitionBy(
+        "geo", "scenario").parquet(path)
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.clean_ensemble(_ensemble(spark, data_dir))
+    """The cleaned ensemble: written by the first job that needs it, read by all later ones."""
+    return read_ensemble(spark, stored(_ensemble(spark, data_dir), "clean_ensemble", _write_clean))
 
 
 def bad_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +38,10 @@ def bad_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned ensemble partitioned by country and scenario; return it."""
-    out = out_dir or fresh_dir(spark, "clean_ensemble")
-    _clean(spark, data_dir).write.mode("errorifexists").partitionBy("geo", "scenario").parquet(out)
-    return spark.read.parquet(out).select(*ops.ENSEMBLE_COLUMNS)
+    if out_dir is None:
+        return _clean(spark, data_dir)
+    _write_clean(_ensemble(spark, data_dir), out_dir)
+    return read_ensemble(spark, out_dir)
 
 
 def baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +80,10 @@ def aggregate_inflation_deviation(spark: SparkSession, data_dir: str) -> DataFra
     return ops.aggregate_inflation_deviation(_clean(spark, data_dir))
 
 
+def sector_inflation_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.sector_inflation_frames(_clean(spark, data_dir))
+
+
 def robust_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.robust_range(_clean(spark, data_dir))
 
@@ -77,8 +92,9 @@ def ensemble_quarter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quarter_labels(load(spark, data_dir, "ensemble_calendar"))
 
 
-def keep_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.keep_variables(_ensemble(spark, data_dir))
+def keep_variables(spark: SparkSession, data_dir: str, names: Sequence[str] = ops.KEPT_FIELDS) -> DataFrame:
+    """Ensemble rows of the listed fields; listed names without rows are ignored."""
+    return ops.keep_variables(_ensemble(spark, data_dir), names)
 
 
 REPORT_COLUMNS = ("report", "geo", "scenario", "t", "label", "item", "value", "lower", "upper",
@@ -240,6 +256,15 @@ q AS (
 SELECT geo, scenario, t, lo - 0.6 * (hi - lo) AS low, hi + 0.6 * (hi - lo) AS high FROM q
 """
 
+SECTOR_INFLATION_FRAMES_SQL = f"""
+WITH s AS ({SECTOR_INFLATION_DEVIATION_SQL}), a AS ({AGGREGATE_INFLATION_DEVIATION_SQL}), r AS ({ROBUST_RANGE_SQL}),
+fixed(geo, scenario, x) AS (VALUES {", ".join(f"('{g}', {n}, {x})" for (g, n), x in ops.AXIS_LIMITS.items())})
+SELECT s.geo, s.scenario, s.industry, s.t,
+       CAST((8098 + s.t) // 4 AS VARCHAR) || ' Q' || CAST((8098 + s.t) % 4 + 1 AS VARCHAR) AS label, s.rank, s.deviation,
+       a.deviation AS total, a.first AS first_total, coalesce(-x, r.low) AS low, coalesce(x, r.high) AS high
+FROM s LEFT JOIN a USING (geo, scenario, t) LEFT JOIN r USING (geo, scenario, t) LEFT JOIN fixed USING (geo, scenario)
+"""
+
 ENSEMBLE_QUARTER_LABELS_SQL = """
 SELECT t, d AS quarter_end, strftime(d, '%Y') || ' Q' || CAST(quarter(d) AS VARCHAR) AS label
 FROM (SELECT t, CAST(DATE '1970-01-01' + CAST(quarters_num - 719529 AS INTEGER) AS DATE) AS d

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -23,3 +26,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def file_facts(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[str, int, int]]:
+    """Path, size and time of change of each file, from one listing per folder."""
+    names: dict[str, set[str]] = {}
+    for folder, _, name in (unquote(f).rpartition("/") for f in files):
+        names.setdefault(folder, set()).add(name)
+    for folder, wanted in names.items():
+        fs, p = _fs_path(spark, folder)
+        for status in fs.listStatus(p):
+            if status.getPath().getName() in wanted:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder to a name that isn't taken; false if another writer was first."""
+    fs, p = _fs_path(spark, source)
+    return not exists(spark, target) and bool(fs.rename(p, _fs_path(spark, target)[1]))

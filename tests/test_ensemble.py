@@ -6,9 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from calibra.functions.periods import shift_quarter
 from calibra.operators import ensemble as ops
 from calibra.plans import scenario as jobs
+from calibra.sources.store import fingerprint
 
 from helpers import matches_sql, rows_of, same_rows
 
@@ -24,6 +27,7 @@ CASES = [
     (jobs.sector_inflation_deviation, jobs.SECTOR_INFLATION_DEVIATION_SQL),
     (jobs.aggregate_inflation_deviation, jobs.AGGREGATE_INFLATION_DEVIATION_SQL),
     (jobs.robust_range, jobs.ROBUST_RANGE_SQL),
+    (jobs.sector_inflation_frames, jobs.SECTOR_INFLATION_FRAMES_SQL),
     (jobs.ensemble_quarter_labels, jobs.ENSEMBLE_QUARTER_LABELS_SQL),
     (jobs.keep_variables, jobs.KEEP_VARIABLES_SQL),
 ]
@@ -239,3 +243,51 @@ def test_clean_ensemble_beyond_the_broadcast_bound(spark, sf001, monkeypatch):
     want = rows_of(ops.clean_ensemble(ens))
     monkeypatch.setattr(ops, "MAX_BROADCAST_SEEDS", 0)
     same_rows(rows_of(ops.clean_ensemble(ens)), want, rel=0.0, abs_=0.0)
+
+
+def test_ensemble_is_cleaned_once_per_input(spark, sf0001, tmp_path, monkeypatch):
+    table = f"{tmp_path}/ensemble.parquet"
+    rows = spark.read.parquet(f"{sf0001}/ensemble.parquet")
+    rows.write.parquet(table)
+    want = rows_of(jobs.ensemble_mean(spark, str(tmp_path)))
+    cleaned = []
+    clean = ops.clean_ensemble
+    monkeypatch.setattr(ops, "clean_ensemble", lambda *a: cleaned.append(1) or clean(*a))
+    same_rows(rows_of(jobs.ensemble_mean(spark, str(tmp_path))), want)
+    assert jobs.trade_share_bands(spark, str(tmp_path)).count() and not cleaned
+    rows.where("seed % 2 = 0").write.mode("overwrite").parquet(table)
+    seeds = jobs.clean_ensemble(spark, str(tmp_path)).agg({"seed": "max"}).first()[0]
+    assert len(cleaned) == 1 and seeds % 2 == 0
+    with pytest.raises(ValueError):
+        fingerprint(spark.range(1).toDF("seed"))
+
+
+def test_frames_of_a_country_without_fixed_limits(spark, sf0001):
+    clean = jobs.clean_ensemble(spark, sf0001).where("geo = 'CAN'").withColumn("geo", F.lit("MEX"))
+    got = ops.sector_inflation_frames(clean).where("scenario = 1")
+    want = {r.t: (r.low, r.high) for r in ops.robust_range(clean).where("scenario = 1 AND t IS NOT NULL").collect()}
+    assert want and {r.t: (r.low, r.high) for r in got.collect()} == want
+
+
+def test_quarter_labels_around_a_start(spark):
+    labels = spark.range(-5, 6).select(shift_quarter(2024, 4, "id").alias("label")).collect()
+    assert [r.label for r in labels] == [f"{y} Q{q}" for y in (2023, 2024, 2025, 2026) for q in (1, 2, 3, 4)][2:13]
+
+
+def test_kept_variables_follow_the_list(spark, sf0001):
+    got = jobs.keep_variables(spark, sf0001, ["deflator_ppi_f", "absent"])
+    assert {r.variable for r in got.select("variable").distinct().collect()} == {"deflator_ppi_f"}
+
+
+def test_report_holds_the_values_of_its_parts(spark, sf0001):
+    report = jobs.scenario_report(spark, sf0001)
+    rows = lambda df, *columns: rows_of(df.select(*columns))
+    part = lambda name: report.where(F.col("report") == name)
+    same_rows(rows(part("trade_shares"), "geo", "scenario", "t", "item", "value", "lower", "upper"),
+              rows(jobs.trade_share_bands(spark, sf0001), "importer", "scenario", "t", "origin", "mean", "lower", "upper"))
+    same_rows(rows(part("cumulative_effects"), "geo", "scenario", "item", "value", "seeds"),
+              rows(jobs.cumulative_deviation(spark, sf0001), "geo", "scenario", "variable", "effect", "seeds"))
+    same_rows(rows(part("inflation_components"), "geo", "scenario", "t", "item", "value", "offset"),
+              rows(jobs.inflation_decomposition(spark, sf0001), "geo", "scenario", "t", "component", "deviation", "offset"))
+    same_rows(rows(part("sector_inflation"), "geo", "scenario", "t", "item", "value", "rank"),
+              rows(jobs.sector_inflation_deviation(spark, sf0001), "geo", "scenario", "t", "industry", "deviation", "rank"))
