@@ -23,11 +23,11 @@ from calibra.operators import harmonize as hz
 from calibra.operators import repair as rp
 from calibra.operators import series as se
 from calibra.operators.revisions import current_values
-from calibra.plans import national
+from calibra.plans import national, side_sources
 from calibra.plans.axes import bundle_axes
 from calibra.sources.dimensions import members
 from calibra.session import materialize
-from calibra.sources.tables import load
+from calibra.sources.tables import has_table, load
 
 BUNDLE_COLUMNS = ("part", "variable", "geo", "counterpart", "industry", "use", "period", "value")
 
@@ -49,10 +49,6 @@ def _long(df: DataFrame, part: str, variable: Column | str, geo: Column | str |
     )
 
 
-def _has_dataset(cur: DataFrame, dataset: str) -> bool:
-    return not cur.where(F.col("dataset") == dataset).isEmpty()
-
-
 # Quarterly --------------------------------------------------------------------
 
 def quarterly_bundle(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
@@ -63,7 +59,7 @@ def quarterly_bundle(spark: SparkSession, data_dir: str, snapshot: str | None =
     geos = members(load(spark, data_dir, "country_codes"))
     codes = [m.geo for m in geos]
     rates = fxops.cross_rates(load(spark, data_dir, "fx_quotes"), geos, "Q", lo, hi)
-    cur = current_values(load(spark, data_dir, "observations"), snapshot)
+    cur = national.current_everywhere(spark, data_dir, snapshot)
     stocks = se.balance_sheet_series(cur, lo, hi).where(F.col("geo").isin(codes) & (F.col("maturity") == "T"))
     bs = materialize(stocks.drop("maturity"))
     kor = national.quarterly_from_year_end(bs, "KOR").withColumn("variable", F.lit("gov_debt_q"))
@@ -162,6 +158,13 @@ def annual_panels(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
             "section", "year", "value")
         patches.append(_densify(can_cc, ["CAN"], ["capital_consumption"], years))
         targets.append(("CAN", "capital_consumption"))
+    # 6: POL fixed assets and MEX capital consumption from side tables.
+    if "POL" in codes and has_table(spark, data_dir, "regional_fixed_assets"):
+        patches.append(side_sources.poland_fixed_assets(spark, data_dir, years))
+        targets.append(("POL", "fixed_assets"))
+    if "MEX" in codes and has_table(spark, data_dir, "capital_totals"):
+        patches.append(side_sources.mexico_capital_consumption(spark, data_dir, cur, years))
+        targets.append(("MEX", "capital_consumption"))
     # 7: MEX fixed assets from the national total and US section shares.
     if "MEX" in codes and "USA" in codes:
         mex = national.allocate_from_donor(cur, codes, "MEX", "USA", years).select(
@@ -191,36 +194,15 @@ def annual_series(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
     combined = se.combine_series(tagged, cat.COMBINED_TERMS)
     parts = {n for terms in cat.COMBINED_TERMS.values() for n in terms[:2]}
     series = tagged.where(~F.col("variable").isin(list(parts))).unionByName(combined.select(*tagged.columns))
-    series = series.where(~F.col("variable").isin(list(cat.BENEFIT_RULES)))
-    # 11: replacement sources for single countries.
-    patches, targets = [], []
-    can_tax = [se.Selector(n, {"dataset": "TABLE14", "SECTOR": s, "TRANSACTION": "D5",
-                               "ACCOUNTING_ENTRY": "D", "UNIT_MEASURE": "XDC", "PRICE_BASE": "V"})
-               for n, s in (("corporate_tax_a", "S11"), ("corporate_tax_b", "S12"))]
-    t = se.series_frame(se.select_series(cur, can_tax, extra=window & (F.col("REF_AREA") == "CAN")))
-    patches.append(se.combine_series(t, {"corporate_tax": ("corporate_tax_a", "corporate_tax_b", 1.0)}))
-    targets.append(("CAN", "corporate_tax"))
-    mex_wages = se.Selector("wages", {"dataset": "TABLE14", "SECTOR": "S1", "COUNTERPART_SECTOR": "S1",
-                                      "ACCOUNTING_ENTRY": "D", "TRANSACTION": "D11",
-                                      "UNIT_MEASURE": "XDC", "PRICE_BASE": "V"})
-    patches.append(se.series_frame(se.select_series(cur, [mex_wages],
-                                                    extra=window & (F.col("REF_AREA") == "MEX"))))
-    targets.append(("MEX", "wages"))
-    if _has_dataset(cur, "TABLE12_REV"):
-        rev = [se.Selector(n, {"dataset": "TABLE12_REV", "SECTOR": "S13", "COUNTERPART_SECTOR": "_Z",
-                               "ACCOUNTING_ENTRY": "C", "TRANSACTION": tr, "UNIT_MEASURE": "XDC",
-                               "PRICE_BASE": "V"}) for n, tr in (("income_tax", "D5"), ("capital_taxes", "D91"))]
-        r = se.series_frame(se.select_series(cur, rev, extra=window))
-        patches.append(r.where((F.col("geo") == "KOR") | ((F.col("geo") == "PRT")
-                                                          & (F.col("variable") == "capital_taxes"))))
-        targets += [("KOR", "income_tax"), ("KOR", "capital_taxes"), ("PRT", "capital_taxes")]
-    patch = patches[0]
-    for p in patches[1:]:
-        patch = patch.unionByName(p.select(*patch.columns))
-    tdf = spark.createDataFrame([t for t in targets if t[0] in codes], "geo string, variable string")
-    # a source without rows replaces nothing
-    tdf = tdf.join(patch.select("geo", "variable").distinct(), ["geo", "variable"], "left_semi")
-    series = rp.override_series(series, patch.select(*series.columns), tdf)
+    series = series.where(~F.col("variable").isin([*cat.BENEFIT_RULES, *side_sources.REVENUE_VARIABLES]))
+    # 11, 12: the government's revenue, with other sources or zeros for single countries.
+    series = series.unionByName(side_sources.revenue_from(spark, data_dir, cur, codes, years))
+    # 11: MEX wages from the sector accounts; a source without rows replaces nothing.
+    mex_wages = se.Selector("wages", {"table": national.ALTERNATIVE, "dataset": "TABLE14", "SECTOR": "S1",
+                                      "COUNTERPART_SECTOR": "S1", "ACCOUNTING_ENTRY": "D", "TRANSACTION": "D11",
+                                      "UNIT_MEASURE": "XDC", "PRICE_BASE": "V", "REF_AREA": "MEX"})
+    wages = se.series_frame(se.select_series(cur, [mex_wages], extra=window))
+    series = rp.override_series(series, wages.select(*series.columns), wages.select("geo", "variable"))
     # 14: USA wages gain one point past the last observed year, kept inside the window.
     usa = series.where((F.col("geo") == "USA") & (F.col("variable") == "wages"))
     ext = rp.extend_linear(usa, ["geo", "variable"]).where(F.col("year") <= years[1]).drop("added")
@@ -229,10 +211,6 @@ def annual_series(spark: SparkSession, data_dir: str, cur: DataFrame, codes: lis
     # 13, 15: benefits from the first usable source.
     benefits = national.benefits_from(spark, cur, codes, years).drop("source")
     series = series.unionByName(benefits.select(*series.columns))
-    # 12 and the zero rules: series fixed at 0.
-    zeros = national.zero_rows(spark, codes, years).where(
-        ~F.col("variable").isin("unemployment_benefits", "taxes_products_export"))
-    series = rp.override_series(series, zeros.select(*series.columns), zeros.select("geo", "variable"))
     return series
 
 
@@ -245,7 +223,7 @@ def annual_bundle(spark: SparkSession, data_dir: str, snapshot: str | None = Non
     lo, hi = CALIBRATION_YEARS
     # One revision merge for every annual rule, restricted to members' calibration
     # years (pushed to the scan) and materialised once for the many branches below.
-    cur = materialize(current_values(load(spark, data_dir, "observations"), snapshot).where(
+    cur = materialize(national.current_everywhere(spark, data_dir, snapshot).where(
         se.annual(None, CALIBRATION_YEARS) & F.col("REF_AREA").isin(codes)))
     rates = fxops.cross_rates(load(spark, data_dir, "fx_quotes"), geos, "A", str(lo), str(hi))
     io = _io_outputs(load(spark, data_dir, "io_flows"), codes)

@@ -22,13 +22,29 @@ from calibra.operators import repair as rp
 from calibra.operators import series as se
 from calibra.operators.revisions import cell_keys, current_values, latest_values, observations_of
 from calibra.sources.dimensions import member_codes, members
-from calibra.sources.tables import load
+from calibra.sources.tables import has_table, load
 
 
 def current(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
     return current_values(load(spark, data_dir, "observations"), snapshot)
 
 
+# Where a current cell comes from: the standard observations or the further ones.
+STANDARD, ALTERNATIVE = "standard", "alternative"
+
+
+def current_everywhere(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Current cells of the observations and, where the folder has them, of the alternative
+    ones; ``table`` tells them apart. A cell keeps the dimensions of its table."""
+    rows, snapshot = observations_of(load(spark, data_dir, "observations"), snapshot)
+    cur = latest_values(rows, keys=cell_keys(rows)).withColumn("table", F.lit(STANDARD))
+    if not has_table(spark, data_dir, "alt_observations"):
+        return cur
+    alt = load(spark, data_dir, "alt_observations").where(F.col("snapshot") == snapshot)
+    alt = latest_values(alt, keys=cell_keys(alt)).withColumn("table", F.lit(ALTERNATIVE))
+    return cur.unionByName(alt, allowMissingColumns=True)
+
+
 def _members(spark: SparkSession, data_dir: str) -> list[str]:
     return member_codes(load(spark, data_dir, "country_codes"))
 
@@ -158,13 +174,13 @@ def extrapolate_last_year(spark: SparkSession, data_dir: str, snapshot: str | No
         "geo", "variable", "section", "year", "value")
 
 
-def _shares(panel: DataFrame) -> DataFrame:
+def asset_shares(panel: DataFrame) -> DataFrame:
     fa = panel.where(F.col("variable") == "fixed_assets")
     return fa.select("geo", "section", "year", rp.share_of_total(fa, ["geo", "year"]).alias("share"))
 
 
 def industry_shares(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
-    return _shares(_panel(spark, data_dir, snapshot))
+    return asset_shares(_panel(spark, data_dir, snapshot))
 
 
 def allocate_from_donor(cur: DataFrame, geos: list[str], target: str = "MEX", donor: str = "USA",
@@ -175,7 +191,7 @@ def allocate_from_donor(cur: DataFrame, geos: list[str], target: str = "MEX", do
     totals = se.series_frame(se.select_series(cur, [sel], extra=se.annual(cur, years))).select(
         "year", F.col("value").alias("total"))
     panel = se.industry_panel(cur, [donor] if donor in geos else [], years=years)
-    shares = _shares(panel).select("year", "section", "share")
+    shares = asset_shares(panel).select("year", "section", "share")
     return rp.allocate_by_donor(totals, shares).select(
         F.lit(target).alias("geo"), "section", "year", "value")
 
@@ -243,8 +259,8 @@ def zero_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_panel(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
     """Employees and firms; a country with gaps left after filling switches to
-    the labour-force survey source (empty when the snapshot lacks it)."""
-    cur = current(spark, data_dir, snapshot)
+    the labour-force survey among the alternative observations."""
+    cur = current_everywhere(spark, data_dir, snapshot)
     geos = _members(spark, data_dir)
     primary = se.industry_panel(cur, geos, [se.EMPLOYEES], _cal_years(), absent=None)
     alt_sel = cat.available([cat.LABOUR_FORCE_EMPLOYEES], cur.columns)
@@ -319,7 +335,7 @@ def benefits_from(spark: SparkSession, cur: DataFrame, geos: list[str],
 
 
 def benefit_series(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
-    return benefits_from(spark, current(spark, data_dir, snapshot), _members(spark, data_dir),
+    return benefits_from(spark, current_everywhere(spark, data_dir, snapshot), _members(spark, data_dir),
                          _cal_years())
 
 
@@ -388,6 +404,8 @@ _GRID = f"""grid AS (
   FROM country_codes c, (VALUES {_SECTION_ROWS}) s(section), range(2010, 2023) y(year)
 )"""
 
+CURRENT_SQL = _with_current() + " SELECT * FROM cur"
+
 POPULATION_SERIES_SQL = _with_current() + f"""
 SELECT REF_AREA AS geo, CAST(TIME_PERIOD AS INTEGER) AS year, v * 1000 AS value
 FROM cur WHERE dataset = 'TABLE3' AND TRANSACTION = 'POP' AND UNIT_MEASURE = 'PS' AND {_ANNUAL}

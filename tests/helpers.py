@@ -10,6 +10,7 @@ import duckdb
 TABLES = (
     "io_flows", "observations", "ensemble", "ensemble_calendar", "fx_quotes",
     "country_codes", "alt_observations", "industry_crosswalk", "capital_labelled", "policy_rate",
+    "regional_fixed_assets", "capital_totals", "household_income_wide",
 )
 
 
