@@ -211,9 +211,11 @@ def series_coverage(current: DataFrame, members: Sequence[str],
         F.sum("_has_v").alias("_valued"),
         F.min("_fin").alias("_fin"),
     )
-    series = rows.select(*key).distinct()
-    grid = series.select(*key, F.explode(F.array(*[F.lit(g) for g in members])).alias("geo"))
-    j = grid.join(stats, ["geo", *key], "left")
+    # each series lists the members that have it; the others follow from the member list
+    per_series = stats.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct(
+        "geo", F.struct("_present", "_valued", "_fin")))).alias("_found"))
+    j = per_series.select("*", F.explode(F.array(*[F.lit(g) for g in members])).alias("geo")).withColumn(
+        "_s", F.col("_found")[F.col("geo")]).select("geo", *key, "_s.*")
     present = F.coalesce(F.col("_present"), F.lit(0)).cast("int")
     valued = F.coalesce(F.col("_valued"), F.lit(0)).cast("int")
     return j.select(

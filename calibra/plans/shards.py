@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from calibra.session import fresh_dir
-from calibra.sources.shards import split_shards
-from calibra.sources.shards import union_shards as unite
+from calibra.sources.shards import write_united
 from calibra.sources.tables import load
 
 FLOW_SCHEMA = ("c_orig string, ind_ava string, c_dest string, ind_use string, OBS_VALUE double, "
@@ -17,10 +16,8 @@ SHARDS = (1, 2, 3)
 def union_shards(spark: SparkSession, data_dir: str, allow_partial: bool = False,
                  out_dir: str | None = None) -> DataFrame:
     """Unite shards 1 to 3 of ``io_flows`` and write the result partitioned by year."""
-    flows = load(spark, data_dir, "io_flows")
-    united = unite(split_shards(flows, SHARDS), allow_partial).hint("rebalance", "TIME_PERIOD")
-    out = out_dir or fresh_dir(spark, "io_flows_united")
-    united.write.mode("errorifexists").partitionBy("TIME_PERIOD").parquet(out)
+    out = out_dir or f"{fresh_dir(spark, 'io_flows_united')}/table"
+    write_united(load(spark, data_dir, "io_flows"), out, SHARDS, "TIME_PERIOD", allow_partial=allow_partial)
     return spark.read.schema(FLOW_SCHEMA).parquet(out).select(
         "TIME_PERIOD", "c_orig", "ind_ava", "c_dest", "ind_use", "OBS_VALUE")
 

@@ -40,7 +40,17 @@ def file_facts(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[str,
                 yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling function has just written itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move a folder to a name that isn't taken; false if another writer was first."""
     fs, p = _fs_path(spark, source)
-    return not exists(spark, target) and bool(fs.rename(p, _fs_path(spark, target)[1]))
+    to = _fs_path(spark, target)[1]
+    if fs.exists(to):
+        return False
+    fs.mkdirs(to.getParent())
+    return bool(fs.rename(p, to))

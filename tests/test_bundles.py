@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from calibra.operators.estimation import ar1, growth
 from calibra.plans import bundles, shards
-from calibra.sources.shards import PartialUnionError, union_shards
+from calibra.sources.shards import PartialUnionError, union_shards, write_united
 
 from helpers import duck, rows_of, same_rows
 
@@ -24,6 +24,20 @@ def test_union_refuses_partial(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "x"), (1, "x")]
 
 
+def test_united_shards_are_counted_while_they_are_written(spark, tmp_path):
+    flows = spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0), (2, "b", None)], "shard int, year string, v double")
+    with pytest.raises(PartialUnionError):
+        write_united(flows, f"{tmp_path}/all", (1, 2, 3), "year")
+    with pytest.raises(PartialUnionError):
+        write_united(flows, f"{tmp_path}/all", (1,), "year", allow_partial=True)
+    with pytest.raises(PartialUnionError):
+        write_united(flows.where("false"), f"{tmp_path}/all", (1, 2), "year", allow_partial=True)
+    assert not os.path.exists(f"{tmp_path}/all")
+    write_united(flows, f"{tmp_path}/all", (1, 2, 3), "year", allow_partial=True)
+    assert sorted(map(str, spark.read.parquet(f"{tmp_path}/all").collect())) == [
+        "Row(v=1.0, year='a')", "Row(v=1.0, year='a')", "Row(v=None, year='b')"]
+
+
 def test_union_job_matches(spark, sf001):
     same_rows(rows_of(shards.union_shards(spark, sf001)), duck(sf001, shards.UNION_SHARDS_SQL))
 
