@@ -4,7 +4,8 @@ The join is a sparse product of the document by n-gram matrix with its transpose
 on the sizes keep it small: two sets with a Jaccard similarity of t share one of their
 first (1 - t) n + 1 members in any common order, so only those columns are multiplied.
 Rare n-grams come first in that order, which keeps passages that many documents quote out
-of the product. Pairs that survive the bounds are counted exactly.
+of the product. Bitmaps of the sets then bound the overlap of each pair that is left, and
+only pairs that they can't rule out fetch their whole sets and are counted exactly.
 
 A column shared by many near copies would still yield a pair for every two of them. So
 each column first links its documents to one of them; after the linked ones are grouped,
@@ -101,13 +102,44 @@ def _set_id(members: np.ndarray) -> int:
     return int(w.mix(w.mix(members).sum(keepdims=True)).view(np.int64)[0])
 
 
+def _bitmap(members: np.ndarray) -> bytes:
+    """A bit for every remainder that the members leave, four to eight bits for each member."""
+    size = 1 << max(6, (4 * len(members) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[(members & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _similar_at_best(percent: int):
+    """The pairs whose bitmaps don't rule out that they are similar enough.
+
+    Each bit that only one set has stands for a member that the other one lacks, so the
+    bits bound the overlap from above.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = []
+            rows = (batch.column(c) for c in ("a_bits", "b_bits", "a_n", "b_n"))
+            for one, other, n, m in zip(*rows, strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (one, other))
+                while len(a) != len(b):  # the remainders for half as many bits
+                    a, b = (x[: len(x) // 2] | x[len(x) // 2 :] if len(x) > min(len(a), len(b)) else x for x in (a, b))
+                most.append(min(n.as_py() - int(np.bitwise_count(a & ~b).sum()), m.as_py() - int(np.bitwise_count(b & ~a).sum())))
+            total = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            keep = (100 + percent) * np.array(most, np.int64) >= percent * total
+            yield batch.select(["a", "b", "a_n", "b_n"]).filter(pa.array(keep))
+
+    return run
+
+
 def _measure_sets(size: int, classes: np.ndarray, percent: int):
-    """Per text: set size, set id, and the first members of sets not seen before in the task."""
+    """Per text: set size, set id, and the first members and the bitmap of sets not seen before in the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, ids, prefixes = [], [], []
+            sizes, ids, prefixes, bits = [], [], [], []
             for members in _sets(batch.column("text"), size, classes):
                 n = len(members)
                 node = _set_id(members) if n else None
@@ -117,10 +149,11 @@ def _measure_sets(size: int, classes: np.ndarray, percent: int):
                 sizes.append(n)
                 ids.append(node)
                 prefixes.append(members[: n - (percent * n + 99) // 100 + 1].view(np.int64) if new else None)
+                bits.append(_bitmap(members) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("slot"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["key", "slot", "n_shingles", "node", "prefix"],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                ["key", "slot", "n_shingles", "node", "prefix", "bits"],
             )
 
     return run
@@ -258,7 +291,8 @@ def group_similar(
     slot = F.xxhash64(F.col(key).cast("string"))
     slim = docs.select(F.col(key).alias("key"), slot.alias("slot"), F.col(text).alias("text"))
     classes = _rarity_classes(slim, "text", size)
-    schema = f"key {docs.schema[key].dataType.simpleString()}, slot bigint, n_shingles bigint, node bigint, prefix array<bigint>"
+    schema = f"key {docs.schema[key].dataType.simpleString()}, slot bigint, n_shingles bigint, node bigint, "
+    schema += "prefix array<bigint>, bits binary"
     measured = cut_lineage(slim.mapInArrow(_measure_sets(size, classes, percent), schema))
 
     columns = measured.where("prefix is not null").select(
@@ -273,7 +307,11 @@ def group_similar(
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, a_n, b_n) that are similar enough, counted over their whole sets."""
-        pairs = cut_lineage(pairs)
+        bits = measured.where("bits is not null").select("node", "bits").dropDuplicates(["node"])
+        marked = lambda name: bits.select(F.col("node").alias(name), F.col("bits").alias(f"{name}_bits"))
+        pairs = cut_lineage(pairs.join(marked("b"), "b").join(marked("a"), "a").mapInArrow(
+            _similar_at_best(percent), "a bigint, b bigint, a_n bigint, b_n bigint"
+        ))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         places = measured.where("prefix is not null").join(wanted, "node").groupBy("node").agg(F.min("slot").alias("slot"))
         path = fresh_dir(docs.sparkSession, "compared")  # written, so that Spark knows its size when it plans the join
