@@ -179,15 +179,13 @@ def audit_sources(
     all terms, and in a language without kept terms all sources differ by 0.
     """
     group = ["lang", "source"]
-    counted = count_terms(docs, text, lang, source)
-    by_lang = counted.groupBy("lang", "term").agg(F.sum("docs").alias("lang_docs"), F.sum("count").alias("lang_count"))
-    # a row without a term stands for each group
-    kept = by_lang.where((F.col("lang_docs") >= min_docs) | F.col("term").isNull()).drop("lang_docs")
-    same = (F.col("c.lang") == F.col("k.lang")) & F.col("c.term").eqNullSafe(F.col("k.term"))
-    rows = write_and_read(
-        counted.alias("c").join(kept.hint("shuffle_hash").alias("k"), same).select("c.lang", "source", "c.term", "count", "lang_count"),
-        "term_counts",
+    word = Window.partitionBy("lang", "term")  # at most a row for each source
+    counted = count_terms(docs, text, lang, source).select(
+        *group, "term", "count", F.sum("docs").over(word).alias("lang_docs"), F.sum("count").over(word).alias("lang_count")
     )
+    # a row without a term stands for each group
+    kept = counted.where((F.col("lang_docs") >= min_docs) | F.col("term").isNull())
+    rows = write_and_read(kept.drop("lang_docs"), "term_counts")
     terms = rows.where("term is not null")
     totals = terms.select("lang", "term", "lang_count").distinct().groupBy("lang").agg(
         F.count("*").alias("kept"), F.sum("lang_count").alias("lang_total")
