@@ -24,7 +24,7 @@ from calibra.sources.tables import load
 LETTERS = w.byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 COUNTS = "lang string, source string, term string, count bigint, docs bigint"
 #: Bytes of text whose terms are counted at a time.
-TEXT_BYTES = 6 << 20
+TEXT_BYTES = 3 << 20
 PARTS_PER_BILLION = 1_000_000_000
 #: Differences of terms and sources that a task holds at a time.
 CELLS = 1 << 21
