@@ -25,10 +25,16 @@ SECTIONS: tuple[str, ...] = (
     "K", "L", "M", "N", "O", "P", "Q", "R", "S",
 )
 
-# Sector codes of the policy model's results: the IO industries without the
-# household (T) and extraterritorial (U) activities, ranges written with "T".
-MODEL_SECTORS: tuple[str, ...] = tuple(
-    code.replace("-", "T") for code in INDUSTRIES if code not in ("T", "U")
+# The 62 sector codes of the policy model's results. It has no household (T) and
+# extraterritorial (U) activities.
+MODEL_SECTORS: tuple[str, ...] = (
+    "A01", "A02", "A03", "B", "C10T12", "C13T15", "C16", "C17", "C18", "C19",
+    "C20", "C21", "C22", "C23", "C24", "C25", "C26", "C27", "C28", "C29",
+    "C30", "C31_32", "C33", "D35", "E36", "E37T39", "F", "G45", "G46", "G47",
+    "H49", "H50", "H51", "H52", "H53", "I", "J58", "J59_60", "J61", "J62_63",
+    "K64", "K65", "K66", "L", "M69_70", "M71", "M72", "M73", "M74_75", "N77",
+    "N78", "N79", "N80T82", "O84", "P85", "Q86", "Q87_88", "R90T92", "R93", "S94",
+    "S95", "S96",
 )
 
 # Final-demand use codes of the IO tables and the variable each feeds.
