@@ -103,31 +103,29 @@ def _set_id(members: np.ndarray) -> int:
 
 
 def _bitmap(members: np.ndarray) -> bytes:
-    """A bit for every remainder that the members leave, four to eight bits for each member."""
-    size = 1 << max(6, (4 * len(members) - 1).bit_length())
-    bits = np.zeros(size, bool)
-    bits[(members & np.uint64(size - 1)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+    """For every remainder whether an odd number of members leave it; one or two bits for each member."""
+    size = 1 << max(6, (len(members) - 1).bit_length())
+    counts = np.bincount((members & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
 def _similar_at_best(percent: int):
     """The pairs whose bitmaps don't rule out that they are similar enough.
 
-    Each bit that only one set has stands for a member that the other one lacks, so the
-    bits bound the overlap from above.
+    Each bit in which two sets differ stands for a member that only one of them has, so
+    the bits bound the overlap from above.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            most = []
-            rows = (batch.column(c) for c in ("a_bits", "b_bits", "a_n", "b_n"))
-            for one, other, n, m in zip(*rows, strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (one, other))
-                while len(a) != len(b):  # the remainders for half as many bits
-                    a, b = (x[: len(x) // 2] | x[len(x) // 2 :] if len(x) > min(len(a), len(b)) else x for x in (a, b))
-                most.append(min(n.as_py() - int(np.bitwise_count(a & ~b).sum()), m.as_py() - int(np.bitwise_count(b & ~a).sum())))
+            differ = []
+            for one, other in zip(batch.column("a_bits"), batch.column("b_bits"), strict=True):
+                a, b = sorted((np.frombuffer(x.as_buffer(), np.uint8) for x in (one, other)), key=len)
+                while len(b) > len(a):  # the remainders for half as many bits
+                    b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+                differ.append(int(np.bitwise_count(a ^ b).sum()))
             total = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
-            keep = (100 + percent) * np.array(most, np.int64) >= percent * total
+            keep = (100 + percent) * np.array(differ, np.int64) <= (100 - percent) * total
             yield batch.select(["a", "b", "a_n", "b_n"]).filter(pa.array(keep))
 
     return run
@@ -160,19 +158,24 @@ def _measure_sets(size: int, classes: np.ndarray, percent: int):
 
 
 def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by column, those whose column holds several, each with its column's first row."""
+    """Of rows sorted by column and set, those whose column holds several sets, each with its column's first one.
+
+    A set that several tasks have sent stays once.
+    """
     names = ["gram", "node", "n", "place", "lead", "lead_n"]
     held: list[np.ndarray] | None = None  # the last row so far, its lead, and whether it has company
     company = False
     for batch in batches:
         if not batch.num_rows:
             continue
-        gram, node, n, place = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        gram, node, n, place = (batch.column(c).to_numpy(zero_copy_only=False) for c in names[:4])
         lead, lead_n = node.copy(), n.copy()
         if held is not None:
             gram, node, n, place, lead, lead_n = (
                 np.append(a, b) for a, b in zip(held, (gram, node, n, place, lead, lead_n), strict=True)
             )
+        other = np.append(True, (gram[1:] != gram[:-1]) | (node[1:] != node[:-1]))
+        gram, node, n, place, lead, lead_n = (x[other] for x in (gram, node, n, place, lead, lead_n))
         new = np.append(True, gram[1:] != gram[:-1])
         first = np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))
         lead, lead_n = lead[first], lead_n[first]
@@ -297,7 +300,7 @@ def group_similar(
 
     columns = measured.where("prefix is not null").select(
         F.posexplode("prefix").alias("place", "gram"), "node", F.col("n_shingles").alias("n")
-    ).select("gram", "node", "n", F.col("place").cast("bigint").alias("place"))
+    ).select("gram", F.col("place").cast("bigint").alias("place"), "node", "n")  # what changes by row, then what repeats
     shared = cut_lineage(
         columns.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(
             _shared_columns, "gram bigint, node bigint, n bigint, place bigint, lead bigint, lead_n bigint"
@@ -339,7 +342,7 @@ def group_similar(
     first_links = cut_lineage(links(stars))
     groups = cut_lineage(connected(first_links))
 
-    grouped = shared.select("gram", "node", "n", "place").distinct().join(groups, "node", "left").select(
+    grouped = shared.select("gram", "node", "n", "place").join(groups, "node", "left").select(
         "gram", F.coalesce("group", "node").alias("group"), "node", "n", "place"
     )
     mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
@@ -352,8 +355,7 @@ def group_similar(
     )
     most = F.col("common") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place")) - 1
     possible = counted.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n")))
-    more_links = links(possible.select("a", "b", "a_n", "b_n"))
-    groups = connected(more_links.union(groups.select("node", "group")))
+    groups = connected(links(possible.select("a", "b", "a_n", "b_n")).union(groups.select("node", "group")))
 
     nodes = measured.where("node is not null").groupBy("node").agg(F.min("key").alias("first_key"))
     nodes = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
