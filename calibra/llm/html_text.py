@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -53,10 +55,14 @@ _ENDS_P = BLOCKS - {"html", "body", "li", "dd", "dt", "tr", "caption", "option"}
 _SCOPE = frozenset("html table td th caption button object".split())
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)"
+    # quotes count only where a value begins
+    r"(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+)>|<[!?/][^>]*>",
     re.S,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+#: Lists and tables nested deeper than this are shown as plain blocks.
+MAX_LAYOUT_DEPTH = 100
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -89,11 +95,18 @@ def parse(page: str) -> Element:
     """The element tree of a page, with left-out end tags supplied."""
     root = Element("html")
     stack, place = [root], 0
+    opened: Counter[str] = Counter()  # saves searches through deep stacks
+
+    def cut(depth: int) -> None:
+        opened.subtract(e.name for e in stack[depth:])
+        del stack[depth:]
 
     def close(names: frozenset[str], within: frozenset[str]) -> None:
+        if not any(opened[name] for name in names):
+            return None
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].name in names:
-                del stack[depth:]
+                cut(depth)
                 return close(names, within)
             if stack[depth].name in within:
                 return None
@@ -102,7 +115,7 @@ def parse(page: str) -> Element:
     def add_text(text: str) -> None:
         if text:
             if stack[-1].name == "head" and text.strip(" \t\n\r\f"):
-                stack.pop()
+                cut(len(stack) - 1)
             stack[-1].children.append(html.unescape(text))
 
     while m := _TOKEN.search(page, place):
@@ -112,15 +125,15 @@ def parse(page: str) -> Element:
         if not name or name == "html":
             continue
         if m["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[name] else ():
                 if stack[depth].name == name:
-                    del stack[depth:]
+                    cut(depth)
                     break
                 if stack[depth].name in ("td", "th", "table") and name not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break
             continue
         if stack[-1].name == "head" and name not in IN_HEAD:
-            stack.pop()
+            cut(len(stack) - 1)
         if name in ENDS:
             close(*ENDS[name])
         if name in _ENDS_P:
@@ -132,8 +145,9 @@ def parse(page: str) -> Element:
             if name == "textarea":
                 element.children.append(html.unescape(page[place : end.start() if end else len(page)]))
             place = end.end() if end else len(page)
-        elif name not in VOID and not m["rest"].endswith("/") or name in BLOCKS - VOID:
+        elif name not in VOID and not (name in ("svg", "math") and m["rest"].endswith("/")):
             stack.append(element)
+            opened[name] += 1
     add_text(page[place:])
     return root
 
@@ -180,12 +194,19 @@ class _Lines:
         return self.lines
 
 
-def _table(table: Element) -> list[str]:
+def _span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell covers, within the limits of HTML."""
+    value = (cell.attribute(name) or "").strip()
+    return min(int(value[:6]), most) if value.isascii() and value.isdecimal() else 1
+
+
+def _table(table: Element, depth: int) -> list[str]:
     """Rows of a table as lines, with the columns aligned by padding."""
     before: list[str] = []
-    rows: list[list[list[str]]] = []
+    rows: list[dict[int, list[str]]] = []  # the cells that begin in each column
+    taken: dict[int, int] = {}  # the last row that a cell from above covers in a column
+    column = 0
     todo = list(reversed(table.children))
-    row: list[list[str]] | None = None
     while todo:
         part = todo.pop()
         if isinstance(part, str):
@@ -195,30 +216,40 @@ def _table(table: Element) -> list[str]:
         elif part.name in ("thead", "tbody", "tfoot"):
             todo += reversed(part.children)
         elif part.name == "tr":
-            rows.append(row := [])
+            rows.append({})
+            column = 0
             todo += reversed(part.children)
         elif part.name in _CELLS:
-            if row is None:
-                rows.append(row := [])
-            row.append(_render(part))
-            span = part.attribute("colspan") or ""
-            row += [[] for _ in range(min(int(span), 100) - 1 if span.isdecimal() and len(span) < 5 else 0)]
+            if not rows:
+                rows.append({})
+            while taken.get(column, -1) >= len(rows) - 1:
+                column += 1
+            rows[-1][column] = _render(part, depth)
+            width, height = max(1, _span(part, "colspan", 1000)), _span(part, "rowspan", 65534) or 65534
+            if height > 1:
+                taken |= dict.fromkeys(range(column, column + width), len(rows) + height - 2)
+            column += width
         else:
-            before += _render(part)
-    widths = [0] * max((len(r) for r in rows), default=0)
-    for r in rows:
-        for i, cell in enumerate(r):
-            widths[i] = max([widths[i], *map(len, cell)])
+            before += _render(part, depth)
+    widths: dict[int, int] = {}
+    for row in rows:
+        for i, cell in row.items():
+            widths[i] = max([widths.get(i, 0), *map(len, cell)])
+    columns = sorted(widths)
     lines = before
-    for r in rows:
-        for k in range(max((len(c) for c in r), default=0)):
-            cells = ((c[k] if k < len(c) else "").ljust(width) for c, width in zip(r, widths, strict=False))
+    for row in rows:
+        shown = columns[: bisect_right(columns, max(row, default=-1))]
+        for k in range(max(map(len, row.values()), default=0)):
+            cells = ((row[i][k] if i in row and k < len(row[i]) else "").ljust(widths[i]) for i in shown)
             lines.append("  ".join(cells).rstrip(" "))
     return lines
 
 
-def _render(root: Element) -> list[str]:
-    """The visible lines below an element. An explicit stack bears any depth of nesting."""
+def _render(root: Element, depth: int = 0) -> list[str]:
+    """The visible lines below an element that stands in ``depth`` lists and tables.
+
+    An explicit stack bears any depth of nesting.
+    """
     out = _Lines()
     todo: list[tuple[Element | str | None, Element, bool]] = [(c, root, False) for c in reversed(root.children)]
     while todo:
@@ -235,14 +266,14 @@ def _render(root: Element) -> list[str]:
             out.end_line(always=True)
         elif node.name == "img":
             out.write(node.attribute("alt") or "")
-        elif node.name in ("table", "ul", "ol", "menu"):
-            inner = _table(node) if node.name == "table" else _list(node)
+        elif node.name in ("table", "ul", "ol", "menu") and depth < MAX_LAYOUT_DEPTH:
+            inner = (_table if node.name == "table" else _list)(node, depth + 1)
             nested = parent.name in ("li", "td", "th")
             out.end_line() if nested else out.gap()
             out.lines += inner
             if not nested:
                 out.gap()
-        elif node.name in BLOCKS:
+        elif node.name in BLOCKS or node.name in _CELLS:
             out.gap() if node.name in SPACED else out.end_line()
             todo.append((None, node, False))
             todo += [(c, node, pre or node.name == "pre") for c in reversed(node.children)]
@@ -251,7 +282,7 @@ def _render(root: Element) -> list[str]:
     return out.finish()
 
 
-def _list(element: Element) -> list[str]:
+def _list(element: Element, depth: int) -> list[str]:
     """Items with a marker, their further lines indented below the text."""
     lines: list[str] = []
     number = int(start) if (start := element.attribute("start") or "1").isdecimal() and len(start) < 10 else 1
@@ -261,17 +292,14 @@ def _list(element: Element) -> list[str]:
         elif child.visible():
             marker = "" if child.name != "li" else f"{number}. " if element.name == "ol" else "- "
             number += child.name == "li"
-            inner = _render(child) if child.name == "li" else _render(Element("div", "", [child]))
+            inner = _render(child if child.name == "li" else Element("div", "", [child]), depth)
             lines += [(" " * len(marker) if i else marker) + line for i, line in enumerate(inner)]
     return lines
 
 
 def render(page: str | None) -> str:
     """Text that a reader of the page sees; empty for NULL and for pages without any."""
-    try:
-        return "\n".join(_render(parse(page or "")))
-    except RecursionError:  # lists or tables nested hundreds deep: their text without layout
-        return _SPACE.sub(" ", html.unescape(_TOKEN.sub(" ", page or ""))).strip(" ")
+    return "\n".join(_render(parse(page or "")))
 
 
 def extract_text(pages: DataFrame, source: str = "html", result: str = "text") -> DataFrame:

@@ -61,16 +61,28 @@ def mix_sources(
     replaced.
     """
     names = docs.columns if keep is None else keep
+    own = [n for n in names if n.lower() not in ("size", "source_size", "target", "copies")]
+    placed = _lay_out(docs, own, key, text, source, seed, bucket_rows, slim_rows=keep is not None)
+    return placed.select("document.*", "size", "source_size", "target", "copies")
+
+
+def _lay_out(
+    docs: DataFrame, names: list[str], key: str, text: str, source: str, seed: int, bucket_rows: int, slim_rows: bool
+) -> DataFrame:
+    """The columns ``names`` of each row packed as ``document``, beside what the mix does with it.
+
+    With ``slim_rows`` they are written once; otherwise the texts are read a second time.
+    """
     packed = docs.select(
-        F.struct(*(n for n in names if n not in ("size", "source_size", "target", "copies"))).alias("document"),
+        F.struct(*names).alias("document"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("place"),
     )
     # large sources are laid out in buckets of bounded size, one after another
-    slim = packed.select("source", "size", "place") if keep is None else packed
-    slim = cut_lineage(slim) if keep is not None else slim
-    packed = slim if keep is not None else packed
+    slim = packed = cut_lineage(packed) if slim_rows else packed
+    if not slim_rows:
+        slim = packed.select("source", "size", "place")
     n_buckets = max(1, slim.count() // bucket_rows)
     bucket = F.pmod("place", F.lit(n_buckets)).cast("int")
     buckets = cut_lineage(
@@ -89,7 +101,7 @@ def mix_sources(
     inside = Window.partitionBy("source", "bucket").orderBy("size", "place")
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     start = (F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 20)) + 0.5) / (1 << 20)
-    placed = (
+    return (
         packed.withColumn("bucket", bucket).withColumn("row", F.row_number().over(inside))
         .join(
             offsets,
@@ -98,13 +110,20 @@ def mix_sources(
         .withColumn("row", F.col("row") + F.col("rows_before"))
         .withColumn("copies", F.floor(expected * F.col("row") + start) - F.floor(expected * (F.col("row") - 1) + start))
     )
-    return placed.select("document.*", "size", "source_size", "target", "copies")
 
 
-def draw_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mixed corpus: every document as often as it was drawn, numbered in ``copy`` from 1."""
-    mixed = mix_sources(docs, key, text, source).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+def draw_mix(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17,
+    bucket_rows: int = 50_000,
+) -> DataFrame:
+    """The mixed corpus: every document as often as it was drawn, numbered in ``copy`` from 1.
+
+    All columns of ``docs`` keep their values, whatever their names; only an input column
+    named ``copy`` is replaced.
+    """
+    own = [n for n in docs.columns if n.lower() != "copy"]
+    drawn = _lay_out(docs, own, key, text, source, seed, bucket_rows, slim_rows=False).where("copies > 0")
+    return drawn.select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

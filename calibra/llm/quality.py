@@ -24,7 +24,8 @@ LETTERS = w.byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "n_lines bigint, n_upper bigint, n_letters bigint, n_plain_words bigint"
+    "n_lines bigint, n_upper bigint, n_letters bigint, n_plain_words bigint, "
+    "n_wide bigint"
 )
 
 
@@ -77,6 +78,7 @@ def _measure_block(texts: w.Texts) -> np.ndarray:
             words.counts, texts.per_text(begins & w.SPACED[data]), texts.per_text(SYMBOLS[data]),
             repeated_lines, repeats, lines, texts.per_text(UPPER[data]), texts.per_text(LETTERS[data] & begins),
             np.bincount(text[plain], minlength=len(texts)),
+            texts.per_text(data >= 0xE0),  # code points of scripts that seldom part words by spaces
         ],
         axis=1,
     )
@@ -106,14 +108,17 @@ class Rule:
 
 
 def standard_rules() -> list[Rule]:
-    """Rules on shares of a text's words, lines and letters."""
+    """Rules on shares of a text's words, lines and letters.
+
+    The length of words says nothing in scripts such as Chinese or Thai, so that rule abstains there.
+    """
     of = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
     return [
         Rule("symbols", of("n_symbols", "n_words"), (0, 0.05), (0, 0.1)),
         Rule("repeated_words", of("n_repeat_words", "n_words"), (0, 0.2), (0, 0.3)),
         Rule("repeated_lines", of("n_dup_lines", "n_lines"), (0, 0.2), (0, 0.4)),
         Rule("capitals", of("n_upper", "n_letters"), (0, 0.15), (0, 0.3)),
-        Rule("word_length", of("word_chars", "n_words"), (3, 10), (2, 14)),
+        Rule("word_length", F.when(2 * F.col("n_wide") <= F.col("n_letters"), of("word_chars", "n_words")), (3, 10), (2, 14)),
         Rule("plain_words", of("n_plain_words", "n_words"), (0.8, 1), (0.6, 1)),
     ]
 

@@ -370,10 +370,14 @@ def group_similar(
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without near copies: of each group the document with the smallest key stays.
 
-    Of rows that repeat that document one stays; documents without a key stay as they are.
+    Rows are judged one by one, so where two share a key, a near copy does not take the
+    other with it. Rows without a key come after all others. Of rows that repeat key and
+    text one stays. Texts without words are copies of nothing.
     """
-    others = group_similar(docs, key, text).where(F.col("component_id") != F.col(key)).select(key).distinct()
-    return docs.join(others, key, "left_anti").dropDuplicates([key, text])
+    mark = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("name"), F.xxhash64(text).alias("content"))
+    packed = docs.select(F.struct(*docs.columns).alias("document"), mark.alias("mark"), F.col(text).alias("text"))
+    others = group_similar(packed, "mark").where("component_id != mark").select("mark").distinct()
+    return packed.drop("text").join(others, "mark", "left_anti").dropDuplicates(["mark"]).select("document.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

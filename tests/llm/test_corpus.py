@@ -80,6 +80,20 @@ def plain_rest(texts: list[str | None], length: int) -> list[tuple[int, bytes]]:
     return [(sum(g), bytes(b for b, out in zip(body, g, strict=True) if not out)) for body, g in zip(bodies, gone, strict=True)]
 
 
+def test_near_copies_go_row_by_row(spark):
+    pick = random.Random(8)
+    body = lambda: " ".join(f"w{pick.randrange(10**6)}" for _ in range(60))
+    one, other, third = body(), body(), body()
+    rows = [(1, one), (2, one + " more"), (2, other), (2, other), (None, third), (None, third + " more"), (None, one), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id bigint, text string, mark string")
+    kept = similarity.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and {r.mark for r in kept.collect()} == {"own"}
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert len(found) == 5 and {(1, one), (2, other), (5, None), (6, "")} <= set(found)
+    assert [r for r in found if r[0] is None and r[1].startswith(third)]
+    assert similarity.keep_one_of_each(docs.limit(0)).count() == 0
+
+
 def test_repeated_strings_are_removed(spark):
     pick = random.Random(8)
     fill = lambda n: "".join(pick.choices("abcdé fgh", k=n))
@@ -218,3 +232,15 @@ def test_sources_reach_their_targets(spark):
     frame = mixing.draw_mix(docs)
     assert frame.count() > 0 and set(docs.columns) <= set(frame.columns)
     assert sorted(frame.collect(), key=str) == sorted(mixing.draw_mix(docs.repartition(7)).collect(), key=str)
+
+
+def test_columns_of_the_mix_may_have_any_name(spark):
+    rows = [(i, "w " * (i % 9), "ab"[i % 2], f"own {i}", -1, "t", "s", 7) for i in range(200)]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string, size string, copy int, target string, source_size string, copies int"
+    )
+    drawn = mixing.draw_mix(docs)
+    assert sorted(drawn.columns) == sorted(docs.columns)
+    found = drawn.collect()
+    assert found and all((r["size"], r["target"], r["source_size"], r["copies"]) == (f"own {r.doc_id}", "t", "s", 7) for r in found)
+    assert {r["copy"] for r in found} <= {1, 2}

@@ -75,6 +75,14 @@ def test_one_telling_fault_outweighs_rules_that_see_none():
     assert start + praise.sum() > 0 > start + blame[0] + praise[1:].sum()
 
 
+def test_long_words_of_scripts_without_spaces_are_no_fault(spark):
+    pick = random.Random(6)
+    phrases = lambda: " ".join("".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(pick.randrange(15, 25))) for _ in range(80))
+    latin = lambda: " ".join("".join(pick.choices("aeiourstn", k=pick.randrange(3, 8))) for _ in range(80))
+    docs = spark.createDataFrame([(i, phrases() if i < 3 else latin()) for i in range(60)], "doc_id int, text string")
+    assert quality.keep_good(docs).count() == 60
+
+
 def test_quality_of_a_table(spark):
     pick = random.Random(5)
     prose = lambda: " ".join("".join(pick.choices("aeiourstn", k=pick.randrange(3, 8))) for _ in range(80))
@@ -150,6 +158,11 @@ def test_toxicity_on_held_out_texts(spark):
     ("<table><tr><th>name<th>n<tr><td>apple<td>3</table>", "name   n\napple  3"),
     ("a<br>b<pre>  x\n y</pre>", "a\nb\n\n  x\n y"),
     ("</div></p>stray<", "stray<"),
+    ("<a href=x title=don't>Hello</a> <p>world it's <b>fine</b></p>", "Hello\n\nworld it's fine"),
+    ("<a href=\"a>b\" title = 'c>d'>one</a><p title=\"open>two</p>", "one\n\ntwo"),
+    ("<span hidden/>secret</span>seen<svg/> after", "seen after"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><th colspan=2>head<th>x<tr><td>1<td>2<td>3</table>", "head     x\n1     2  3"),
 ])
 def test_page_text(page, text):
     assert html_text.render(page) == text
@@ -163,3 +176,9 @@ def test_an_open_head_ends_where_the_body_begins(rest):
 def test_deeply_nested_pages_keep_their_text():
     assert "deep" in html_text.render("<div>" * 20_000 + "deep")
     assert "deep" in html_text.render("<ul><li>" * 3000 + "deep")
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<ul><li>", "<table><tr><td>"])
+def test_deeply_nested_pages_hide_what_is_hidden(tag):
+    page = tag * 3000 + "<script>var secret=1</script><style>p{}</style><span hidden>HIDDEN</span> deep"
+    assert html_text.render(page).split() == ["-"] * (100 if "li" in tag else 0) + ["deep"]
