@@ -8,8 +8,10 @@ of the product. Bitmaps of the sets then bound the overlap of each pair that is
 only pairs that they can't rule out fetch their whole sets and are counted exactly.
 
 A column shared by many near copies would still yield a pair for every two of them. So
-each column first links its documents to one of them; after the linked ones are grouped,
-only pairs across groups remain to be tested. No link between groups is lost.
+each column first links its documents to one of them, and those that are too far from it
+to the closest neighbour it has found, which tends to be the text all were made from. After
+the linked ones are grouped, only pairs across groups remain to be tested, each where the
+columns common to both begin. No link between groups is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibra.llm import words as w
@@ -27,6 +29,7 @@ from calibra.sources.tables import load
 
 SKETCH_BITS, SLICES = 19, 16
 PAIR_BLOCK = 1 << 18
+SHORT_BITS = 256
 
 
 def _hashes(texts: w.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +105,9 @@ def _set_id(members: np.ndarray) -> int:
     return int(w.mix(w.mix(members).sum(keepdims=True)).view(np.int64)[0])
 
 
-def _bitmap(members: np.ndarray) -> bytes:
-    """For every remainder whether an odd number of members leave it; one or two bits for each member."""
-    size = 1 << max(6, (len(members) - 1).bit_length())
+def _bitmap(members: np.ndarray, size: int = 0) -> bytes:
+    """For every remainder whether an odd number of members leave it; by default one or two bits for each member."""
+    size = size or 1 << max(6, (len(members) - 1).bit_length())
     counts = np.bincount((members & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
@@ -132,12 +135,12 @@ def _similar_at_best(percent: int):
 
 
 def _measure_sets(size: int, classes: np.ndarray, percent: int):
-    """Per text: set size, set id, and the first members and the bitmap of sets not seen before in the task."""
+    """Per text: set size, set id, and the first members and the bitmaps of sets not seen before in the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, ids, prefixes, bits = [], [], [], []
+            sizes, ids, prefixes, bits, short = [], [], [], [], []
             for members in _sets(batch.column("text"), size, classes):
                 n = len(members)
                 node = _set_id(members) if n else None
@@ -148,10 +151,12 @@ def _measure_sets(size: int, classes: np.ndarray, percent: int):
                 ids.append(node)
                 prefixes.append(members[: n - (percent * n + 99) // 100 + 1].view(np.int64) if new else None)
                 bits.append(_bitmap(members) if new else None)
+                short.append(np.frombuffer(_bitmap(members, SHORT_BITS), np.int64) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("slot"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                ["key", "slot", "n_shingles", "node", "prefix", "bits"],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary()),
+                 pa.array(short, pa.list_(pa.int64()))],
+                ["key", "slot", "n_shingles", "node", "prefix", "bits", "short_bits"],
             )
 
     return run
@@ -195,8 +200,10 @@ def _pairs_across(percent: int):
 
     Two similar sets share at least ``least`` members, so their first common one stands
     that far from the end of both. Columns behind that place are left out for a pair.
+    So are pairs whose short bitmaps differ in too many bits, before they take up any space.
+    Two sets that also share their column before this one (``before``) are a pair there.
     """
-    names = ["a", "b", "a_n", "b_n", "a_place", "b_place"]
+    names = ["a", "b", "a_n", "b_n"]
 
     def pairs(gram: np.ndarray, group: np.ndarray, *rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         new = np.append(True, (gram[1:] != gram[:-1]) | (group[1:] != group[:-1]))
@@ -204,6 +211,7 @@ def _pairs_across(percent: int):
         begin = np.searchsorted(run, run, "right")
         counts = np.searchsorted(gram, gram, "right") - begin
         total = np.cumsum(counts)
+        bits = [x.view(np.uint64) for x in rows[4:]]  # signed numbers are counted without their sign
         i = 0
         while i < len(gram):
             j = max(i + 1, int(np.searchsorted(total, total[i] - counts[i] + PAIR_BLOCK, "right")))
@@ -212,13 +220,17 @@ def _pairs_across(percent: int):
             other = np.arange(len(one)) + np.repeat(begin[i:j] - np.cumsum(size) + size, size)
             n = rows[1]
             least = (percent * (n[one] + n[other]) + 99 + percent) // (100 + percent)
-            place = rows[2]
+            place, before = rows[2:4]
             fits = (place[one] + least <= n[one]) & (place[other] + least <= n[other])
+            fits &= (before[one] != before[other]) | (before[one] == gram[one])
+            one, other = one[fits], other[fits]
+            differ = sum(np.bitwise_count(x[one] ^ x[other]).astype(np.int64) for x in bits)
+            fits = (100 + percent) * differ <= (100 - percent) * (n[one] + n[other])
             one, other = one[fits], other[fits]
             if len(one):
                 swap = rows[0][one] > rows[0][other]
                 a, b = np.where(swap, other, one), np.where(swap, one, other)
-                yield pa.RecordBatch.from_arrays([pa.array(x[side]) for x in rows for side in (a, b)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x[side]) for x in rows[:2] for side in (a, b)], names)
             i = j
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +307,7 @@ def group_similar(
     slim = docs.select(F.col(key).alias("key"), slot.alias("slot"), F.col(text).alias("text"))
     classes = _rarity_classes(slim, "text", size)
     schema = f"key {docs.schema[key].dataType.simpleString()}, slot bigint, n_shingles bigint, node bigint, "
-    schema += "prefix array<bigint>, bits binary"
+    schema += "prefix array<bigint>, bits binary, short_bits array<bigint>"
     measured = cut_lineage(slim.mapInArrow(_measure_sets(size, classes, percent), schema))
 
     columns = measured.where("prefix is not null").select(
@@ -309,7 +321,7 @@ def group_similar(
     fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b, a_n, b_n) that are similar enough, counted over their whole sets."""
+        """The pairs (a, b, a_n, b_n) that are similar enough, with their ``share`` counted over their whole sets."""
         bits = measured.where("bits is not null").select("node", "bits").dropDuplicates(["node"])
         marked = lambda name: bits.select(F.col("node").alias(name), F.col("bits").alias(f"{name}_bits"))
         pairs = cut_lineage(pairs.join(marked("b"), "b").join(marked("a"), "a").mapInArrow(
@@ -334,28 +346,33 @@ def group_similar(
         counted = pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(
             _count_overlap, "a bigint, b bigint, a_n bigint, b_n bigint, common bigint"
         )
-        return counted.where(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common"))).select("a", "b").distinct()
+        union = F.col("a_n") + F.col("b_n") - F.col("common")
+        return counted.where(100 * F.col("common") >= percent * union).select(
+            "a", "b", "b_n", (F.col("common") / union).alias("share")
+        ).distinct()
 
     stars = shared.where((F.col("node") != F.col("lead")) & fits("n", "lead_n")).select(
         F.col("lead").alias("a"), F.col("node").alias("b"), F.col("lead_n").alias("a_n"), F.col("n").alias("b_n")
     ).distinct()
-    first_links = cut_lineage(links(stars))
-    groups = cut_lineage(connected(first_links))
-
-    grouped = shared.select("gram", "node", "n", "place").join(groups, "node", "left").select(
-        "gram", F.coalesce("group", "node").alias("group"), "node", "n", "place"
-    )
-    mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    across = grouped.join(mixed.select("gram"), "gram", "left_semi").repartition("gram").sortWithinPartitions("gram", "group")
-    # columns behind the last common one bound what a pair can still share
-    counted = across.mapInArrow(
-        _pairs_across(percent), "a bigint, b bigint, a_n bigint, b_n bigint, a_place bigint, b_place bigint"
-    ).groupBy("a", "b", "a_n", "b_n").agg(
-        F.count("*").alias("common"), F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place")
-    )
-    most = F.col("common") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place")) - 1
-    possible = counted.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n")))
-    groups = connected(links(possible.select("a", "b", "a_n", "b_n")).union(groups.select("node", "group")))
+    found = cut_lineage(links(stars))
+    # copies edited in different places are closest to what they were made from, which is close to all of them
+    middle = found.groupBy("a").agg(F.max_by(F.struct("b", "b_n"), F.struct("share", "b")).alias("middle"))
+    others = stars.join(found, ["a", "b"], "left_anti").join(middle, "a").select(
+        F.col("middle.b").alias("a"), "b", F.col("middle.b_n").alias("a_n"), "b_n"
+    ).where((F.col("a") != F.col("b")) & fits("a_n", "b_n")).distinct()
+    groups = cut_lineage(connected(found.select("a", "b").union(links(others).select("a", "b"))))
+
+    marks = [f"bits_{i}" for i in range(SHORT_BITS // 64)]
+    nodes = measured.where("short_bits is not null").select("node", "short_bits").dropDuplicates(["node"])
+    before = F.lag("gram").over(Window.partitionBy("node").orderBy("place"))
+    columns = shared.select("gram", "node", "n", "place", F.coalesce(before, "gram").alias("before"))
+    across = columns.join(nodes.join(groups, "node", "left"), "node").select(
+        "gram", F.coalesce("group", "node").alias("group"), "node", "n", "place", "before",
+        *(F.col("short_bits")[i].alias(name) for i, name in enumerate(marks)),
+    ).repartition("gram").sortWithinPartitions("gram", "group")
+    possible = across.mapInArrow(_pairs_across(percent), "a bigint, b bigint, a_n bigint, b_n bigint").distinct()
+    last = links(possible).select("a", "b")
+    groups = connected(last.union(groups.select("node", "group")))
 
     nodes = measured.where("node is not null").groupBy("node").agg(F.min("key").alias("first_key"))
     nodes = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

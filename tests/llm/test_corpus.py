@@ -66,6 +66,29 @@ def test_groups_of_near_copies(spark):
     assert similarity.group_similar(docs.limit(0)).count() == 0
 
 
+def test_pairs_grow_with_the_copies_not_with_their_square(spark, monkeypatch):
+    pick = random.Random(4)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(150)]
+    texts = [" ".join(base)]
+    for i in range(400):
+        copy = list(base)
+        for k in pick.sample(range(150), 1 + i % 3):
+            copy[k] = f"edit{i}x{k}"
+        texts.append(" ".join(copy))
+    compared, save = [], similarity.cut_lineage
+
+    def counted(df):
+        saved = save(df)
+        if saved.columns[:2] == ["a", "b"]:
+            compared.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(similarity, "cut_lineage", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in similarity.group_similar(docs).collect()} == {0}
+    assert max(compared) <= 10 * len(texts)
+
+
 def plain_rest(texts: list[str | None], length: int) -> list[tuple[int, bytes]]:
     bodies = [(t or "").encode() for t in texts]
     places = defaultdict(list)
