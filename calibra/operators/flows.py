@@ -284,15 +284,41 @@ def io_cube_dense(flows: DataFrame, members: Sequence[str],
     )
 
 
+# Rows that a task of ``count_copies`` should hold, and the most parts to deal rows out to:
+# beyond 200, Spark's default, a task holds its rows in memory to sort them by part.
+ROWS_PER_PART, MOST_PARTS = 500_000, 200
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies as ``name``.
+
+    An aggregate over all columns would first hold the distinct rows of a whole
+    file split in each task. Here rows are dealt out by their hash first, to as
+    many parts as their number asks for, so a task holds its part only. Rows
+    with very many copies would all go to one part; a sketch finds them, and
+    they are counted where they are read.
+    """
+    hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    found = hashed.agg(F.count(F.lit(1)).alias("n"), F.expr("approx_top_k(_row, 1000, 10000)").alias("top")).first()
+    often = [t["item"] for t in found["top"] if t["count"] > max(ROWS_PER_PART // 5, found["n"] // 1000)]
+    parts = min(MOST_PARTS, found["n"] // ROWS_PER_PART + 1)
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy("_row", *rows.columns).agg(F.count(F.lit(1)).alias(name)).drop("_row")
+
+    if not often:
+        return counted(hashed.repartition(parts, "_row"))
+    many = F.col("_row").isin(often)
+    return counted(hashed.where(~many).repartition(parts, "_row")).unionByName(counted(hashed.where(many)))
+
+
 def io_flows_quality(flows: DataFrame) -> DataFrame:
     """Suspect-row counts per year and shard: NULL origins and values, codes
     that differ from their upper-cased trimmed form, exact repeats, negatives.
 
-    One scan: a hash aggregate over all columns counts each distinct row's
-    copies (its map-side combine collapses copies, so a group of copies holding
-    a large share of the table costs no single task); the per-row tests are
-    functions of those columns, so the second aggregate weights them by the
-    copies. Repeats are rows minus distinct rows.
+    Repeats are rows minus distinct rows. Nearly all rows are distinct, so
+    ``count_copies`` deals them out before it counts; the per-row tests are
+    functions of the columns, so the second aggregate weights them by the copies.
     """
     def odd(col: str) -> Column:
         c = F.col(col)
@@ -301,8 +327,7 @@ def io_flows_quality(flows: DataFrame) -> DataFrame:
     def copies_where(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
 
-    distinct = flows.groupBy(*flows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    counts = distinct.groupBy("TIME_PERIOD", "shard").agg(
+    counts = count_copies(flows, "_copies").groupBy("TIME_PERIOD", "shard").agg(
         F.sum("_copies").alias("rows"),
         copies_where(F.col("c_orig").isNull()).alias("null_origin"),
         copies_where(F.col("OBS_VALUE").isNull()).alias("null_value"),

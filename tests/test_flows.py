@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -137,3 +139,32 @@ def test_io_outputs_equal_the_six_aggregates(spark, sf001):
     got = ops.io_outputs(flows, codes)
     assert got.columns == list(ops.IO_OUTPUT_COLUMNS)
     same_rows(rows_of(got), rows_of(want), rel=0.0, abs_=0.0)
+
+
+def _odd_rows(spark):
+    """Made-up flows with repeats, NULLs, NaN and both zeros."""
+    rows = [("2015", "AUT", "F", "USA", "F", 1.0)] * 60 + [("2015", "AUT", "F", "USA", "F", 2.0)] * 3
+    rows += [("2015", None, "F", "USA", "F", None)] * 2 + [("2016", " aut", "F", "USA", "F", -1.0)]
+    rows += [("2016", "AUT", "F", "USA", "F", v) for v in (0.0, -0.0, math.nan, math.nan)]
+    return _flows(spark, rows)
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark):
+    plan = ops.io_flows_quality(_odd_rows(spark))._jdf.queryExecution().sparkPlan().toString()
+    first_step = plan.rindex("HashAggregate")
+    assert "REPARTITION_BY_NUM" in plan[first_step:]
+
+
+@pytest.mark.parametrize("rows_per_part", [500_000, 50])
+def test_copies_are_counted_whether_rare_or_frequent(spark, monkeypatch, rows_per_part):
+    monkeypatch.setattr(ops, "ROWS_PER_PART", rows_per_part)
+    flows = _odd_rows(spark)
+    got = sorted(r["n"] for r in ops.count_copies(flows, "n").collect())
+    assert got == sorted(r["count"] for r in flows.groupBy(*flows.columns).count().collect()) == [1, 2, 2, 2, 3, 60]
+    quality = {r.TIME_PERIOD: r for r in ops.io_flows_quality(flows).collect()}
+    assert tuple(quality["2015"])[2:] == (65, 2, 2, 0, 62, 0)
+    assert tuple(quality["2016"])[2:] == (5, 0, 0, 1, 2, 1)
+
+
+def test_copies_of_no_rows(spark):
+    assert ops.count_copies(_flows(spark, []), "n").count() == 0
