@@ -162,52 +162,47 @@ IO_OUTPUT_COLUMNS = ("variable", "geo", "counterpart", "industry", "use", "year"
 
 def io_outputs(flows: DataFrame, members: Sequence[str],
                years: tuple[int, int] = CALIBRATION_YEARS) -> DataFrame:
-    """All six IO aggregates of the annual bundle from one scan and one aggregate.
+    """All six IO aggregates of the annual bundle in one table.
 
     Same rows as the union of io_intermediate, io_final_demand, io_exports,
     io_imports, io_value_added and io_final_taxes, in long form: ``geo`` is
     the member the value belongs to, ``counterpart`` the pooled origin of
     intermediate and final use, ``industry`` the supplying industry (the using
     industry for value added) and ``use`` the using industry of intermediate
-    use. Each row is tagged with every output it feeds (a row from a non-member
-    into a member counts as imports and as ROW supply), so the flows are read
-    and shuffled once instead of six times; the partial aggregation absorbs the
-    hot pooled ROW origin before the shuffle.
+    use. A flow feeds at most one output besides imports, so one aggregate with
+    the output's name in its key serves all of them without copying a row.
+    Imports are few sums over flows that also count as ROW supply; they have a
+    small aggregate of their own.
     """
     m = list(members)
     ind, none = list(INDUSTRIES), F.lit(None).cast("string")
     c_orig, c_dest, ind_ava, ind_use = (F.col(c) for c in ("c_orig", "c_dest", "ind_ava", "ind_use"))
     foreign_supply = c_orig.isNotNull() & (c_orig != DOMESTIC) & c_dest.isin(m) & ind_ava.isin(ind)
     domestic = (c_orig == DOMESTIC) & c_dest.isin(m)
-    origin = bucket_others("c_orig", m)
-
-    def tag(pred: Column, variable: Column | str, geo: Column, counterpart: Column = none,
-            industry: Column = none, use: Column = none) -> Column:
-        var = F.lit(variable) if isinstance(variable, str) else variable
-        return F.when(pred, F.struct(var.alias("variable"), geo.alias("geo"),
-                                     counterpart.alias("counterpart"), industry.alias("industry"),
-                                     use.alias("use")))
-
-    tags = F.array_compact(F.array(
-        tag(foreign_supply & ind_use.isin(ind), "interm_consumption", c_dest, origin, ind_ava, ind_use),
-        tag(foreign_supply & ind_use.isin(list(FINAL_USES)), _code_map(FINAL_USES)[ind_use],
-            c_dest, origin, ind_ava),
-        tag(c_orig.isin(m) & ~c_dest.isin(m) & ind_ava.isin(ind), "exports", c_orig, industry=ind_ava),
-        tag(c_dest.isin(m) & c_orig.isNotNull() & ~c_orig.isin(m + [DOMESTIC]) & ind_ava.isin(ind),
-            "imports", c_dest, industry=ind_ava),
-        tag(domestic & ind_use.isin(ind) & ind_ava.isin(list(VALUE_ADDED)),
-            _code_map(VALUE_ADDED)[ind_ava], c_dest, industry=ind_use),
-        tag(domestic & (ind_ava == "D21X31") & ind_use.isin(list(FINAL_TAXES)),
-            _code_map(FINAL_TAXES)[ind_use], c_dest),
-    ))
-    rows = calibration_window(flows, years).where(c_dest.isin(m) | c_orig.isin(m))
-    tagged = rows.select("year", "OBS_VALUE", F.explode(tags).alias("_o"))
-    sums = tagged.groupBy("_o.variable", "_o.geo", "_o.counterpart", "_o.industry", "_o.use", "year").agg(
-        F.sum("OBS_VALUE").alias("value"))
+    variable = (
+        F.when(foreign_supply & ind_use.isin(ind), "interm_consumption")
+        .when(foreign_supply & ind_use.isin(list(FINAL_USES)), _code_map(FINAL_USES)[ind_use])
+        .when(c_orig.isin(m) & ~c_dest.isin(m) & ind_ava.isin(ind), "exports")
+        .when(domestic & ind_use.isin(ind) & ind_ava.isin(list(VALUE_ADDED)), _code_map(VALUE_ADDED)[ind_ava])
+        .when(domestic & (ind_ava == "D21X31") & ind_use.isin(list(FINAL_TAXES)), _code_map(FINAL_TAXES)[ind_use])
+    )
+    rows = calibration_window(flows, years).where(c_dest.isin(m) | c_orig.isin(m)).withColumn("variable", variable)
+    exported, supplied = F.col("variable") == "exports", c_orig != DOMESTIC
+    sums = rows.where(F.col("variable").isNotNull()).groupBy(
+        "variable",
+        F.when(exported, c_orig).otherwise(c_dest).alias("geo"),
+        F.when(supplied & ~exported, bucket_others("c_orig", m)).alias("counterpart"),
+        F.when(supplied, ind_ava).when(ind_use.isin(ind), ind_use).alias("industry"),
+        F.when(F.col("variable") == "interm_consumption", ind_use).alias("use"),
+        "year",
+    ).agg(F.sum("OBS_VALUE").alias("value"))
+    imports = io_imports(flows, m, years).select(
+        F.lit("imports").alias("variable"), F.col("destination").alias("geo"), none.alias("counterpart"),
+        F.col("ind_ava").alias("industry"), none.alias("use"), "year", F.col("imports").alias("value"))
     zeros = export_tax_zeros(flows.sparkSession, m, years).select(
         "variable", F.col("country").alias("geo"), none.alias("counterpart"), none.alias("industry"),
         none.alias("use"), "year", "value")
-    return sums.select(*IO_OUTPUT_COLUMNS).unionByName(zeros)
+    return sums.select(*IO_OUTPUT_COLUMNS).unionByName(imports).unionByName(zeros)
 
 
 def io_cube_dense(flows: DataFrame, members: Sequence[str],

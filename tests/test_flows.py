@@ -168,3 +168,9 @@ def test_copies_are_counted_whether_rare_or_frequent(spark, monkeypatch, rows_pe
 
 def test_copies_of_no_rows(spark):
     assert ops.count_copies(_flows(spark, []), "n").count() == 0
+
+
+def test_io_outputs_copy_no_flow(spark):
+    """Only the fixed export taxes are generated; a flow is summed as it is read."""
+    plan = ops.io_outputs(_odd_rows(spark), ["AUT", "USA"])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Generate explode") == 1
